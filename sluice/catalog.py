@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import iot
+from sluice.plans import activity, collections_report, iot, marts, replication, reviews, support
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    # sensor readings
     "readings_clean": iot.readings_clean,
     "readings_rejects": iot.readings_rejects,
     "temp_quantile_bounds": iot.temp_quantile_bounds,
@@ -29,4 +30,47 @@ JOBS: dict[str, Job] = {
     "indoor_outdoor_gap_daily": iot.indoor_outdoor_gap_daily,
     "room_hot_streaks": iot.room_hot_streaks,
     "approx_temp_quantiles": iot.approx_temp_quantiles,
+    # replication
+    "replicate_sessions": replication.replicate_sessions,
+    "replicate_events": replication.replicate_events,
+    "replicate_tickets": replication.replicate_tickets,
+    "replicate_recommendations": replication.replicate_recommendations,
+    "replicate_reviews": replication.replicate_reviews,
+    "replication_rejects": replication.replication_rejects,
+    "tickets_since_cursor": replication.tickets_since_cursor,
+    "sessions_upsert_batch": replication.sessions_upsert_batch,
+    "events_upsert_batch": replication.events_upsert_batch,
+    "recommendations_upsert_batch": replication.recommendations_upsert_batch,
+    "tickets_partial_upsert": replication.tickets_partial_upsert,
+    "reviews_partial_upsert": replication.reviews_partial_upsert,
+    # marts
+    "support_stats_mart": marts.support_stats_mart,
+    "user_activity_mart": marts.user_activity_mart,
+    "user_activity_per_session": marts.user_activity_per_session,
+    "session_pages_actions_unnest": marts.session_pages_actions_unnest,
+    # session and event analytics
+    "daily_active_users": activity.daily_active_users,
+    "approx_daily_active_users": activity.approx_daily_active_users,
+    "top_pages": activity.top_pages,
+    "approx_top_pages": activity.approx_top_pages,
+    "session_duration_by_device": activity.session_duration_by_device,
+    "user_session_gaps": activity.user_session_gaps,
+    "session_funnel_daily": activity.session_funnel_daily,
+    "event_type_daily_counts": activity.event_type_daily_counts,
+    "purchase_revenue_daily": activity.purchase_revenue_daily,
+    # tickets
+    "ticket_backlog_daily": support.ticket_backlog_daily,
+    "ticket_status_transitions": support.ticket_status_transitions,
+    "ticket_reopen_rate": support.ticket_reopen_rate,
+    "approx_resolution_quantiles": support.approx_resolution_quantiles,
+    # reviews and recommendations
+    "product_rating_summary": reviews.product_rating_summary,
+    "review_moderation_summary": reviews.review_moderation_summary,
+    "review_duplicate_texts": reviews.review_duplicate_texts,
+    "recommendation_product_reach": reviews.recommendation_product_reach,
+    "recommended_then_reviewed": reviews.recommended_then_reviewed,
+    # across collections
+    "document_version_stats": collections_report.document_version_stats,
+    "late_document_report": collections_report.late_document_report,
+    "user_360": collections_report.user_360,
 }

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import activity, collections_report, iot, marts, replication, reviews, support
+from sluice.plans import (
+    activity, collections_report, iot, marts, nutrition, pets, replication, reviews, support)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,3 +75,16 @@ JOBS: dict[str, Job] = {
     "late_document_report": collections_report.late_document_report,
     "user_360": collections_report.user_360,
 }
+
+JOBS.update({
+    "pets_ingest": pets.pets_ingest,
+    "pet_doc_rejects": pets.pet_doc_rejects,
+    "pets_species_counts": pets.pets_species_counts,
+    "nutrition_daily_values": nutrition.nutrition_daily_values,
+    "nutrition_foods": nutrition.nutrition_foods,
+    "nutrition_food_nutrients": nutrition.nutrition_food_nutrients,
+    "nutrition_food_micros": nutrition.nutrition_food_micros,
+    "nutrition_doc_rejects": nutrition.nutrition_doc_rejects,
+    "foods_by_manufacturer": nutrition.foods_by_manufacturer,
+    "food_daily_value_percent": nutrition.food_daily_value_percent,
+})

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.plans import (
-    activity, collections_report, iot, marts, nutrition, pets, replication, reviews, support)
+    activity, collections_report, iot, loads, marts, nutrition, pets, replication, reviews, support)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -87,4 +87,8 @@ JOBS.update({
     "nutrition_doc_rejects": nutrition.nutrition_doc_rejects,
     "foods_by_manufacturer": nutrition.foods_by_manufacturer,
     "food_daily_value_percent": nutrition.food_daily_value_percent,
+    "iot_incremental_daily_replay": loads.iot_incremental_daily_replay,
+    "sessions_daily_replay": loads.sessions_daily_replay,
+    "replication_run": loads.replication_run,
+    "nutrition_ingest": loads.nutrition_ingest,
 })

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.streaming import jobs as streams
 from sluice.plans import (
     activity, collections_report, iot, loads, marts, nutrition, pets, replication, reviews, support)
 
@@ -91,4 +92,8 @@ JOBS.update({
     "sessions_daily_replay": loads.sessions_daily_replay,
     "replication_run": loads.replication_run,
     "nutrition_ingest": loads.nutrition_ingest,
+    "stream_room_daily_extremes": streams.stream_room_daily_extremes,
+    "stream_event_type_hourly_counts": streams.stream_event_type_hourly_counts,
+    "stream_sessions_upsert": streams.stream_sessions_upsert,
+    "stream_tickets_upsert": streams.stream_tickets_upsert,
 })

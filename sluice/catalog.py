@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.streaming import jobs as streams
 from sluice.plans import (
-    activity, collections_report, iot, loads, marts, nutrition, pets, replication, reviews, support)
+    activity, collections_report, iot, loads, marts, models, nutrition, pets, replication, reviews,
+    support)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -96,4 +97,7 @@ JOBS.update({
     "stream_event_type_hourly_counts": streams.stream_event_type_hourly_counts,
     "stream_sessions_upsert": streams.stream_sessions_upsert,
     "stream_tickets_upsert": streams.stream_tickets_upsert,
+    "review_moderation_model": models.review_moderation_model,
+    "ticket_resolution_model": models.ticket_resolution_model,
+    "room_temperature_forecast": models.room_temperature_forecast,
 })

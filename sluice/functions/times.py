@@ -16,36 +16,28 @@ DOC_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
-def _part(c: Column, shape: str, group: int) -> Column:
-    return F.regexp_extract(c, shape, group).try_cast("int")
-
-
-def _parse_dash_date(c: Column, day_group: int, month_group: int) -> Column:
-    shape = DAY_FIRST_SHAPE
-    built = F.try_make_timestamp_ntz(
-        _part(c, shape, 3), _part(c, shape, month_group), _part(c, shape, day_group),
-        _part(c, shape, 4), _part(c, shape, 5), F.lit(0))
-    return F.when(c.rlike(shape), built)
+def _parse_with(c: Column, shape: str, pattern: str) -> Column:
+    """Text of the given shape parsed with a strict datetime pattern (so
+    impossible dates give NULL), as TIMESTAMP_NTZ; any other text gives NULL.
+    The shape check rejects what the pattern alone would accept, such as
+    three-digit days or trailing seconds."""
+    return F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(pattern)).cast("timestamp_ntz"))
 
 
 def parse_day_first(c: Column) -> Column:
     """`d-M-yyyy H:mm` text to TIMESTAMP_NTZ; anything else, including
     impossible dates such as 31 February, gives NULL."""
-    return _parse_dash_date(c, 1, 2)
+    return _parse_with(c, DAY_FIRST_SHAPE, "d-M-yyyy H:mm")
 
 
 def parse_month_first(c: Column) -> Column:
     """`M-d-yyyy H:mm` text to TIMESTAMP_NTZ, NULL when it does not fit."""
-    return _parse_dash_date(c, 2, 1)
+    return _parse_with(c, DAY_FIRST_SHAPE, "M-d-yyyy H:mm")
 
 
 def parse_iso_minutes(c: Column) -> Column:
     """`yyyy-MM-dd HH:mm` text to TIMESTAMP_NTZ, NULL when it does not fit."""
-    shape = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})$"
-    built = F.try_make_timestamp_ntz(
-        _part(c, shape, 1), _part(c, shape, 2), _part(c, shape, 3),
-        _part(c, shape, 4), _part(c, shape, 5), F.lit(0))
-    return F.when(c.rlike(shape), built)
+    return _parse_with(c, r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}$", "yyyy-M-d H:mm")
 
 
 def parse_doc_time(c: Column) -> Column:

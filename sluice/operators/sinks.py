@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,6 +28,14 @@ _COMMITS = "_commits"
 _DATA = "data"
 
 
+@dataclass(frozen=True)
+class StagedByDate:
+    """Rows written once under a store, one folder per date; commits may
+    reference any subset of the folders without copying them."""
+    schema: str
+    parts: tuple[tuple[str, str | None], ...]
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -85,24 +94,93 @@ class TableStore:
 
     def commit(self, replace: Mapping[str, DataFrame] | None = None,
                append: Mapping[str, DataFrame] | None = None,
+               window: Mapping[str, tuple[DataFrame | StagedByDate, str, str]] | None = None,
                label: str | None = None) -> int:
         """Write the given tables and publish them in one step: `replace`
         tables get exactly the new rows (an empty frame empties them),
-        `append` tables get the new rows added. Returns the commit number."""
-        replace, append = dict(replace or {}), dict(append or {})
+        `append` tables get the new rows added, and `window` tables (given
+        as (batch, column, start)) lose every row with column >= start and
+        get the batch. Returns the commit number."""
+        replace, append, window = dict(replace or {}), dict(append or {}), dict(window or {})
         base = self.latest()
         state = self.manifest(base)
         tables = dict(state["tables"])
         token = uuid.uuid4().hex[:12]
+        seq = iter(range(1_000_000))
+
+        def folder(name: str) -> str:
+            return f"{self.root}/{_DATA}/{base + 1:09d}-{token}/{name}/{next(seq)}"
+
         for name, df in list(replace.items()) + list(append.items()):
-            folder = f"{self.root}/{_DATA}/{base + 1:09d}-{token}/{name}"
-            df.write.mode("errorifexists").parquet(folder)
+            path = folder(name)
+            df.write.mode("errorifexists").parquet(path)
             previous = tables.get(name, {"parts": []})["parts"] if name in append else []
-            tables[name] = {"schema": df.schema.json(), "parts": previous + [folder]}
+            tables[name] = {"schema": df.schema.json(), "parts": previous + [path]}
+        for name, (batch, column, start) in window.items():
+            tables[name] = self._window_replace(tables.get(name), batch, column, start, folder)
         labels = state["labels"] + ([label] if label is not None else [])
         self._publish(base + 1, {"tables": tables, "labels": labels})
         return base + 1
 
+    def _window_replace(self, entry: dict | None, batch: DataFrame, column: str, start: str,
+                        folder) -> dict:
+        """The batch is written partitioned by `column` (a DATE column), so
+        every part holds one date, known from its folder name. Parts dated
+        on or after start are dropped, earlier or NULL-dated parts are kept,
+        and nothing already stored is read or rewritten: a daily reload
+        costs its window, not the table. Parts written otherwise (a full
+        refresh) are split by date once, on first use."""
+        from pyspark.sql import functions as F
+        if entry:
+            schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        elif isinstance(batch, StagedByDate):
+            schema = T.StructType.fromJson(json.loads(batch.schema))
+        else:
+            schema = batch.schema
+        dates = dict((entry or {}).get("dates", {}))
+        kept = []
+        for part in (entry or {"parts": []})["parts"]:
+            if part not in dates:
+                rows = self.spark.read.schema(schema).parquet(part)
+                for path, value in self._write_by_date(rows, column, folder("split")):
+                    dates[path] = value
+                    if value is None or value < start:
+                        kept.append(path)
+                continue
+            value = dates[part]
+            if value is None or value < start:
+                kept.append(part)
+        if isinstance(batch, StagedByDate):
+            new_parts = [(p, v) for p, v in batch.parts if v is not None and v >= start]
+        else:
+            rows = batch.select(*schema.fieldNames()).where(F.col(column) >= F.lit(start).cast("date"))
+            new_parts = self._write_by_date(rows, column, folder("batch"))
+        for path, value in new_parts:
+            dates[path] = value
+            kept.append(path)
+        return {"schema": schema.json(), "parts": kept,
+                "dates": {p: dates[p] for p in kept}}
+
+    def stage_by_date(self, df: DataFrame, column: str) -> StagedByDate:
+        """Write rows once, one folder per date of `column`, for later
+        commits to reference (see commit's `window`)."""
+        path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
+        return StagedByDate(df.schema.json(), tuple(self._write_by_date(df, column, path)))
+
+    def _write_by_date(self, df: DataFrame, column: str, path: str) -> list[tuple[str, str | None]]:
+        """Write df with one sub-folder per date of `column` (the column stays
+        in the files) and return (folder, date or None) pairs."""
+        from pyspark.sql import functions as F
+        df.withColumn("_date", F.col(column).cast("string")).write.partitionBy("_date") \
+            .mode("errorifexists").parquet(path)
+        out = []
+        for status in self._fs.listStatus(self._Path(path)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("_date="):
+                value = name[len("_date="):]
+                out.append((f"{path}/{name}", None if value == "__HIVE_DEFAULT_PARTITION__" else value))
+        return out
+
     def _publish(self, n: int, manifest: dict) -> None:
         final = self._Path(self._commit_path(n))
         if self._fs.exists(final):

@@ -109,10 +109,21 @@ def daily_hottest(trimmed: DataFrame) -> DataFrame:
 def extreme_days(trimmed: DataFrame, k: int = 5) -> DataFrame:
     """The k days with the lowest daily minimum and the k with the highest
     daily maximum (ties by earlier day), one whole reading each; a day in
-    both lists appears twice."""
-    coldest = top_k(daily_coldest(trimmed), [F.col("temp").asc(), F.col("noted_date").asc()], k)
-    hottest = top_k(daily_hottest(trimmed), [F.col("temp").desc(), F.col("noted_date").asc()], k)
-    return coldest.select(*EXPORT_COLUMNS).unionByName(hottest.select(*EXPORT_COLUMNS))
+    both lists appears twice.
+
+    One aggregation finds both daily picks (the hottest as the minimum of
+    the negated temperature), so the readings are scanned once; the two
+    rankings then run over one row per day and list."""
+    payload = F.struct(*[F.col(c) for c in EXPORT_COLUMNS])
+    daily = trimmed.groupBy("noted_date").agg(
+        F.min(F.struct(F.col("temp").alias("t"), F.col("id").alias("i"), payload.alias("r"))).alias("c"),
+        F.min(F.struct((-F.col("temp")).alias("t"), F.col("id").alias("i"), payload.alias("r"))).alias("h"))
+    picks = daily.select(F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("c.t").alias("key"), F.col("c.r").alias("r")),
+        F.struct(F.lit(1).alias("kind"), F.col("h.t").alias("key"), F.col("h.r").alias("r")))).alias("p"))
+    rank = F.row_number().over(Window.partitionBy("p.kind").orderBy("p.key", "p.r.noted_date"))
+    ranked = picks.select("p.kind", rank.alias("rank"), "p.r.*").where(F.col("rank") <= k)
+    return ranked.orderBy("kind", "rank").select(*EXPORT_COLUMNS)
 
 
 def full_load_rows(readings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.merge import replace_window, upsert
+from sluice.operators.merge import upsert
 from sluice.operators.sinks import TableStore
 from sluice.plans import iot, nutrition, replication
 from sluice.session import fresh_dir, work_dir
@@ -51,6 +51,10 @@ def _days(first: str, last: str) -> list[str]:
     return out
 
 
+def _window_start(run_date: str, days: int) -> str:
+    return (dt.date.fromisoformat(run_date) - dt.timedelta(days=days)).isoformat()
+
+
 def _materialised(df: DataFrame) -> DataFrame:
     """Cut the lineage of an input reused by many runs (reliable checkpoint
     in the work folder)."""
@@ -87,9 +91,9 @@ def load_full(store: TableStore, readings: DataFrame) -> int:
 def load_incremental(store: TableStore, readings: DataFrame, run_date: str, days: int = 3) -> int:
     """Delete the window from run_date - days on and insert the batch, in
     one commit labelled with the run date."""
-    current = store.read(CALENDAR, CALENDAR_SCHEMA)
-    new = iot.incremental_load(current, readings, run_date, days)
-    return store.commit(replace={CALENDAR: new}, label=run_date)
+    batch = iot.incremental_batch(readings, run_date, days)
+    start = _window_start(run_date, days)
+    return store.commit(window={CALENDAR: (batch, "noted_date", start)}, label=run_date)
 
 
 def replay_incremental(store: TableStore, readings: DataFrame, first: str, last: str,
@@ -97,16 +101,17 @@ def replay_incremental(store: TableStore, readings: DataFrame, first: str, last:
     """One incremental run per day, each on the table the previous run
     committed. Runs already committed are skipped, so a stopped replay
     resumes where it stopped. The cleaned, trimmed rows of the readings
-    snapshot are computed once and reused by every run."""
+    snapshot are computed and written once and shared by every run."""
     done = store.labels()
-    trimmed = _materialised(iot.trimmed_readings(readings).select(*iot.CALENDAR_COLUMNS))
-    for run_date in _days(first, last):
-        if run_date in done:
-            continue
-        start = iot.window_start(run_date, days)
-        current = store.read(CALENDAR, CALENDAR_SCHEMA)
-        new = replace_window(current, trimmed.where(F.col("noted_date") >= start), "noted_date", start)
-        store.commit(replace={CALENDAR: new}, label=run_date)
+    runs = [d for d in _days(first, last) if d not in done]
+    if not runs:
+        return
+    # Written once, one folder per date; each run's batch is the folders
+    # dated from its window start on, referenced without copying.
+    staged = store.stage_by_date(iot.trimmed_readings(readings).select(*iot.CALENDAR_COLUMNS), "noted_date")
+    for run_date in runs:
+        start = _window_start(run_date, days)
+        store.commit(window={CALENDAR: (staged, "noted_date", start)}, label=run_date)
 
 
 # --- replication ----------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sluice.session import work_dir
+from sluice.session import fresh_dir
 
 
 def assign_block_ids(parents: DataFrame, order: Sequence[str], size_col: str,
@@ -25,12 +25,13 @@ def assign_block_ids(parents: DataFrame, order: Sequence[str], size_col: str,
     plus the sizes of all parents before it in `order` (which must be a
     total order). Ids follow the order without gaps."""
     spark = parents.sparkSession
-    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (parents.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id()))
-    # Materialised once so that both uses below see the same partitioning.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = parents.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Written once to the work folder, with each row's range number, so that
+    # both uses below see the same partitioning.
+    staged = fresh_dir(spark, "block-ids")
+    ranged.write.parquet(staged)
+    ranged = spark.read.parquet(staged)
     totals = ranged.groupBy("_part").agg(F.sum(size_col).alias("_total"))
     # One row per partition: a bounded single-partition running sum.
     before = F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

@@ -28,7 +28,9 @@ NUTRITION_ROOT = r"(?s)^\s*(<\?xml.*?\?>)?\s*(<!--.*?-->\s*)*<nutrition[\s/>]"
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name).select("file_name", "fetched_at", "body")
+    """Landed files as stored; fetched_at is read as a TIMESTAMP."""
+    return read_table(spark, data_dir, name).select(
+        "file_name", F.col("fetched_at").cast("timestamp").alias("fetched_at"), "body")
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -69,7 +69,7 @@ def room_day_extremes(store: TableStore) -> DataFrame:
 
 def merge_events_batch(batch: DataFrame, store: TableStore, label: str) -> None:
     ts = parse_doc_time(F.col("timestamp"))
-    docs = batch.select("_id", F.date_trunc("hour", ts).alias("window_start"),
+    docs = batch.select("_id", F.window(ts, "1 hour").start.alias("window_start"),
                         normalized_label(F.col("event_type")).alias("event_type"))
     docs = docs.where(F.col("window_start").isNotNull()).dropDuplicates(["_id"])
     _combine(store, "event_docs_seen", docs, ["_id"],

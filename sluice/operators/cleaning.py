@@ -70,10 +70,12 @@ def newer_than(df: DataFrame, column: str, cursor: str) -> DataFrame:
 
 
 def any_newer_than(df: DataFrame, columns: Iterable[str], cursor: str) -> DataFrame:
-    """Rows where any of the time texts is strictly after the cursor."""
-    cond = F.lit(False)
+    """Rows where any of the time texts is strictly after the cursor. A plain
+    OR of comparisons (NULL fails each), so the predicate reaches the scan."""
+    cond = None
     for name in columns:
-        cond = cond | F.coalesce(F.col(name) > F.lit(cursor), F.lit(False))
+        c = F.col(name) > F.lit(cursor)
+        cond = c if cond is None else (cond | c)
     return df.where(cond)
 
 

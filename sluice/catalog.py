@@ -100,4 +100,7 @@ JOBS.update({
     "review_moderation_model": models.review_moderation_model,
     "ticket_resolution_model": models.ticket_resolution_model,
     "room_temperature_forecast": models.room_temperature_forecast,
+    "readings_quality_daily": iot.readings_quality_daily,
+    "session_bounce_rate_daily": activity.session_bounce_rate_daily,
+    "event_error_codes_daily": activity.event_error_codes_daily,
 })

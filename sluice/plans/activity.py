@@ -148,3 +148,32 @@ def event_type_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_revenue(replicate_events(spark, data_dir))
+
+
+def bounce_rate_daily(sessions: DataFrame) -> DataFrame:
+    """Per day of start: sessions, bounces (at most one page string element
+    and no action string element) and their share."""
+    s = sessions.where(F.col("start_time").isNotNull())
+    bounced = ((F.size(json_string_elements(F.col("pages_visited"))) <= 1)
+               & (F.size(json_string_elements(F.col("actions"))) == 0))
+    out = s.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(bounced, 1)).alias("bounced"))
+    return out.withColumn("bounce_rate", F.col("bounced") / F.col("sessions"))
+
+
+def error_codes_daily(events: DataFrame) -> DataFrame:
+    """Per day and error code (the numeric `code` of the details, NULL when
+    absent), replicated error events and their distinct users."""
+    e = events.where((normalized_label(F.col("event_type")) == "error") & F.col("timestamp").isNotNull())
+    code = json_field_number(F.col("details"), "$.code").cast("long")
+    user = json_field_string(F.col("details"), "$.user_id")
+    return e.select(F.to_date("timestamp").alias("day"), code.alias("code"), user.alias("u")).groupBy(
+        "day", "code").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("u").alias("users"))
+
+
+def session_bounce_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bounce_rate_daily(replicate_sessions(spark, data_dir))
+
+
+def event_error_codes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_codes_daily(replicate_events(spark, data_dir))

@@ -344,3 +344,21 @@ def room_hot_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(clean_readings(_readings(spark, data_dir)))
+
+
+def quality_daily(readings: DataFrame) -> DataFrame:
+    """Per day of the export (NULL when the date does not read day-first)
+    and outcome ('clean' or the first failed rule): rows. A daily view of
+    how much of the export the cleaning keeps."""
+    df = parsed(readings)
+    outcome = (F.when(~_indoor(df), F.lit("not_indoor"))
+               .when(F.col("_ts").isNull(), F.lit("bad_date"))
+               .when(~_temp_present(), F.lit("missing_temp"))
+               .when(~_room_present(), F.lit("missing_room"))
+               .otherwise(F.lit("clean")))
+    return df.groupBy(F.to_date("_ts").alias("day"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def readings_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_daily(_readings(spark, data_dir))

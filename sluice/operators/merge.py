@@ -24,12 +24,23 @@ def replace_window(current: DataFrame, batch: DataFrame, column: str,
     return kept.unionByName(batch.select(*current.columns))
 
 
-def upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str],
+           null_safe: bool = False) -> DataFrame:
     """Insert new keys and replace matched rows whole, unconditionally: an
     older batch row still wins and its NULLs overwrite. The batch must hold
-    one row per key. Stored rows with keys absent from the batch stay."""
+    one row per key. Stored rows with keys absent from the batch stay. With
+    null_safe, a NULL key matches a NULL key (a group key rather than an
+    identifier)."""
     keys = list(keys)
-    kept = current.join(batch.select(*keys), on=keys, how="left_anti")
+    if null_safe:
+        b = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = current[k].eqNullSafe(b[f"_k_{k}"])
+            cond = c if cond is None else cond & c
+        kept = current.join(b, on=cond, how="left_anti")
+    else:
+        kept = current.join(batch.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(batch.select(*current.columns))
 
 

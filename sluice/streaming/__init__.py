@@ -1,18 +1,21 @@
 """Jobs that keep tables current while exports arrive as a stream.
 
-Each job reads its table folder with the file stream source, and merges
-every micro-batch into a TableStore table inside `foreachBatch`. The stream
-checkpoint records which files each batch read; the store records which
-batch ids are committed, so a batch replayed after a failure is skipped
-and a restart neither loses nor repeats rows.
+Each job reads its table folder with the file stream source and keeps its
+per-key state in Structured Streaming's state store (streaming
+deduplication and aggregation, checkpointed with the source offsets). In
+update mode every micro-batch carries only the keys it changed; these are
+upserted into a TableStore table inside `foreachBatch`, labelled with the
+batch id, so a batch replayed after a stop is skipped and a restart neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.operators.merge import upsert
 from sluice.operators.sinks import TableStore
 
 
@@ -28,19 +31,23 @@ def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
     return reader.parquet(folder)
 
 
-def run_to_completion(stream: DataFrame, store: TableStore,
-                      merge_batch: Callable[[DataFrame, TableStore, str], None],
-                      output_mode: str = "append") -> None:
-    """Process everything available now, then stop. merge_batch gets the
-    batch, the store and the commit label; batches already committed (a
-    replay after a stop) are skipped."""
+def upsert_updates(store: TableStore, table: str, keys: Sequence[str], null_safe: bool = False):
+    """A foreachBatch handler merging each batch of updated rows into the
+    table by key, one commit per batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if label in store.labels():
             return
-        merge_batch(batch, store, label)
+        merged = upsert(store.read(table), batch, keys, null_safe) if store.has(table) else batch
+        store.commit(replace={table: merged}, label=label)
+    return handle
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+def run_to_completion(updates: DataFrame, store: TableStore, table: str, keys: Sequence[str],
+                      null_safe: bool = False) -> None:
+    """Process everything available now in update mode, then stop."""
+    query = (updates.writeStream.outputMode("update")
+             .foreachBatch(upsert_updates(store, table, keys, null_safe))
              .option("checkpointLocation", f"{store.root}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -2,17 +2,16 @@
 
 - room daily extremes: per (room, day) of clean indoor readings, distinct
   readings, minimum and maximum, whatever the arrival order;
-- hourly event type counts: distinct event documents per hour window of
-  their timestamp and normalised type;
+- hourly event type counts: distinct event documents per one-hour window
+  of their timestamp and normalised type;
 - sessions upsert: the newest version per session by (start_time, _id)
   wins, so arrival order does not matter;
 - tickets upsert: status, type, messages and update time from the newest
   version by (updated_at, _id), user and creation time from the first
   version inserted.
 
-Per-key state lives in the target tables themselves: each batch is reduced
-per key (merged before its shuffle) and combined with the stored rows by
-an order-insensitive rule (min, max, distinct), then committed.
+No watermark is set: late rows, however old, must still count, so the
+deduplication and aggregation state keeps every key.
 """
 
 from __future__ import annotations
@@ -35,93 +34,50 @@ READINGS_SCHEMA = T.StructType([
     T.StructField("out_in", T.StringType())])
 
 
-def _combine(store: TableStore, name: str, batch_rows: DataFrame, keys: list[str],
-             aggregates: list, label: str) -> None:
-    """Stored rows and the batch's rows for the same keys reduced again by
-    the same associative aggregates, then committed together."""
-    if store.has(name):
-        rows = store.read(name).unionByName(batch_rows)
-    else:
-        rows = batch_rows
-    store.commit(replace={name: rows.groupBy(*keys).agg(*aggregates)}, label=label)
+def room_day_updates(readings: DataFrame) -> DataFrame:
+    """Clean readings, each id once, aggregated per (room, day)."""
+    clean = iot.clean_readings(readings).dropDuplicates(["id"])
+    return clean.groupBy("room_id", "noted_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temp").alias("min_temp"),
+        F.max("temp").alias("max_temp"))
 
 
-# --- room daily extremes --------------------------------------------------
-
-def merge_readings_batch(batch: DataFrame, store: TableStore, label: str) -> None:
-    """Distinct reading ids per (room, day) are kept, with min and max temp,
-    so copies and replays never count twice."""
-    clean = iot.clean_readings(batch)
-    per_id = clean.groupBy("room_id", "noted_date", "id").agg(
-        F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"))
-    _combine(store, "room_day_readings", per_id, ["room_id", "noted_date", "id"],
-             [F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")], label)
-
-
-def room_day_extremes(store: TableStore) -> DataFrame:
-    rows = store.read("room_day_readings")
-    return rows.groupBy("room_id", "noted_date").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("min_temp").alias("min_temp"),
-        F.max("max_temp").alias("max_temp"))
-
-
-# --- hourly event type counts ---------------------------------------------
-
-def merge_events_batch(batch: DataFrame, store: TableStore, label: str) -> None:
+def event_hour_updates(docs: DataFrame) -> DataFrame:
+    """Distinct event documents per hour window and normalised type."""
     ts = parse_doc_time(F.col("timestamp"))
-    docs = batch.select("_id", F.window(ts, "1 hour").start.alias("window_start"),
-                        normalized_label(F.col("event_type")).alias("event_type"))
-    docs = docs.where(F.col("window_start").isNotNull()).dropDuplicates(["_id"])
-    _combine(store, "event_docs_seen", docs, ["_id"],
-             [F.first("window_start").alias("window_start"), F.first("event_type").alias("event_type")],
-             label)
+    d = docs.select("_id", ts.alias("ts"), normalized_label(F.col("event_type")).alias("event_type"))
+    d = d.where(F.col("ts").isNotNull()).dropDuplicates(["_id"])
+    return d.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("docs"))
 
 
-def hourly_event_counts(store: TableStore) -> DataFrame:
-    seen = store.read("event_docs_seen")
-    return seen.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("docs"))
-
-
-# --- sessions ---------------------------------------------------------------
-
-def _newest_struct(spec, cols):
-    return F.struct(*[F.col(c) for c in (spec.newest_by, "_id")],
-                    *[F.col(c) for c in cols if c not in (spec.newest_by, "_id")]).alias("v")
-
-
-def merge_sessions_batch(batch: DataFrame, store: TableStore, label: str) -> None:
-    """The newest passing version per session of the batch, then the newer
-    of it and the stored one."""
+def session_updates(docs: DataFrame) -> DataFrame:
+    """Newest passing version per session by (start_time text, _id)."""
     spec = SESSIONS
-    docs = replication.passing(batch, spec, replication.DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
-    others = [c for c in spec.source_columns if c != spec.key]
-    rows = docs.select(spec.key, _newest_struct(spec, others))
-    _combine(store, "session_versions", rows, [spec.key], [F.max("v").alias("v")], label)
-
+    d = replication.passing(docs, spec, replication.DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
+    others = [c for c in spec.source_columns if c not in (spec.key, spec.newest_by, "_id")]
+    v = F.struct(F.col(spec.newest_by), F.col("_id"), *[F.col(c) for c in others])
+    return d.groupBy(spec.key).agg(F.max(v).alias("v"))
 
-def sessions_table(store: TableStore) -> DataFrame:
-    kept = store.read("session_versions").select(SESSIONS.key, "v.*")
-    return replication.format_replica(kept, SESSIONS)
 
+def sessions_table(versions: DataFrame) -> DataFrame:
+    return replication.format_replica(versions.select(SESSIONS.key, "v.*"), SESSIONS)
 
-# --- tickets ----------------------------------------------------------------
 
-def merge_tickets_batch(batch: DataFrame, store: TableStore, label: str) -> None:
+def ticket_updates(docs: DataFrame) -> DataFrame:
     """Per ticket: the newest passing version (updated_at text with NULL
     lowest, then _id) and the first inserted version (smallest _id)."""
-    spec = TICKETS
-    docs = batch.where(F.col(spec.key).isNotNull())
-    ok = F.coalesce(F.col("created_at") > F.lit(replication.DEFAULT_CURSOR), F.lit(False)) | \
-        F.coalesce(F.col("updated_at") > F.lit(replication.DEFAULT_CURSOR), F.lit(False))
-    newest = F.when(ok, F.struct("updated_at", "_id", "status", "issue_type", "messages"))
+    d = docs.where(F.col(TICKETS.key).isNotNull())
+    cursor = F.lit(replication.DEFAULT_CURSOR)
+    passing = (F.col("created_at") > cursor) | (F.col("updated_at") > cursor)
+    newest = F.when(F.coalesce(passing, F.lit(False)),
+                    F.struct("updated_at", "_id", "status", "issue_type", "messages"))
     first = F.struct("_id", "user_id", "created_at")
-    rows = docs.select(spec.key, newest.alias("newest"), first.alias("first"))
-    _combine(store, "ticket_versions", rows, [spec.key],
-             [F.max("newest").alias("newest"), F.min("first").alias("first")], label)
+    return d.groupBy(TICKETS.key).agg(F.max(newest).alias("newest"), F.min(first).alias("first"))
 
 
-def tickets_table(store: TableStore) -> DataFrame:
-    t = store.read("ticket_versions").where(F.col("newest").isNotNull())
+def tickets_table(versions: DataFrame) -> DataFrame:
+    t = versions.where(F.col("newest").isNotNull())
     kept = t.select("ticket_id", F.col("first.user_id").alias("user_id"), "newest.status",
                     "newest.issue_type", "newest.messages",
                     F.col("first.created_at").alias("created_at"), "newest.updated_at",
@@ -131,28 +87,33 @@ def tickets_table(store: TableStore) -> DataFrame:
 
 # --- entry points ---------------------------------------------------------
 
-def _run(spark: SparkSession, data_dir: str, table: str, schema, merge, label: str) -> TableStore:
+def _run(spark: SparkSession, data_dir: str, table: str, schema, updates, keys, label: str,
+         null_safe: bool = False) -> TableStore:
     store = TableStore(spark, fresh_dir(spark, label))
     stream = read_stream(spark, data_dir, schema, name_glob=f"{table}.parquet")
-    run_to_completion(stream, store, merge)
+    run_to_completion(updates(stream), store, label, keys, null_safe)
     return store
 
 
 def stream_room_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, iot.READINGS, READINGS_SCHEMA, merge_readings_batch, "room-extremes")
-    return room_day_extremes(store)
+    store = _run(spark, data_dir, iot.READINGS, READINGS_SCHEMA, room_day_updates,
+                 ["room_id", "noted_date"], "room_day_extremes")
+    return store.read("room_day_extremes")
 
 
 def stream_event_type_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, EVENTS.table, EVENTS.schema(), merge_events_batch, "event-hours")
-    return hourly_event_counts(store)
+    store = _run(spark, data_dir, EVENTS.table, EVENTS.schema(), event_hour_updates,
+                 ["window_start", "event_type"], "event_type_hours", null_safe=True)
+    return store.read("event_type_hours")
 
 
 def stream_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, SESSIONS.table, SESSIONS.schema(), merge_sessions_batch, "sessions-stream")
-    return sessions_table(store)
+    store = _run(spark, data_dir, SESSIONS.table, SESSIONS.schema(), session_updates,
+                 [SESSIONS.key], "session_versions")
+    return sessions_table(store.read("session_versions"))
 
 
 def stream_tickets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, TICKETS.table, TICKETS.schema(), merge_tickets_batch, "tickets-stream")
-    return tickets_table(store)
+    store = _run(spark, data_dir, TICKETS.table, TICKETS.schema(), ticket_updates,
+                 [TICKETS.key], "ticket_versions")
+    return tickets_table(store.read("ticket_versions"))

@@ -43,10 +43,10 @@ def _write_split(spark, rows, schema, folder, name, parts):
         os.rename(f, os.path.join(folder, f"{name}-{i}.parquet"))
 
 
-def _run(spark, folder, spec, merge, store_root):
+def _run(spark, folder, spec, updates, table, store_root):
     store = TableStore(spark, store_root)
     stream = read_stream(spark, folder, spec.schema(), name_glob="*.parquet", files_per_batch=1)
-    run_to_completion(stream, store, merge)
+    run_to_completion(updates(stream), store, table, [spec.key])
     return store
 
 
@@ -56,15 +56,15 @@ def test_sessions_stream_matches_batch_and_restarts(spark):
     os.makedirs(src)
     _write_split(spark, SESSION_DOCS, SESSIONS.schema(), src, "sessions", 3)
     store_root = os.path.join(scratch, "store")
-    store = _run(spark, src, SESSIONS, jobs.merge_sessions_batch, store_root)
+    store = _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
     batch_df = spark.createDataFrame(SESSION_DOCS, SESSIONS.schema())
     expected = sorted(replication.replicate(batch_df, SESSIONS).collect())
-    assert sorted(jobs.sessions_table(store).collect()) == expected
+    assert sorted(jobs.sessions_table(store.read("v")).collect()) == expected
     commits = store.latest()
     assert commits >= 2
-    store = _run(spark, src, SESSIONS, jobs.merge_sessions_batch, store_root)
+    store = _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
     assert store.latest() == commits
-    assert sorted(jobs.sessions_table(store).collect()) == expected
+    assert sorted(jobs.sessions_table(store.read("v")).collect()) == expected
 
 
 def test_tickets_stream_keeps_first_user_and_creation(spark):
@@ -72,9 +72,29 @@ def test_tickets_stream_keeps_first_user_and_creation(spark):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     _write_split(spark, TICKET_DOCS, TICKETS.schema(), src, "tickets", 2)
-    store = _run(spark, src, TICKETS, jobs.merge_tickets_batch, os.path.join(scratch, "store"))
-    rows = {r.ticket_id: r for r in jobs.tickets_table(store).collect()}
+    store = _run(spark, src, TICKETS, jobs.ticket_updates, "v", os.path.join(scratch, "store"))
+    rows = {r.ticket_id: r for r in jobs.tickets_table(store.read("v")).collect()}
     assert set(rows) == {"t1"}
     t1 = rows["t1"]
     assert (t1.user_id, t1.status, t1.issue_type) == ("u1", "closed", "billing")
     assert str(t1.updated_at) == "2026-02-02 10:00:00"
+
+
+def test_restart_picks_up_only_new_files(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    first, later = SESSION_DOCS[:3], SESSION_DOCS[3:]
+    _write_split(spark, first, SESSIONS.schema(), src, "early", 1)
+    store_root = os.path.join(scratch, "store")
+    _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
+    more = os.path.join(scratch, "more")
+    os.makedirs(more)
+    _write_split(spark, later, SESSIONS.schema(), more, "late", 1)
+    for name in os.listdir(more):
+        if name.endswith(".parquet"):
+            os.rename(os.path.join(more, name), os.path.join(src, name))
+    store = _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
+    expected = sorted(replication.replicate(
+        spark.createDataFrame(SESSION_DOCS, SESSIONS.schema()), SESSIONS).collect())
+    assert sorted(jobs.sessions_table(store.read("v")).collect()) == expected

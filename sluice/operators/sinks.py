@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,20 +88,47 @@ class TableStore:
         stored = T.StructType.fromJson(json.loads(entry["schema"]))
         if not entry["parts"]:
             return self.spark.createDataFrame([], stored)
+        if "keys" in entry:
+            return self._resolve(entry, stored)
         return self.spark.read.schema(stored).parquet(*entry["parts"])
 
+    def _resolve(self, entry: dict, schema: T.StructType) -> DataFrame:
+        """A keyed table: every upsert wrote its batch as a part tagged with
+        its commit number `_seq`. Per key, columns in `keep` come from the
+        first commit that wrote the key, the others from the latest one.
+        One aggregation over struct picks, merged before the shuffle, so a
+        busy key costs one row per partition."""
+        from pyspark.sql import functions as F
+        keys, keep = entry["keys"], set(entry["keep"])
+        with_seq = T.StructType(schema.fields + [T.StructField("_seq", T.LongType())])
+        rows = self.spark.read.schema(with_seq).parquet(*entry["parts"])
+        values = [f.name for f in schema.fields if f.name not in keys]
+        aggs = [F.max(F.struct("_seq", *values)).alias("_last")]
+        if keep:
+            aggs.append(F.min(F.struct("_seq", *[v for v in values if v in keep])).alias("_first"))
+        merged = rows.groupBy(*keys).agg(*aggs)
+        return merged.select(*[F.col(f.name) if f.name in keys else
+                               F.col(f"_first.{f.name}" if f.name in keep else f"_last.{f.name}").alias(f.name)
+                               for f in schema.fields])
+
     # --- commits -------------------------------------------------------------
 
     def commit(self, replace: Mapping[str, DataFrame] | None = None,
                append: Mapping[str, DataFrame] | None = None,
                window: Mapping[str, tuple[DataFrame | StagedByDate, str, str]] | None = None,
+               upsert: Mapping[str, tuple[DataFrame, Sequence[str], Sequence[str]]] | None = None,
                label: str | None = None) -> int:
         """Write the given tables and publish them in one step: `replace`
         tables get exactly the new rows (an empty frame empties them),
-        `append` tables get the new rows added, and `window` tables (given
-        as (batch, column, start)) lose every row with column >= start and
-        get the batch. Returns the commit number."""
+        `append` tables get the new rows added, `window` tables (given as
+        (batch, column, start)) lose every row with column >= start and get
+        the batch, and `upsert` tables (given as (batch, keys, keep)) get
+        the batch merged by key: matched rows take the batch values except
+        for the `keep` columns. An upsert writes only its batch; readers
+        resolve the latest row per key (see `compact`). Returns the commit
+        number."""
         replace, append, window = dict(replace or {}), dict(append or {}), dict(window or {})
+        upsert = dict(upsert or {})
         base = self.latest()
         state = self.manifest(base)
         tables = dict(state["tables"])
@@ -118,6 +145,16 @@ class TableStore:
             tables[name] = {"schema": df.schema.json(), "parts": previous + [path]}
         for name, (batch, column, start) in window.items():
             tables[name] = self._window_replace(tables.get(name), batch, column, start, folder)
+        for name, (batch, keys, keep) in upsert.items():
+            from pyspark.sql import functions as F
+            path = folder(name)
+            batch.withColumn("_seq", F.lit(base + 1).cast("long")).write.mode("errorifexists").parquet(path)
+            previous = tables.get(name)
+            parts = previous["parts"] if previous and "keys" in previous else []
+            if previous and "keys" not in previous and previous["parts"]:
+                raise ValueError(f"table {name} is not keyed; replace it with a keyed upsert first")
+            tables[name] = {"schema": batch.schema.json(), "parts": parts + [path],
+                            "keys": list(keys), "keep": list(keep)}
         labels = state["labels"] + ([label] if label is not None else [])
         self._publish(base + 1, {"tables": tables, "labels": labels})
         return base + 1
@@ -181,6 +218,23 @@ class TableStore:
                 out.append((f"{path}/{name}", None if value == "__HIVE_DEFAULT_PARTITION__" else value))
         return out
 
+    def compact(self, name: str, label: str | None = None) -> int:
+        """Rewrite a keyed table as one part holding its resolved rows, so
+        reads stop merging the parts of earlier upserts."""
+        from pyspark.sql import functions as F
+        base = self.latest()
+        state = self.manifest(base)
+        entry = state["tables"][name]
+        if "keys" not in entry or len(entry["parts"]) <= 1:
+            return base
+        path = f"{self.root}/{_DATA}/{base + 1:09d}-{uuid.uuid4().hex[:12]}/{name}/compacted"
+        self.read(name).withColumn("_seq", F.lit(0).cast("long")).write.mode("errorifexists").parquet(path)
+        tables = dict(state["tables"])
+        tables[name] = {**entry, "parts": [path]}
+        labels = state["labels"] + ([label] if label is not None else [])
+        self._publish(base + 1, {"tables": tables, "labels": labels})
+        return base + 1
+
     def _publish(self, n: int, manifest: dict) -> None:
         final = self._Path(self._commit_path(n))
         if self._fs.exists(final):

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.merge import upsert
 from sluice.operators.sinks import TableStore
 from sluice.plans import iot, nutrition, replication
 from sluice.session import fresh_dir, work_dir
@@ -125,23 +124,27 @@ def run_replication(store: TableStore, collections: dict[str, DataFrame],
     for spec in ALL:
         if spec.name not in collections:
             continue
-        table = REPLICA_TABLES[spec.name]
         batch = replication.replicate(collections[spec.name], spec,
                                       cursors.get(spec.name, replication.DEFAULT_CURSOR))
-        if store.has(table):
-            new[table] = replication.merge(store.read(table), batch, spec)
-        else:
-            new[table] = batch
-    return store.commit(replace=new)
+        new[REPLICA_TABLES[spec.name]] = (batch, [spec.key], list(spec.keep_on_match))
+    return store.commit(upsert=new)
 
 
 def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
     """Daily session replication over a span: the run of day d sees the
     versions inserted before d, uses the previous day as its cursor and
-    upserts into the table the previous run committed."""
+    upserts into the table the previous run committed. A run writes only
+    its own batch, not the table."""
     table = REPLICA_TABLES["sessions"]
     done = store.labels()
-    docs = _materialised(docs.withColumn("_inserted", F.conv(F.substring("_id", 1, 8), 16, 10).cast("long")))
+    # The snapshot is staged once as Parquet, range-sorted by start_time, so
+    # each run's cursor predicate skips row groups instead of scanning all.
+    staged = fresh_dir(store.spark, "sessions-snapshot")
+    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    (docs.withColumn("_inserted", F.conv(F.substring("_id", 1, 8), 16, 10).cast("long"))
+     .repartitionByRange(n, "start_time").sortWithinPartitions("start_time")
+     .write.parquet(staged))
+    docs = store.spark.read.parquet(staged)
     for run in _days(first, last):
         if run in done:
             continue
@@ -150,9 +153,7 @@ def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -
         cursor = (day - dt.timedelta(days=1)).isoformat()
         visible = docs.where(F.col("_inserted") < F.lit(cutoff)).drop("_inserted")
         batch = replication.replicate(visible, SESSIONS, cursor)
-        current = store.read(table) if store.has(table) else None
-        new = batch if current is None else upsert(current, batch, [SESSIONS.key])
-        store.commit(replace={table: new}, label=run)
+        store.commit(upsert={table: (batch, [SESSIONS.key], [])}, label=run)
 
 
 # --- nutrition ------------------------------------------------------------
@@ -163,14 +164,12 @@ def ingest_nutrition(store: TableStore, docs: DataFrame) -> int:
     commit. Rejected sheets load nothing."""
     sheets = _materialised(nutrition.parsed_sheets(docs))
     daily = nutrition.daily_values_of(sheets)
-    if store.has("daily_values"):
-        daily = upsert(store.read("daily_values"), daily, ["nutrient"])
     start_after = 0
     if store.has("foods"):
         start_after = store.read("foods").agg(F.max("id")).first()[0] or 0
     foods = _materialised(nutrition.numbered_foods(sheets, start_after))
     return store.commit(
-        replace={"daily_values": daily},
+        upsert={"daily_values": (daily, ["nutrient"], [])},
         append={"foods": nutrition.food_rows(foods), "food_nutrients": nutrition.nutrient_rows(foods),
                 "food_micros": nutrition.micro_rows(foods)})
 

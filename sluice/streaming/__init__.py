@@ -6,7 +6,8 @@ deduplication and aggregation, checkpointed with the source offsets). In
 update mode every micro-batch carries only the keys it changed; these are
 upserted into a TableStore table inside `foreachBatch`, labelled with the
 batch id, so a batch replayed after a stop is skipped and a restart neither
-loses nor repeats rows.
+loses nor repeats rows. Commits write only the changed rows; the table
+resolves the latest row per key when read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.operators.merge import upsert
 from sluice.operators.sinks import TableStore
 
 
@@ -31,23 +31,23 @@ def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
     return reader.parquet(folder)
 
 
-def upsert_updates(store: TableStore, table: str, keys: Sequence[str], null_safe: bool = False):
+def upsert_updates(store: TableStore, table: str, keys: Sequence[str]):
     """A foreachBatch handler merging each batch of updated rows into the
-    table by key, one commit per batch id."""
+    table by key (a NULL key value is a key like any other), one commit per
+    batch id. A commit writes only the batch's rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if label in store.labels():
             return
-        merged = upsert(store.read(table), batch, keys, null_safe) if store.has(table) else batch
-        store.commit(replace={table: merged}, label=label)
+        store.commit(upsert={table: (batch, list(keys), [])}, label=label)
     return handle
 
 
-def run_to_completion(updates: DataFrame, store: TableStore, table: str, keys: Sequence[str],
-                      null_safe: bool = False) -> None:
+def run_to_completion(updates: DataFrame, store: TableStore, table: str,
+                      keys: Sequence[str]) -> None:
     """Process everything available now in update mode, then stop."""
     query = (updates.writeStream.outputMode("update")
-             .foreachBatch(upsert_updates(store, table, keys, null_safe))
+             .foreachBatch(upsert_updates(store, table, keys))
              .option("checkpointLocation", f"{store.root}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -87,11 +87,11 @@ def tickets_table(versions: DataFrame) -> DataFrame:
 
 # --- entry points ---------------------------------------------------------
 
-def _run(spark: SparkSession, data_dir: str, table: str, schema, updates, keys, label: str,
-         null_safe: bool = False) -> TableStore:
+def _run(spark: SparkSession, data_dir: str, table: str, schema, updates, keys,
+         label: str) -> TableStore:
     store = TableStore(spark, fresh_dir(spark, label))
     stream = read_stream(spark, data_dir, schema, name_glob=f"{table}.parquet")
-    run_to_completion(updates(stream), store, label, keys, null_safe)
+    run_to_completion(updates(stream), store, label, keys)
     return store
 
 
@@ -103,7 +103,7 @@ def stream_room_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_type_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _run(spark, data_dir, EVENTS.table, EVENTS.schema(), event_hour_updates,
-                 ["window_start", "event_type"], "event_type_hours", null_safe=True)
+                 ["window_start", "event_type"], "event_type_hours")
     return store.read("event_type_hours")
 
 

@@ -57,7 +57,7 @@ def moderation_model(reviews: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["word_idf", "meta_tf"], outputCol="features"),
         StringIndexer(inputCol="status", outputCol="label"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=60, regParam=0.01, elasticNetParam=0.0),
+                           maxIter=25, regParam=0.01, elasticNetParam=0.0),
     ])
     fitted = pipeline.fit(train)
     labels = fitted.stages[-2].labels

@@ -86,10 +86,9 @@ def temp_bounds(readings: DataFrame) -> DataFrame:
     return quantile_bounds(clean_readings(readings), "temp")
 
 
-def distinct_readings(clean: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def distinct_readings(clean: DataFrame) -> DataFrame:
     """Each reading id once. Copies are equal rows, so any copy will do;
     the aggregate is merged before the shuffle."""
-    extra = extra or []
     value_cols = [c for c in clean.columns if c != "id"]
     return clean.groupBy("id").agg(*[F.max(c).alias(c) for c in value_cols])
 

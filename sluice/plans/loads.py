@@ -156,6 +156,18 @@ def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -
         store.commit(upsert={table: (batch, [SESSIONS.key], [])}, label=run)
 
 
+# --- marts ------------------------------------------------------------------
+
+def refresh_marts(store: TableStore, sessions: DataFrame, tickets: DataFrame,
+                  fan_out: bool = True) -> int:
+    """Rebuild both summary tables from the replicas and replace them in one
+    commit, so readers see either the old pair or the new one."""
+    from sluice.plans import marts
+    return store.commit(replace={
+        "support_stats_vw": marts.support_stats(tickets),
+        "user_activity_vw": marts.user_activity(sessions, fan_out=fan_out)})
+
+
 # --- nutrition ------------------------------------------------------------
 
 def ingest_nutrition(store: TableStore, docs: DataFrame) -> int:

@@ -1,0 +1,85 @@
+"""TableStore commits: atomic multi-table publishes, keyed upserts,
+compaction, window replacement and resumable replays. Rows are made up for
+the tests."""
+
+import datetime as dt
+import os
+import tempfile
+
+import pytest
+
+from sluice.operators.sinks import TableStore
+from sluice.plans import iot, loads
+
+KV = "k string, u string, s string"
+
+
+def _store(spark):
+    return TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-"), "store"))
+
+
+def test_commits_publish_tables_together(spark):
+    store = _store(spark)
+    a = spark.createDataFrame([("1",)], "x string")
+    b = spark.createDataFrame([("2",), ("3",)], "x string")
+    n = store.commit(replace={"a": a, "b": b}, label="first")
+    assert n == 1 and store.labels() == {"first"}
+    store.commit(append={"a": b})
+    assert sorted(r.x for r in store.read("a").collect()) == ["1", "2", "3"]
+    store.commit(replace={"b": b.limit(0)})
+    assert store.read("b").count() == 0
+    assert store.manifest(1)["tables"]["b"]["parts"]
+    with pytest.raises(KeyError):
+        store.read("missing")
+
+
+def test_keyed_upsert_keeps_first_values_and_compacts(spark):
+    store = _store(spark)
+    store.commit(upsert={"t": (spark.createDataFrame([("k1", "u1", "open"), ("k2", "u2", "open")], KV),
+                               ["k"], ["u"])})
+    store.commit(upsert={"t": (spark.createDataFrame([("k1", "u9", None), ("k3", "u3", "new")], KV),
+                               ["k"], ["u"])})
+    expected = {"k1": ("u1", None), "k2": ("u2", "open"), "k3": ("u3", "new")}
+    assert {r.k: (r.u, r.s) for r in store.read("t").collect()} == expected
+    store.compact("t")
+    assert len(store.manifest()["tables"]["t"]["parts"]) == 1
+    assert {r.k: (r.u, r.s) for r in store.read("t").collect()} == expected
+    store.commit(upsert={"t": (spark.createDataFrame([("k2", "u8", "closed")], KV), ["k"], ["u"])})
+    assert {r.k: (r.u, r.s) for r in store.read("t").collect()}["k2"] == ("u2", "closed")
+
+
+def test_window_replace_drops_vanished_dates_and_spares_nulls(spark):
+    store = _store(spark)
+    cal = spark.createDataFrame(
+        [("x", dt.date(2024, 3, 1), 1.0, "R"), ("y", dt.date(2024, 3, 3), 1.0, "R"), ("z", None, 1.0, "R")],
+        loads.CALENDAR_SCHEMA)
+    store.commit(replace={"c": cal})
+    batch = spark.createDataFrame([("d", dt.date(2024, 3, 4), 2.0, "R")], loads.CALENDAR_SCHEMA)
+    store.commit(window={"c": (batch, "noted_date", "2024-03-02")})
+    assert sorted(r.id for r in store.read("c").collect()) == ["d", "x", "z"]
+    store.commit(window={"c": (batch.limit(0), "noted_date", "2024-03-01")})
+    assert sorted(r.id for r in store.read("c").collect()) == ["z"]
+
+
+def test_stopped_replay_resumes(spark, data_root):
+    readings = spark.read.parquet(os.path.join(data_root, "sf0.001", "readings.parquet"))
+    whole = _store(spark)
+    loads.replay_incremental(whole, readings, "2026-03-01", "2026-03-10")
+    part = _store(spark)
+    loads.replay_incremental(part, readings, "2026-03-01", "2026-03-04")
+    assert len(part.labels()) == 4
+    loads.replay_incremental(part, readings, "2026-03-01", "2026-03-10")
+    assert len(part.labels()) == 10
+    assert sorted(whole.read(loads.CALENDAR).collect()) == sorted(part.read(loads.CALENDAR).collect())
+
+
+def test_daily_extremes_load_appends_both_tables(spark, data_root):
+    readings = spark.read.parquet(os.path.join(data_root, "sf0.001", "readings.parquet"))
+    store = _store(spark)
+    loads.load_daily_extremes(store, readings)
+    loads.load_daily_extremes(store, readings)
+    trimmed = iot.trimmed_readings(readings).count()
+    assert store.read(loads.CALENDAR).count() == 2 * trimmed
+    assert store.read(loads.THRESHOLDS).count() <= 20
+    loads.load_full(store, readings)
+    assert store.read(loads.CALENDAR).count() == iot.full_load_rows(readings).count()

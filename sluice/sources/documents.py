@@ -42,6 +42,18 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
                       F.col("value").alias("body"))
 
 
+def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Whole JSON documents (one per file, possibly spanning many lines)
+    read with a declared schema; files are spread over the tasks."""
+    return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def read_xml_documents(spark: SparkSession, path: str, row_tag: str, schema) -> DataFrame:
+    """XML files read with Spark's XML source: one row per `row_tag`
+    element, attributes as `_name` fields and element text as `_VALUE`."""
+    return spark.read.option("rowTag", row_tag).schema(schema).xml(path)
+
+
 def json_document(body: Column) -> Column:
     """The body as a variant; NULL when it is not valid JSON."""
     return F.try_parse_json(body)

@@ -82,3 +82,19 @@ def test_csv_export_and_appends(spark):
     positional = os.path.join(folder, "positional")
     append_by_position(df, ["c1", "c2", "c3", "c4", "c5"], positional)
     assert spark.read.parquet(positional).columns == ["c1", "c2", "c3", "c4", "c5"]
+
+
+def test_document_readers(spark):
+    from sluice.sources.documents import read_json_documents, read_xml_documents
+    folder = tempfile.mkdtemp(prefix="docs-test-")
+    with open(os.path.join(folder, "pets.json"), "w") as f:
+        f.write('{"pets": [\n  {"name": "Ash", "birthYear": 2019},\n  {"name": "Bo"}\n]}\n')
+    pets = read_json_documents(spark, os.path.join(folder, "pets.json"),
+                               "pets array<struct<name: string, birthYear: int>>")
+    assert [p.name for p in pets.first().pets] == ["Ash", "Bo"]
+    with open(os.path.join(folder, "sheet.xml"), "w") as f:
+        f.write('<nutrition><food><name>Oat</name><calories total="120" fat="36"/></food>'
+                '<food><name>Rye</name><calories total="90" fat="9"/></food></nutrition>')
+    foods = read_xml_documents(spark, os.path.join(folder, "sheet.xml"), "food",
+                               "name string, calories struct<_total: int, _fat: int>")
+    assert sorted((r.name, r.calories._total) for r in foods.collect()) == [("Oat", 120), ("Rye", 90)]

@@ -62,10 +62,11 @@ def heavy_hitter_pages(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     """Pages with at least `share` of all page visits (repeats counted).
 
     Counts are exact: a partial-merged count per page is as cheap as a
-    sketch here and has no error. The total is one scalar subquery."""
+    sketch here and has no error. The total is a scalar subquery over the
+    same per-page counts, so the sessions are read once."""
     visits = sessions.select(F.explode(json_string_elements(F.col("pages_visited"))).alias("page"))
     counts = visits.groupBy("page").agg(F.count(F.lit(1)).alias("est_visits"))
-    total = visits.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    total = counts.agg(F.sum("est_visits").alias("n")).select("n").scalar()
     return counts.where(F.col("est_visits") >= total * F.lit(share))
 
 

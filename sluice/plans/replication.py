@@ -17,7 +17,7 @@ from sluice.functions.json import json_or_null_literal
 from sluice.functions.times import insert_epoch_seconds, parse_doc_time
 from sluice.operators.cleaning import any_newer_than
 from sluice.operators.merge import upsert, upsert_partial
-from sluice.operators.ranking import latest_per_key
+from sluice.operators.ranking import _pick, latest_per_key
 from sluice.sources.collections import (
     EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, CollectionSpec, read_collection)
 
@@ -97,10 +97,29 @@ def inserted_from(docs: DataFrame, epoch_seconds: int) -> DataFrame:
 def merged_second_batch(docs: DataFrame, spec: CollectionSpec,
                         split_epoch: int = SPLIT_EPOCH) -> DataFrame:
     """Stored table from the versions inserted before the split, batch from
-    the rest, each replicated with the default cursor, then merged."""
-    stored = replicate(inserted_before(docs, split_epoch), spec)
-    batch = replicate(inserted_from(docs, split_epoch), spec)
-    return merge(stored, batch, spec)
+    the rest, each replicated with the default cursor, then merged by the
+    collection's rule.
+
+    Both sides come from one aggregation keyed by (key, side); a second
+    aggregation per key then applies the merge (the batch side wins the
+    updated columns, the stored side keeps its kept columns), so the
+    collection is read once and no join is needed."""
+    docs = passing(docs, spec, DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
+    side = (insert_epoch_seconds(F.col("_id")) >= F.lit(split_epoch)).alias("_batch")
+    kept = _pick(docs.withColumn("_batch", side), [spec.key, "_batch"],
+                 [F.col(spec.newest_by), F.col("_id")],
+                 [c for c in spec.source_columns if c != spec.key], use_max=True)
+    for name in spec.required:
+        kept = kept.where(F.col(name).isNotNull())
+    values = [c for c in spec.columns if c != spec.key]
+    keep = [c for c in values if c in spec.keep_on_match]
+    update = [c for c in values if c not in spec.keep_on_match]
+    aggs = [F.max(F.struct("_batch", *update)).alias("_u")]
+    if keep:
+        aggs.append(F.min(F.struct("_batch", *keep)).alias("_k"))
+    merged = kept.groupBy(spec.key).agg(*aggs)
+    rows = merged.select(spec.key, *[F.col(f"_k.{c}" if c in keep else f"_u.{c}").alias(c) for c in values])
+    return format_replica(rows, spec)
 
 
 # --- entry points ---------------------------------------------------------

@@ -103,4 +103,5 @@ JOBS.update({
     "readings_quality_daily": iot.readings_quality_daily,
     "session_bounce_rate_daily": activity.session_bounce_rate_daily,
     "event_error_codes_daily": activity.event_error_codes_daily,
+    "room_sensor_gaps": iot.room_sensor_gaps,
 })

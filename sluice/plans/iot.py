@@ -361,3 +361,23 @@ def quality_daily(readings: DataFrame) -> DataFrame:
 
 def readings_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_daily(_readings(spark, data_dir))
+
+
+def sensor_gaps(clean_with_time: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Per room, each run of at least min_hours whole hours without a clean
+    reading between two hours that have one: gap_start (first empty hour),
+    gap_end (the next hour with a reading) and missing_hours.
+
+    The window runs over distinct (room, hour) rows, so a room's partition
+    is bounded by the hours of its span, not by its number of readings."""
+    hours = clean_with_time.select("room_id", F.window("_ts", "1 hour").start.alias("hour")).distinct()
+    prev = F.lag("hour").over(Window.partitionBy("room_id").orderBy("hour"))
+    steps = hours.select("room_id", prev.alias("prev"), "hour").where(F.col("prev").isNotNull())
+    missing = (F.timestamp_diff("HOUR", F.col("prev"), F.col("hour")) - 1).alias("missing_hours")
+    gaps = steps.select("room_id", F.timestamp_add("HOUR", F.lit(1), F.col("prev")).alias("gap_start"),
+                        F.col("hour").alias("gap_end"), missing)
+    return gaps.where(F.col("missing_hours") >= min_hours)
+
+
+def room_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_gaps(clean_readings(_readings(spark, data_dir), keep_time=True))

@@ -47,11 +47,19 @@ def quantile_bounds(df: DataFrame, column: str,
 
 
 def trim_percentiles(df: DataFrame, column: str, lo: float = 0.05,
-                     hi: float = 0.95) -> DataFrame:
+                     hi: float = 0.95, approx_accuracy: int | None = None) -> DataFrame:
     """Keep rows with lo-quantile <= value <= hi-quantile, both computed over
     all rows of df. The bounds are one scalar subquery, run once and folded
-    into the filter, so no join is planned."""
-    q = df.agg(F.percentile(F.col(column), F.array(F.lit(lo), F.lit(hi))).alias("_q"))
+    into the filter, so no join is planned.
+
+    Exact bounds keep a count per distinct value; for a column with very
+    many distinct values pass approx_accuracy to use a quantile sketch
+    (values of the data, rank error about 1/approx_accuracy)."""
+    if approx_accuracy:
+        agg = F.percentile_approx(F.col(column), [lo, hi], approx_accuracy)
+    else:
+        agg = F.percentile(F.col(column), F.array(F.lit(lo), F.lit(hi)))
+    q = df.agg(agg.alias("_q"))
     bounds = q.select("_q").scalar()
     c = F.col(column)
     return df.where((c >= bounds[0]) & (c <= bounds[1]))

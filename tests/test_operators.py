@@ -98,3 +98,13 @@ def test_document_readers(spark):
     foods = read_xml_documents(spark, os.path.join(folder, "sheet.xml"), "food",
                                "name string, calories struct<_total: int, _fat: int>")
     assert sorted((r.name, r.calories._total) for r in foods.collect()) == [("Oat", 120), ("Rye", 90)]
+
+
+def test_trim_with_sketch_keeps_values_of_the_data(spark):
+    df = spark.range(1, 1001).select(F.col("id").cast("double").alias("v"))
+    exact = cleaning.trim_percentiles(df, "v")
+    approx = cleaning.trim_percentiles(df, "v", approx_accuracy=10_000)
+    lo, hi = exact.agg(F.min("v"), F.max("v")).first()
+    assert (lo, hi) == (51.0, 950.0)
+    alo, ahi = approx.agg(F.min("v"), F.max("v")).first()
+    assert abs(alo - 50.95) <= 10 and abs(ahi - 950.05) <= 10

@@ -11,6 +11,7 @@ from sluice.functions.text import normalized_label
 from sluice.functions.times import parse_doc_time
 from sluice.operators.ranking import top_k
 from sluice.plans.replication import replicate_events, replicate_sessions
+from sluice.session import work_dir
 from sluice.sources.collections import SESSIONS, read_collection
 
 _MICROS = 1_000_000.0
@@ -36,6 +37,9 @@ def approx_daily_active(docs: DataFrame, relative_sd: float = 0.005,
     d = docs.where(F.col("user_id").isNotNull()).select(F.to_date(start).alias("day"), "user_id")
     d = d.where(F.col("day").isNotNull())
     est = d.groupBy("day").agg(F.approx_count_distinct("user_id", relative_sd).alias("est"))
+    # One row per day, read twice below: computed once and checkpointed.
+    work_dir(docs.sparkSession)
+    est = est.checkpoint(eager=True)
     small = est.where(F.col("est") < exact_below).select("day")
     exact = d.join(small, "day", "left_semi").groupBy("day").agg(
         F.count_distinct("user_id").alias("exact"))

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-          payload: Sequence[str], use_max: bool) -> DataFrame:
+def pick_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  payload: Sequence[str], use_max: bool) -> DataFrame:
+    """Per group of keys, the payload of the row first (use_max=False) or
+    last (use_max=True) in the given order."""
     names = [f"_o{i}" for i in range(len(order))]
     packed = F.struct(*[o.alias(n) for o, n in zip(order, names)],
                       *[F.col(p) for p in payload])
@@ -27,7 +29,7 @@ def row_at_min(df: DataFrame, keys: Sequence[str], column: str,
     """Per group, the row with the lowest value; ties go to the smallest
     tiebreak. Rows with a NULL value must be filtered out beforehand."""
     payload = list(payload) if payload is not None else [c for c in df.columns if c not in keys]
-    return _pick(df, keys, [F.col(column), F.col(tiebreak)], payload, use_max=False)
+    return pick_by_order(df, keys, [F.col(column), F.col(tiebreak)], payload, use_max=False)
 
 
 def row_at_max(df: DataFrame, keys: Sequence[str], column: str,
@@ -35,7 +37,7 @@ def row_at_max(df: DataFrame, keys: Sequence[str], column: str,
     """Per group, the row with the highest value; ties go to the smallest
     tiebreak (the value is negated so one minimum does both)."""
     payload = list(payload) if payload is not None else [c for c in df.columns if c not in keys]
-    return _pick(df, keys, [-F.col(column), F.col(tiebreak)], payload, use_max=False)
+    return pick_by_order(df, keys, [-F.col(column), F.col(tiebreak)], payload, use_max=False)
 
 
 def latest_per_key(df: DataFrame, key: str, newest_by: Sequence[str],
@@ -44,7 +46,7 @@ def latest_per_key(df: DataFrame, key: str, newest_by: Sequence[str],
     order (NULL lowest). Callers end the list with a unique column so the
     choice is deterministic."""
     payload = list(payload) if payload is not None else [c for c in df.columns if c != key]
-    return _pick(df, [key], [F.col(c) for c in newest_by], payload, use_max=True)
+    return pick_by_order(df, [key], [F.col(c) for c in newest_by], payload, use_max=True)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

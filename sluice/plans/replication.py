@@ -17,7 +17,7 @@ from sluice.functions.json import json_or_null_literal
 from sluice.functions.times import insert_epoch_seconds, parse_doc_time
 from sluice.operators.cleaning import any_newer_than
 from sluice.operators.merge import upsert, upsert_partial
-from sluice.operators.ranking import _pick, latest_per_key
+from sluice.operators.ranking import latest_per_key, pick_by_order
 from sluice.sources.collections import (
     EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, CollectionSpec, read_collection)
 
@@ -106,7 +106,7 @@ def merged_second_batch(docs: DataFrame, spec: CollectionSpec,
     collection is read once and no join is needed."""
     docs = passing(docs, spec, DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
     side = (insert_epoch_seconds(F.col("_id")) >= F.lit(split_epoch)).alias("_batch")
-    kept = _pick(docs.withColumn("_batch", side), [spec.key, "_batch"],
+    kept = pick_by_order(docs.withColumn("_batch", side), [spec.key, "_batch"],
                  [F.col(spec.newest_by), F.col("_id")],
                  [c for c in spec.source_columns if c != spec.key], use_max=True)
     for name in spec.required:

@@ -33,6 +33,13 @@ JOBS: dict[str, Job] = {
     "indoor_outdoor_gap_daily": iot.indoor_outdoor_gap_daily,
     "room_hot_streaks": iot.room_hot_streaks,
     "approx_temp_quantiles": iot.approx_temp_quantiles,
+    "readings_quality_daily": iot.readings_quality_daily,
+    "room_sensor_gaps": iot.room_sensor_gaps,
+    # loads and replays
+    "iot_incremental_daily_replay": loads.iot_incremental_daily_replay,
+    "sessions_daily_replay": loads.sessions_daily_replay,
+    "replication_run": loads.replication_run,
+    "nutrition_ingest": loads.nutrition_ingest,
     # replication
     "replicate_sessions": replication.replicate_sessions,
     "replicate_events": replication.replicate_events,
@@ -61,6 +68,8 @@ JOBS: dict[str, Job] = {
     "session_funnel_daily": activity.session_funnel_daily,
     "event_type_daily_counts": activity.event_type_daily_counts,
     "purchase_revenue_daily": activity.purchase_revenue_daily,
+    "session_bounce_rate_daily": activity.session_bounce_rate_daily,
+    "event_error_codes_daily": activity.event_error_codes_daily,
     # tickets
     "ticket_backlog_daily": support.ticket_backlog_daily,
     "ticket_status_transitions": support.ticket_status_transitions,
@@ -76,9 +85,7 @@ JOBS: dict[str, Job] = {
     "document_version_stats": collections_report.document_version_stats,
     "late_document_report": collections_report.late_document_report,
     "user_360": collections_report.user_360,
-}
-
-JOBS.update({
+    # landed documents
     "pets_ingest": pets.pets_ingest,
     "pet_doc_rejects": pets.pet_doc_rejects,
     "pets_species_counts": pets.pets_species_counts,
@@ -89,19 +96,13 @@ JOBS.update({
     "nutrition_doc_rejects": nutrition.nutrition_doc_rejects,
     "foods_by_manufacturer": nutrition.foods_by_manufacturer,
     "food_daily_value_percent": nutrition.food_daily_value_percent,
-    "iot_incremental_daily_replay": loads.iot_incremental_daily_replay,
-    "sessions_daily_replay": loads.sessions_daily_replay,
-    "replication_run": loads.replication_run,
-    "nutrition_ingest": loads.nutrition_ingest,
+    # streaming
     "stream_room_daily_extremes": streams.stream_room_daily_extremes,
     "stream_event_type_hourly_counts": streams.stream_event_type_hourly_counts,
     "stream_sessions_upsert": streams.stream_sessions_upsert,
     "stream_tickets_upsert": streams.stream_tickets_upsert,
+    # learned
     "review_moderation_model": models.review_moderation_model,
     "ticket_resolution_model": models.ticket_resolution_model,
     "room_temperature_forecast": models.room_temperature_forecast,
-    "readings_quality_daily": iot.readings_quality_daily,
-    "session_bounce_rate_daily": activity.session_bounce_rate_daily,
-    "event_error_codes_daily": activity.event_error_codes_daily,
-    "room_sensor_gaps": iot.room_sensor_gaps,
-})
+}

@@ -44,6 +44,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._io = jvm.org.apache.commons.io.IOUtils
+        self._cached: tuple[int, dict] | None = None
 
     # --- published state ---------------------------------------------------
 
@@ -63,12 +64,16 @@ class TableStore:
         n = self.latest() if n is None else n
         if n == 0:
             return {"tables": {}, "labels": []}
+        if self._cached is not None and self._cached[0] == n:
+            return self._cached[1]
         stream = self._fs.open(self._Path(self._commit_path(n)))
         try:
             raw = bytes(self._io.toByteArray(stream))
         finally:
             stream.close()
-        return json.loads(raw.decode("utf-8"))
+        manifest = json.loads(raw.decode("utf-8"))
+        self._cached = (n, manifest)
+        return manifest
 
     def labels(self) -> set[str]:
         """Labels of every published commit (run dates, batch ids, ...)."""
@@ -208,7 +213,12 @@ class TableStore:
         """Write df with one sub-folder per date of `column` (the column stays
         in the files) and return (folder, date or None) pairs."""
         from pyspark.sql import functions as F
-        df.withColumn("_date", F.col(column).cast("string")).write.partitionBy("_date") \
+        # Range partitioning on (date, every column) gives each task a few
+        # contiguous dates, so a folder gets few files, while a date holding
+        # many rows is still split over several tasks.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = df.repartitionByRange(n, F.col(column), *[F.col(c) for c in df.columns if c != column])
+        ranged.withColumn("_date", F.col(column).cast("string")).write.partitionBy("_date") \
             .mode("errorifexists").parquet(path)
         out = []
         for status in self._fs.listStatus(self._Path(path)):
@@ -247,6 +257,7 @@ class TableStore:
             out.close()
         if not self._fs.rename(tmp, final):
             raise RuntimeError(f"could not publish commit {n}")
+        self._cached = (n, manifest)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -93,7 +93,7 @@ def resolution_model(tickets: DataFrame) -> DataFrame:
         OneHotEncoder(inputCols=["issue_ix"], outputCols=["issue_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["issue_vec", "n_messages", "chars"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
+                     maxIter=30, maxDepth=4, stepSize=0.2, seed=7),
     ])
     fitted = pipeline.fit(train)
     return fitted.transform(data).select("ticket_id", F.col("prediction").alias("predicted_seconds"))

@@ -83,3 +83,19 @@ def test_daily_extremes_load_appends_both_tables(spark, data_root):
     assert store.read(loads.THRESHOLDS).count() <= 20
     loads.load_full(store, readings)
     assert store.read(loads.CALENDAR).count() == iot.full_load_rows(readings).count()
+
+
+def test_replication_rerun_is_idempotent_and_marts_refresh(spark, data_root):
+    from sluice.plans import replication
+    from sluice.sources.collections import ALL, read_collection
+    data_dir = os.path.join(data_root, "odd")
+    store = _store(spark)
+    collections = {s.name: read_collection(spark, data_dir, s) for s in ALL}
+    loads.run_replication(store, collections)
+    first = {t: sorted(store.read(t).collect()) for t in loads.REPLICA_TABLES.values()}
+    loads.run_replication(store, collections)
+    again = {t: sorted(store.read(t).collect()) for t in loads.REPLICA_TABLES.values()}
+    assert first == again
+    assert first["support_tickets"] == sorted(replication.replicate_tickets(spark, data_dir).collect())
+    loads.refresh_marts(store, store.read("user_sessions"), store.read("support_tickets"))
+    assert store.read("support_stats_vw").count() > 0 and store.read("user_activity_vw").count() > 0

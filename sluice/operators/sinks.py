@@ -36,6 +36,15 @@ class StagedByDate:
     parts: tuple[tuple[str, str | None], ...]
 
 
+@dataclass(frozen=True)
+class StagedUpsert:
+    """Rows of one future upsert commit, written ahead with `_seq` set to
+    the number that commit will get; the commit only references them."""
+    schema: str
+    paths: tuple[str, ...]
+    seq: int
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -121,7 +130,7 @@ class TableStore:
     def commit(self, replace: Mapping[str, DataFrame] | None = None,
                append: Mapping[str, DataFrame] | None = None,
                window: Mapping[str, tuple[DataFrame | StagedByDate, str, str]] | None = None,
-               upsert: Mapping[str, tuple[DataFrame, Sequence[str], Sequence[str]]] | None = None,
+               upsert: Mapping[str, tuple[DataFrame | StagedUpsert, Sequence[str], Sequence[str]]] | None = None,
                label: str | None = None) -> int:
         """Write the given tables and publish them in one step: `replace`
         tables get exactly the new rows (an empty frame empties them),
@@ -152,13 +161,19 @@ class TableStore:
             tables[name] = self._window_replace(tables.get(name), batch, column, start, folder)
         for name, (batch, keys, keep) in upsert.items():
             from pyspark.sql import functions as F
-            path = folder(name)
-            batch.withColumn("_seq", F.lit(base + 1).cast("long")).write.mode("errorifexists").parquet(path)
             previous = tables.get(name)
             parts = previous["parts"] if previous and "keys" in previous else []
             if previous and "keys" not in previous and previous["parts"]:
                 raise ValueError(f"table {name} is not keyed; replace it with a keyed upsert first")
-            tables[name] = {"schema": batch.schema.json(), "parts": parts + [path],
+            if isinstance(batch, StagedUpsert):
+                if batch.seq != base + 1:
+                    raise RuntimeError(f"staged rows carry version {batch.seq}, commit is {base + 1}")
+                schema_json, new_parts = batch.schema, list(batch.paths)
+            else:
+                path = folder(name)
+                batch.withColumn("_seq", F.lit(base + 1).cast("long")).write.mode("errorifexists").parquet(path)
+                schema_json, new_parts = batch.schema.json(), [path]
+            tables[name] = {"schema": schema_json, "parts": parts + new_parts,
                             "keys": list(keys), "keep": list(keep)}
         labels = state["labels"] + ([label] if label is not None else [])
         self._publish(base + 1, {"tables": tables, "labels": labels})
@@ -209,6 +224,26 @@ class TableStore:
         path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
         return StagedByDate(df.schema.json(), tuple(self._write_by_date(df, column, path)))
 
+    def stage_upserts(self, df: DataFrame, run_col: str, runs: list[str]) -> list[StagedUpsert]:
+        """Write the rows of several future upsert commits in one job. Row
+        `run_col` names its run; runs are committed in the given order, the
+        i-th as commit latest() + 1 + i, so its rows get that `_seq`."""
+        from pyspark.sql import functions as F
+        base = self.latest()
+        order = F.create_map(*[x for i, r in enumerate(runs) for x in (F.lit(r), F.lit(base + 1 + i))])
+        path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.withColumn("_seq", order[F.col(run_col)].cast("long"))
+        rows.repartitionByRange(n, F.col(run_col)).write.partitionBy(run_col).mode("errorifexists").parquet(path)
+        schema = df.drop(run_col).schema.json()
+        present = {st.getPath().getName() for st in self._fs.listStatus(self._Path(path)) if st.isDirectory()}
+        staged = []
+        for i, r in enumerate(runs):
+            folder = f"{run_col}={r}"
+            paths = (f"{path}/{folder}",) if folder in present else ()
+            staged.append(StagedUpsert(schema, paths, base + 1 + i))
+        return staged
+
     def _write_by_date(self, df: DataFrame, column: str, path: str) -> list[tuple[str, str | None]]:
         """Write df with one sub-folder per date of `column` (the column stays
         in the files) and return (folder, date or None) pairs."""

@@ -29,6 +29,8 @@ from sluice.session import fresh_dir, work_dir
 from sluice.sources.collections import ALL, SESSIONS, read_collection
 from sluice.sources.documents import read_landed
 from sluice.sources.tables import read_table
+from sluice.functions.times import insert_time, parse_doc_time
+from sluice.operators.ranking import pick_by_order
 
 CALENDAR = "iot_temperature_calendar"
 THRESHOLDS = "iot_temperature_thresholds"
@@ -132,28 +134,57 @@ def run_replication(store: TableStore, collections: dict[str, DataFrame],
 
 def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
     """Daily session replication over a span: the run of day d sees the
-    versions inserted before d, uses the previous day as its cursor and
-    upserts into the table the previous run committed. A run writes only
-    its own batch, not the table."""
+    versions inserted before d, uses the previous day as its cursor, keeps
+    the newest passing version per session and upserts it into the table
+    the previous run committed.
+
+    All runs' batches are computed in one job: each version is expanded
+    only into the runs that see it (from the day after its insert) and
+    whose cursor it passes (bounded by its own start date), and the newest
+    version per (run, session) is kept. The batches are staged once; each
+    run is then one upsert commit that references its batch, in run order,
+    so a stopped replay resumes at the first run not committed."""
     table = REPLICA_TABLES["sessions"]
     done = store.labels()
-    # The snapshot is staged once as Parquet, range-sorted by start_time, so
-    # each run's cursor predicate skips row groups instead of scanning all.
-    staged = fresh_dir(store.spark, "sessions-snapshot")
-    n = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.withColumn("_inserted", F.conv(F.substring("_id", 1, 8), 16, 10).cast("long"))
-     .repartitionByRange(n, "start_time").sortWithinPartitions("start_time")
-     .write.parquet(staged))
-    docs = store.spark.read.parquet(staged)
-    for run in _days(first, last):
-        if run in done:
-            continue
-        day = dt.date.fromisoformat(run)
-        cutoff = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
-        cursor = (day - dt.timedelta(days=1)).isoformat()
-        visible = docs.where(F.col("_inserted") < F.lit(cutoff)).drop("_inserted")
-        batch = replication.replicate(visible, SESSIONS, cursor)
-        store.commit(upsert={table: (batch, [SESSIONS.key], [])}, label=run)
+    runs = [d for d in _days(first, last) if d not in done]
+    if not runs:
+        return
+    spec = SESSIONS
+    span_end = F.lit(runs[-1]).cast("date")
+    inserted = F.to_date(insert_time(F.col("_id")))
+    # A start text led by a zero-padded date compares with the padded
+    # cursors as that date does, so no run after the day after it passes;
+    # any other text is bounded by the span only. The exact text predicate
+    # below decides in both cases.
+    padded = F.col("start_time").rlike(r"^\d{4}-\d{2}-\d{2}")
+    started = F.when(padded, F.substring("start_time", 1, 10).try_cast("date"))
+    lo = F.greatest(F.date_add(inserted, 1), F.lit(runs[0]).cast("date"))
+    hi = F.least(span_end, F.coalesce(F.date_add(started, 2), span_end))
+    candidates = (docs.where(F.col(spec.key).isNotNull() & F.col("start_time").isNotNull())
+                  .withColumn("_run", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array()))))
+    cursor = F.date_format(F.date_sub(F.col("_run"), 1), "yyyy-MM-dd")
+    visible = candidates.where(F.col("start_time") > cursor)
+    kept = pick_by_order(visible, [spec.key, "_run"], [F.col(spec.newest_by), F.col("_id")],
+                         [c for c in spec.source_columns if c != spec.key], use_max=True)
+    staged = store.stage_upserts(_with_run(kept, spec), "_run", runs)
+    for run, part in zip(runs, staged):
+        store.commit(upsert={table: (part, [spec.key], [])}, label=run)
+
+
+def _with_run(kept: DataFrame, spec) -> DataFrame:
+    """Formatted replica rows of each run's batch, with the run as text."""
+    cols = []
+    for name in spec.columns:
+        c = F.col(name)
+        if name in spec.time_columns:
+            c = parse_doc_time(c)
+        elif name in spec.json_columns:
+            c = F.coalesce(c, F.lit("null"))
+        cols.append(c.alias(name))
+    rows = kept
+    for name in spec.required:
+        rows = rows.where(F.col(name).isNotNull())
+    return rows.select(*cols, F.col("_run").cast("string").alias("_run"))
 
 
 # --- marts ------------------------------------------------------------------

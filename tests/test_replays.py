@@ -45,10 +45,25 @@ def _simulate(docs: pd.DataFrame) -> dict:
     return table
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 def test_session_replay_matches_simulation(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     docs = pd.read_parquet(os.path.join(data_dir, "session_docs.parquet"))
     expected = _simulate(docs)
     got = {r.session_id: tuple(r)[1:] for r in loads.sessions_daily_replay(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_stopped_session_replay_resumes(spark, data_root):
+    import tempfile
+    from sluice.operators.sinks import TableStore
+    from sluice.sources.collections import SESSIONS, read_collection
+    docs = read_collection(spark, os.path.join(data_root, "odd"), SESSIONS)
+    whole = TableStore(spark, tempfile.mkdtemp(prefix="replay-test-") + "/s")
+    loads.replay_sessions(whole, docs, "2026-02-02", "2026-04-01")
+    part = TableStore(spark, tempfile.mkdtemp(prefix="replay-test-") + "/s")
+    loads.replay_sessions(part, docs, "2026-02-02", "2026-02-20")
+    loads.replay_sessions(part, docs, "2026-02-02", "2026-04-01")
+    assert len(part.labels()) == len(whole.labels()) == 59
+    table = loads.REPLICA_TABLES["sessions"]
+    assert sorted(part.read(table).collect()) == sorted(whole.read(table).collect())

@@ -51,7 +51,7 @@ def moderation_model(reviews: DataFrame) -> DataFrame:
     train = data.where(F.col("status").isNotNull() & ~F.col("review_id").endswith("0"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
-        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=1 << 14),
         IDF(inputCol="word_tf", outputCol="word_idf", minDocFreq=2),
         HashingTF(inputCol="meta", outputCol="meta_tf", numFeatures=1 << 8),
         VectorAssembler(inputCols=["word_idf", "meta_tf"], outputCol="features"),

@@ -1,7 +1,7 @@
 """Writing tables: append, full refresh, merges and multi-table commits.
 
 A `TableStore` keeps Parquet tables under one root folder. Every commit
-writes its new data into a folder of its own and then publishes one small
+writes its new data into folders of its own and then publishes one small
 manifest file naming, per table, the data folders that make it up. Readers
 only follow published manifests, so
 
@@ -10,6 +10,16 @@ only follow published manifests, so
 - a stopped job leaves no half-written table, and a rerun can tell from
   the manifest labels which runs or stream batches are already committed.
 
+Three table layouts keep commits proportional to what changed:
+
+- keyed tables (`upsert`): a commit writes only its batch, tagged with the
+  commit number; a read keeps the latest row per key, and `compact` folds
+  the parts into one;
+- date-folder tables (`window`): one folder per date, so replacing every
+  row from a start date on drops and adds whole folders;
+- staged rows (`stage_by_date`, `stage_upserts`): written once by one job
+  and referenced by later commits, as a replay of many runs needs.
+
 Files go through the Hadoop FileSystem API, so the root may be on HDFS or
 an object store as well as a local disk.
 """

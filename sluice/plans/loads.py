@@ -118,9 +118,12 @@ def replay_incremental(store: TableStore, readings: DataFrame, first: str, last:
 # --- replication ----------------------------------------------------------
 
 def run_replication(store: TableStore, collections: dict[str, DataFrame],
-                    cursors: dict[str, str] | None = None) -> int:
+                    cursors: dict[str, str] | None = None, compact_after: int = 32) -> int:
     """One daily replication: each collection's batch merged into its
-    replica table by its rule, all five published in one commit."""
+    replica table by its rule, all five published in one commit. Each
+    upsert writes only its batch; a replica holding more than
+    compact_after batches is then folded into one part, so reads stay a
+    single merge of few parts."""
     cursors = cursors or {}
     new = {}
     for spec in ALL:
@@ -129,7 +132,11 @@ def run_replication(store: TableStore, collections: dict[str, DataFrame],
         batch = replication.replicate(collections[spec.name], spec,
                                       cursors.get(spec.name, replication.DEFAULT_CURSOR))
         new[REPLICA_TABLES[spec.name]] = (batch, [spec.key], list(spec.keep_on_match))
-    return store.commit(upsert=new)
+    n = store.commit(upsert=new)
+    for table in new:
+        if len(store.manifest()["tables"][table]["parts"]) > compact_after:
+            n = store.compact(table)
+    return n
 
 
 def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -> None:

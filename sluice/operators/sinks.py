@@ -46,6 +46,13 @@ class StagedByDate:
     parts: tuple[tuple[str, str | None], ...]
 
 
+@dataclass(frozen=True)
+class StagedRows:
+    """Rows written once under a store for a later commit to reference."""
+    schema: str
+    path: str
+
+
 @dataclass(frozen=True)
 class StagedUpsert:
     """Rows of one future upsert commit, written ahead with `_seq` set to
@@ -137,8 +144,8 @@ class TableStore:
 
     # --- commits -------------------------------------------------------------
 
-    def commit(self, replace: Mapping[str, DataFrame] | None = None,
-               append: Mapping[str, DataFrame] | None = None,
+    def commit(self, replace: Mapping[str, DataFrame | StagedRows] | None = None,
+               append: Mapping[str, DataFrame | StagedRows] | None = None,
                window: Mapping[str, tuple[DataFrame | StagedByDate, str, str]] | None = None,
                upsert: Mapping[str, tuple[DataFrame | StagedUpsert, Sequence[str], Sequence[str]]] | None = None,
                label: str | None = None) -> int:
@@ -163,10 +170,13 @@ class TableStore:
             return f"{self.root}/{_DATA}/{base + 1:09d}-{token}/{name}/{next(seq)}"
 
         for name, df in list(replace.items()) + list(append.items()):
-            path = folder(name)
-            df.write.mode("errorifexists").parquet(path)
+            if isinstance(df, StagedRows):
+                path, schema_json = df.path, df.schema
+            else:
+                path, schema_json = folder(name), df.schema.json()
+                df.write.mode("errorifexists").parquet(path)
             previous = tables.get(name, {"parts": []})["parts"] if name in append else []
-            tables[name] = {"schema": df.schema.json(), "parts": previous + [path]}
+            tables[name] = {"schema": schema_json, "parts": previous + [path]}
         for name, (batch, column, start) in window.items():
             tables[name] = self._window_replace(tables.get(name), batch, column, start, folder)
         for name, (batch, keys, keep) in upsert.items():
@@ -228,6 +238,16 @@ class TableStore:
         return {"schema": schema.json(), "parts": kept,
                 "dates": {p: dates[p] for p in kept}}
 
+    def stage(self, df: DataFrame) -> StagedRows:
+        """Write rows once, for a later commit to reference without copying
+        (see `read_staged` to build other tables from them first)."""
+        path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return StagedRows(df.schema.json(), path)
+
+    def read_staged(self, staged: StagedRows) -> DataFrame:
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(staged.schema))).parquet(staged.path)
+
     def stage_by_date(self, df: DataFrame, column: str) -> StagedByDate:
         """Write rows once, one folder per date of `column`, for later
         commits to reference (see commit's `window`)."""

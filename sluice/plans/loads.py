@@ -77,10 +77,12 @@ def _table_counts(store: TableStore, names: list[str]) -> DataFrame:
 # --- temperature calendar -------------------------------------------------
 
 def load_daily_extremes(store: TableStore, readings: DataFrame) -> int:
-    """Append the ten extreme rows and the trimmed calendar rows together."""
-    trimmed = iot.trimmed_readings(readings)
-    return store.commit(append={THRESHOLDS: iot.extreme_days(trimmed),
-                                CALENDAR: trimmed.select(*iot.EXPORT_COLUMNS)})
+    """Append the ten extreme rows and the trimmed calendar rows together.
+    The export is cleaned and trimmed once: the trimmed rows are staged, the
+    extremes are computed from them, and the commit references both."""
+    staged = store.stage(iot.trimmed_readings(readings).select(*iot.EXPORT_COLUMNS))
+    extremes = iot.extreme_days(store.read_staged(staged))
+    return store.commit(append={THRESHOLDS: extremes, CALENDAR: staged})
 
 
 def load_full(store: TableStore, readings: DataFrame) -> int:

@@ -77,6 +77,8 @@ def test_daily_extremes_load_appends_both_tables(spark, data_root):
     readings = spark.read.parquet(os.path.join(data_root, "sf0.001", "readings.parquet"))
     store = _store(spark)
     loads.load_daily_extremes(store, readings)
+    assert sorted(store.read(loads.THRESHOLDS).collect()) == sorted(
+        iot.extreme_days(iot.trimmed_readings(readings)).collect())
     loads.load_daily_extremes(store, readings)
     trimmed = iot.trimmed_readings(readings).count()
     assert store.read(loads.CALENDAR).count() == 2 * trimmed

@@ -22,7 +22,7 @@ from sluice.functions.times import (
     parse_day_first, parse_iso_minutes, parse_month_first)
 from sluice.operators.cleaning import quantile_bounds, trim_percentiles
 from sluice.operators.merge import replace_window
-from sluice.operators.ranking import row_at_max, row_at_min, top_k
+from sluice.operators.ranking import row_at_max, row_at_min
 from sluice.sources.tables import read_table
 
 READINGS = "readings"

@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.times import insert_time, parse_doc_time
+from sluice.operators.ranking import pick_by_order
 from sluice.operators.sinks import TableStore
-from sluice.plans import iot, nutrition, replication
+from sluice.plans import iot, marts, nutrition, replication
 from sluice.session import fresh_dir, work_dir
 from sluice.sources.collections import ALL, SESSIONS, read_collection
 from sluice.sources.documents import read_landed
 from sluice.sources.tables import read_table
-from sluice.functions.times import insert_time, parse_doc_time
-from sluice.operators.ranking import pick_by_order
 
 CALENDAR = "iot_temperature_calendar"
 THRESHOLDS = "iot_temperature_thresholds"
@@ -202,7 +202,6 @@ def refresh_marts(store: TableStore, sessions: DataFrame, tickets: DataFrame,
                   fan_out: bool = True) -> int:
     """Rebuild both summary tables from the replicas and replace them in one
     commit, so readers see either the old pair or the new one."""
-    from sluice.plans import marts
     return store.commit(replace={
         "support_stats_vw": marts.support_stats(tickets),
         "user_activity_vw": marts.user_activity(sessions, fan_out=fan_out)})

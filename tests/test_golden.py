@@ -173,3 +173,20 @@ def test_results_do_not_depend_on_partitioning(spark, readings):
     a = sorted(iot.room_daily_stats(iot.clean_readings(readings)).collect())
     b = sorted(iot.room_daily_stats(iot.clean_readings(readings.repartition(7))).collect())
     assert a == b
+
+
+def test_guessed_format_on_the_export(spark, data_root):
+    import os
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(data_dir, "readings.parquet"), columns=["noted_date", "out_in"]).to_pylist()
+    first = next(r["noted_date"] for r in table if r["out_in"] == "In" and r["noted_date"] is not None)
+    readings = spark.read.parquet(os.path.join(data_dir, "readings.parquet"))
+    parser = iot.guess_date_parser(readings)
+    fields = first.split(" ")[0].split("-")
+    leading = [int(x) for x in fields[:2]] if len(fields) == 3 and all(x.isdigit() for x in fields) else []
+    if leading and all(0 < x <= 12 for x in leading):
+        # Both leading fields could be a month, so month-first is chosen.
+        assert parser is parse_month_first
+    got = sorted(iot.iot_extreme_days_guessed_format(spark, data_dir).collect())
+    assert got == sorted(iot.extreme_days(iot.trimmed_readings(readings, parser)).collect())

@@ -96,9 +96,9 @@ def _repeated_positions(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """For each repeated position: its gram, and the bytes around it that
-    strings of `length` with the gram can cover; `skip` of these lie before
-    the text's start, and are padding."""
+    """For each repeated position, the bytes around it that strings of `length`
+    with its gram can cover; `skip` of these lie before the text's start, and
+    are padding."""
     back = length - GRAM
 
     def cut(batches):
@@ -109,17 +109,16 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
                     at = np.array(places[i:i + ROWS])
                     cells = at[:, None] + np.arange(-back, length)
                     around = raw[np.clip(cells, 0, len(raw) - 1)]
-                    gram = around[:, back:back + GRAM]
-                    fixed = lambda x: pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(x.shape[1]), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
+                    strings = pa.FixedSizeBinaryArray.from_buffers(
+                        pa.binary(back + length), len(at), [None, pa.py_buffer(around)]).cast(pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [fixed(gram), pa.array(np.full(len(at), doc)), pa.array(at.astype("i4")), fixed(around),
+                        [pa.array(np.full(len(at), doc)), pa.array(at.astype("i4")), strings,
                          pa.array(np.maximum(back - at, 0).astype("i4")),
                          pa.array(np.minimum(len(raw) - at, length).astype("i4"))],
-                        ["gram", "id", "at", "around", "skip", "rest"])
+                        ["id", "at", "around", "skip", "rest"])
 
     return docs.join(_repeated_positions(docs, length), "id").select("id", "text", "places").mapInArrow(
-        cut, "gram binary, id long, at int, around binary, skip int, rest int")
+        cut, "id long, at int, around binary, skip int, rest int")
 
 
 def _earlier_spans(suffixes: DataFrame, length: int) -> DataFrame:
@@ -154,24 +153,22 @@ def _earlier_spans(suffixes: DataFrame, length: int) -> DataFrame:
 
     def spans(batches):
         held, first = None, None
+        equal = lambda grams, one: pa.compute.equal(grams, one).to_numpy(zero_copy_only=False)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            first = first if first is not None else batch.column("gram")[0]
             held = batch if held is None else pa.concat_batches([held, batch])
-            last = held.column("gram")[held.num_rows - 1]
-            if held.num_rows >= ROWS and held.column("gram")[0] != last:
-                own = pa.compute.equal(held.column("gram"), last).to_numpy(zero_copy_only=False)
-                cut = int(own.argmax())
-                yield compare(held.slice(0, cut), pa.compute.equal(held.column("gram"), first)
-                              .to_numpy(zero_copy_only=False)[:cut])
+            grams = pa.compute.binary_slice(held.column("around"), back, length)
+            first, last = first or grams[0], grams[-1]
+            if held.num_rows >= ROWS and grams[0] != last:
+                cut = int(equal(grams, last).argmax())
+                yield compare(held.slice(0, cut), equal(grams, first)[:cut])
                 held = held.slice(cut)
         if held is not None:
-            gram = held.column("gram")
-            edge = pa.compute.or_(pa.compute.equal(gram, first), pa.compute.equal(gram, gram[len(gram) - 1]))
-            yield compare(held, edge.to_numpy(zero_copy_only=False))
+            grams = pa.compute.binary_slice(held.column("around"), back, length)
+            yield compare(held, equal(grams, first) | equal(grams, last))
 
-    order = ["gram", "id", "at"]
+    order = [F.substring("around", back + 1, GRAM), "id", "at"]
     found = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         spans, "id long, start int, stop int, string long"), "spans")
     # Each partition tells a string once, so that no group is larger than the number of partitions.

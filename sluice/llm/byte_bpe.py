@@ -24,7 +24,7 @@ from sluice.llm.frames import text_slices
 #: How the vocabularies of this kind split texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts remembered in each of two generations, and the longest that is.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 250_000, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

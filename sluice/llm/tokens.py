@@ -1,9 +1,9 @@
 """Encoding whole texts with a byte-level BPE tokenizer file.
 
 A byte-level tokenizer starts a new piece at every space that a character
-other than white space follows. Texts are therefore cut there and each
-different piece is encoded once and remembered; joined ids equal those of the
-whole text."""
+other than white space follows, at a single line break, and at a mark behind a
+letter. Texts are therefore cut there and each different piece is encoded once
+and remembered; joined ids equal those of the whole text."""
 
 from __future__ import annotations
 
@@ -14,10 +14,9 @@ from functools import lru_cache
 
 import numpy as np
 
-UNEVEN_SPACE = re.compile(r" (?:\s|$)")
 CUT = re.compile(r" (?=\S)")
 #: Pieces remembered in each of two generations, and the longest that is.
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 600_000, 64
 
 
 class TextEncoder:
@@ -40,6 +39,7 @@ class TextEncoder:
         # A byte-level token has one character for each byte.
         self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "")
                                  for i in range(self.vocabulary_size)])
+        self.marks = {x: self._ids(x).tobytes() for x in ",."}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -47,13 +47,16 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of each piece with a space before it. Many pieces go through
-        the tokenizer as one text, whose ids are dealt out by their bytes."""
+        """Ids of each piece, with a space before it unless it starts with a
+        line break. Many pieces go through the tokenizer as one text, whose
+        ids are dealt out by their bytes."""
         found = {}
+        pieces.sort(key=lambda x: x[:1] != "\n")  # others may end in white space
         for i in range(0, len(pieces), 500):
             some = pieces[i:i + 500]
-            ids = self._ids(" " + " ".join(some))
-            ends = np.cumsum([len(x.encode()) + 1 for x in some])
+            spaced = [x if x[:1] == "\n" else f" {x}" for x in some]
+            ids = self._ids("".join(spaced))
+            ends = np.cumsum([len(x.encode()) for x in spaced])
             cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
             raw, start = ids.tobytes(), 0
             for piece, cut in zip(some, (4 * cuts).tolist()):
@@ -65,13 +68,22 @@ class TextEncoder:
         """One value per text; null counts as empty."""
         cut, pieces = [], set()
         for text in texts:
-            first, *rest = CUT.split(text) if text and UNEVEN_SPACE.search(text) else (text or "").split(" ")
+            text = text or ""
+            # Even: one space or line break between words and no other white space.
+            even = len(text.split()) == text.count(" ") + text.count("\n") + 1
+            first, *rest = text.replace("\n", " \n").split(" ") if even else CUT.split(text)
             cut.append((first, rest))
             pieces.update(rest)
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         self.known.update([(x, self.older[x]) for x in pieces.difference(self.known) if x in self.older])
-        found = self._encode(list(pieces.difference(self.known)))
+        new = pieces.difference(self.known)
+        marked = [x for x in new if x[-1:] in self.marks and x[-2:-1].isalpha()]
+        found = self._encode(list(new.difference(marked).union(
+            [x for x in {x[:-1] for x in marked} if x not in self.known])))
+        for piece in marked:
+            stem = piece[:-1]
+            found[piece] = (found.get(stem) or self.known[stem]) + self.marks[piece[-1]]
         self.known.update(found)
         ids = [self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, rest)) for first, rest in cut]
         for piece in (x for x in found if len(x) > LONGEST):

@@ -11,7 +11,7 @@ DAY_FIRST_SHAPE = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})$"
 
 # Document time: date, then 'T' or a space and a time with optional seconds
 # and fraction, and an optional trailing 'Z'; a bare date means midnight.
-DOC_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?Z?$"
+DOC_TIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?Z?$"
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 

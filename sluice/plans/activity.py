@@ -11,7 +11,6 @@ from sluice.functions.text import normalized_label
 from sluice.functions.times import parse_doc_time
 from sluice.operators.ranking import top_k
 from sluice.plans.replication import replicate_events, replicate_sessions
-from sluice.session import work_dir
 from sluice.sources.collections import SESSIONS, read_collection
 
 _MICROS = 1_000_000.0
@@ -24,27 +23,13 @@ def daily_active(sessions: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("active_users"))
 
 
-def approx_daily_active(docs: DataFrame, relative_sd: float = 0.005,
-                        exact_below: int = 10_000) -> DataFrame:
-    """Distinct users per day over every stored session version.
-
-    Each day gets a HyperLogLog++ estimate (standard error relative_sd).
-    The sketch has no exact mode for small sets, where one hash collision is
-    already a large relative error, so days estimated below exact_below
-    users are counted exactly; that second pass handles at most exact_below
-    users per such day, while large days keep the bounded sketch."""
+def approx_daily_active(docs: DataFrame, lg_size: int = 16) -> DataFrame:
+    """Estimated distinct users per day over every stored session version,
+    from one sketch of at most 2**lg_size cells per day."""
     start = parse_doc_time(F.col("start_time"))
     d = docs.where(F.col("user_id").isNotNull()).select(F.to_date(start).alias("day"), "user_id")
-    d = d.where(F.col("day").isNotNull())
-    est = d.groupBy("day").agg(F.approx_count_distinct("user_id", relative_sd).alias("est"))
-    # One row per day, read twice below: computed once and checkpointed.
-    work_dir(docs.sparkSession)
-    est = est.checkpoint(eager=True)
-    small = est.where(F.col("est") < exact_below).select("day")
-    exact = d.join(small, "day", "left_semi").groupBy("day").agg(
-        F.count_distinct("user_id").alias("exact"))
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("est")).alias("active_users"))
+    return d.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).alias("active_users"))
 
 
 def page_sessions(sessions: DataFrame) -> DataFrame:

@@ -93,10 +93,10 @@ def load_full(store: TableStore, readings: DataFrame) -> int:
 
 def load_incremental(store: TableStore, readings: DataFrame, run_date: str, days: int = 3) -> int:
     """Delete the window from run_date - days on and insert the batch, in
-    one commit labelled with the run date."""
+    one commit labelled with the table and the run date."""
     batch = iot.incremental_batch(readings, run_date, days)
     start = _window_start(run_date, days)
-    return store.commit(window={CALENDAR: (batch, "noted_date", start)}, label=run_date)
+    return store.commit(window={CALENDAR: (batch, "noted_date", start)}, label=f"{CALENDAR}:{run_date}")
 
 
 def replay_incremental(store: TableStore, readings: DataFrame, first: str, last: str,
@@ -106,7 +106,7 @@ def replay_incremental(store: TableStore, readings: DataFrame, first: str, last:
     resumes where it stopped. The cleaned, trimmed rows of the readings
     snapshot are computed and written once and shared by every run."""
     done = store.labels()
-    runs = [d for d in _days(first, last) if d not in done]
+    runs = [d for d in _days(first, last) if f"{CALENDAR}:{d}" not in done]
     if not runs:
         return
     # Written once, one folder per date; each run's batch is the folders
@@ -114,18 +114,17 @@ def replay_incremental(store: TableStore, readings: DataFrame, first: str, last:
     staged = store.stage_by_date(iot.trimmed_readings(readings).select(*iot.CALENDAR_COLUMNS), "noted_date")
     for run_date in runs:
         start = _window_start(run_date, days)
-        store.commit(window={CALENDAR: (staged, "noted_date", start)}, label=run_date)
+        store.commit(window={CALENDAR: (staged, "noted_date", start)}, label=f"{CALENDAR}:{run_date}")
 
 
 # --- replication ----------------------------------------------------------
 
 def run_replication(store: TableStore, collections: dict[str, DataFrame],
-                    cursors: dict[str, str] | None = None, compact_after: int = 32) -> int:
+                    cursors: dict[str, str] | None = None) -> int:
     """One daily replication: each collection's batch merged into its
     replica table by its rule, all five published in one commit. Each
-    upsert writes only its batch; a replica holding more than
-    compact_after batches is then folded into one part, so reads stay a
-    single merge of few parts."""
+    upsert writes only its batch; `TableStore.compact`, scheduled by itself,
+    folds the batches of a replica into one part."""
     cursors = cursors or {}
     new = {}
     for spec in ALL:
@@ -134,11 +133,7 @@ def run_replication(store: TableStore, collections: dict[str, DataFrame],
         batch = replication.replicate(collections[spec.name], spec,
                                       cursors.get(spec.name, replication.DEFAULT_CURSOR))
         new[REPLICA_TABLES[spec.name]] = (batch, [spec.key], list(spec.keep_on_match))
-    n = store.commit(upsert=new)
-    for table in new:
-        if len(store.manifest()["tables"][table]["parts"]) > compact_after:
-            n = store.compact(table)
-    return n
+    return store.commit(upsert=new)
 
 
 def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
@@ -155,7 +150,7 @@ def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -
     so a stopped replay resumes at the first run not committed."""
     table = REPLICA_TABLES["sessions"]
     done = store.labels()
-    runs = [d for d in _days(first, last) if d not in done]
+    runs = [d for d in _days(first, last) if f"{table}:{d}" not in done]
     if not runs:
         return
     spec = SESSIONS
@@ -177,7 +172,7 @@ def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -
                          [c for c in spec.source_columns if c != spec.key], use_max=True)
     staged = store.stage_upserts(_with_run(kept, spec), "_run", runs)
     for run, part in zip(runs, staged):
-        store.commit(upsert={table: (part, [spec.key], [])}, label=run)
+        store.commit(upsert={table: (part, [spec.key], [])}, label=f"{table}:{run}")
 
 
 def _with_run(kept: DataFrame, spec) -> DataFrame:

@@ -71,7 +71,7 @@ def user_activity(sessions: DataFrame, fan_out: bool = True) -> DataFrame:
     is_action = F.col("e.k") == "a"
     out = rows.groupBy("user_id").agg(
         F.sum(F.when(is_session, F.col("w"))).alias("session_count"),
-        F.sum(F.when(is_session, F.col("w") * F.col("micros"))).alias("_micros"),
+        F.sum(F.when(is_session, F.col("w").cast("decimal(19,0)") * F.col("micros").cast("decimal(19,0)"))).cast("double").alias("_micros"),
         F.collect_set(F.when(is_page, F.col("e.v"))).alias("_pages"),
         F.bool_or(is_page & F.col("e.v").isNull()).alias("_page_null"),
         F.collect_set(F.when(is_action, F.col("e.v"))).alias("_actions"),

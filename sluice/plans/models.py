@@ -51,8 +51,8 @@ def moderation_model(reviews: DataFrame) -> DataFrame:
     train = data.where(F.col("status").isNotNull() & ~F.col("review_id").endswith("0"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
-        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=1 << 14),
-        IDF(inputCol="word_tf", outputCol="word_idf", minDocFreq=2),
+        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=1 << 16),
+        IDF(inputCol="word_tf", outputCol="word_idf"),
         HashingTF(inputCol="meta", outputCol="meta_tf", numFeatures=1 << 8),
         VectorAssembler(inputCols=["word_idf", "meta_tf"], outputCol="features"),
         StringIndexer(inputCol="status", outputCol="label"),
@@ -93,7 +93,7 @@ def resolution_model(tickets: DataFrame) -> DataFrame:
         OneHotEncoder(inputCols=["issue_ix"], outputCols=["issue_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["issue_vec", "n_messages", "chars"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxIter=30, maxDepth=4, stepSize=0.2, seed=7),
+                     maxIter=60, maxDepth=4, stepSize=0.2, seed=7),
     ])
     fitted = pipeline.fit(train)
     return fitted.transform(data).select("ticket_id", F.col("prediction").alias("predicted_seconds"))

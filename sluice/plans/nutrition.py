@@ -52,7 +52,7 @@ def _is_number(c: Column) -> Column:
 
 
 def _number(c: Column) -> Column:
-    return F.trim(c).cast("double")
+    return F.trim(c).try_cast("double")
 
 
 def _food_ok(f: Column) -> Column:
@@ -113,8 +113,8 @@ def food_rows(foods: DataFrame) -> DataFrame:
         "id", F.trim(f["name"]).alias("name"), f["mfr"].alias("manufacturer"),
         _number(f["serving"]["_VALUE"]).alias("serving_value"),
         f["serving"]["_units"].alias("serving_unit"),
-        F.trim(f["calories"]["_total"]).cast("int").alias("calories_total"),
-        F.trim(f["calories"]["_fat"]).cast("int").alias("calories_fat"))
+        F.trim(f["calories"]["_total"]).try_cast("int").alias("calories_total"),
+        F.trim(f["calories"]["_fat"]).try_cast("int").alias("calories_fat"))
 
 
 def nutrient_rows(foods: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def upsert_updates(store: TableStore, table: str, keys: Sequence[str]):
     table by key (a NULL key value is a key like any other), one commit per
     batch id. A commit writes only the batch's rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"{table}:batch-{batch_id}"
         if label in store.labels():
             return
         store.commit(upsert={table: (batch, list(keys), [])}, label=label)
@@ -48,6 +48,6 @@ def run_to_completion(updates: DataFrame, store: TableStore, table: str,
     """Process everything available now in update mode, then stop."""
     query = (updates.writeStream.outputMode("update")
              .foreachBatch(upsert_updates(store, table, keys))
-             .option("checkpointLocation", f"{store.root}/_stream")
+             .option("checkpointLocation", f"{store.root}/_stream/{table}")
              .trigger(availableNow=True).start())
     query.awaitTermination()

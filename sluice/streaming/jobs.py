@@ -90,7 +90,8 @@ def tickets_table(versions: DataFrame) -> DataFrame:
 def _run(spark: SparkSession, data_dir: str, table: str, schema, updates, keys,
          label: str) -> TableStore:
     store = TableStore(spark, fresh_dir(spark, label))
-    stream = read_stream(spark, data_dir, schema, name_glob=f"{table}.parquet")
+    # The pattern lets the table be one file or a folder of part files.
+    stream = read_stream(spark, f"{data_dir}/{table}.parque[t]", schema)
     run_to_completion(updates(stream), store, label, keys)
     return store
 

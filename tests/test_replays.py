@@ -3,10 +3,12 @@ on the small tables and on the copy with nulls and repeated keys."""
 
 import datetime as dt
 import os
+import tempfile
 
 import pandas as pd
 import pytest
 
+from sluice.operators.sinks import TableStore
 from sluice.plans import loads
 
 
@@ -55,8 +57,6 @@ def test_session_replay_matches_simulation(spark, data_root, folder):
 
 
 def test_stopped_session_replay_resumes(spark, data_root):
-    import tempfile
-    from sluice.operators.sinks import TableStore
     from sluice.sources.collections import SESSIONS, read_collection
     docs = read_collection(spark, os.path.join(data_root, "odd"), SESSIONS)
     whole = TableStore(spark, tempfile.mkdtemp(prefix="replay-test-") + "/s")
@@ -67,3 +67,32 @@ def test_stopped_session_replay_resumes(spark, data_root):
     assert len(part.labels()) == len(whole.labels()) == 59
     table = loads.REPLICA_TABLES["sessions"]
     assert sorted(part.read(table).collect()) == sorted(whole.read(table).collect())
+
+
+def test_replays_and_streams_share_one_store(spark, data_root):
+    """Runs of one job must not pass for runs of another over the same dates."""
+    from sluice.plans import iot
+    from sluice.sources.collections import SESSIONS, read_collection
+    from sluice.sources.tables import read_table
+    from sluice.streaming import upsert_updates
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shared-test-") + "/s")
+    loads.replay_incremental(store, read_table(spark, data_dir, iot.READINGS), "2026-02-10", "2026-02-12")
+    loads.replay_sessions(store, read_collection(spark, data_dir, SESSIONS), "2026-02-10", "2026-02-12")
+    for name in ("left", "right"):
+        upsert_updates(store, name, ["id"])(spark.range(3), 0)
+    assert store.read("user_sessions").count() > 0 and store.read(loads.CALENDAR).count() > 0
+    assert store.read("left").count() == store.read("right").count() == 3
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_reads_a_table_of_part_files(spark, data_root, parts):
+    from sluice.sources.tables import read_table
+    from sluice.streaming import jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="parts-test-")
+    read_table(spark, data_dir, "event_docs").repartition(parts).write.parquet(f"{folder}/event_docs.parquet")
+    rows = lambda d: sorted(map(str, jobs.stream_event_type_hourly_counts(spark, d).collect()))
+    assert rows(folder) == rows(data_dir) != []

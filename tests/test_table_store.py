@@ -103,15 +103,17 @@ def test_replication_rerun_is_idempotent_and_marts_refresh(spark, data_root):
     assert store.read("support_stats_vw").count() > 0 and store.read("user_activity_vw").count() > 0
 
 
-def test_daily_replication_compacts_long_part_lists(spark, data_root):
+def test_folding_replicas_keeps_their_rows(spark, data_root):
     from sluice.sources.collections import ALL, read_collection
     data_dir = os.path.join(data_root, "sf0.001")
     store = _store(spark)
     collections = {s.name: read_collection(spark, data_dir, s) for s in ALL}
     for _ in range(3):
-        loads.run_replication(store, collections, compact_after=2)
+        loads.run_replication(store, collections)
+    for table in loads.REPLICA_TABLES.values():
+        store.compact(table)
     parts = {t: len(store.manifest()["tables"][t]["parts"]) for t in loads.REPLICA_TABLES.values()}
-    assert all(n <= 2 for n in parts.values())
+    assert all(n == 1 for n in parts.values())
     once = _store(spark)
     loads.run_replication(once, collections)
     for t in loads.REPLICA_TABLES.values():

@@ -46,7 +46,9 @@ def latest_per_key(df: DataFrame, key: str, newest_by: Sequence[str],
     order (NULL lowest). Callers end the list with a unique column so the
     choice is deterministic."""
     payload = list(payload) if payload is not None else [c for c in df.columns if c != key]
-    return pick_by_order(df, [key], [F.col(c) for c in newest_by], payload, use_max=True)
+    packed = F.struct(*newest_by, *[p for p in payload if p not in newest_by])
+    out = df.groupBy(key).agg(F.max(packed).alias("_pick"))
+    return out.select(key, *[F.col(f"_pick.{p}").alias(p) for p in payload])
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -116,7 +116,7 @@ def purchase_revenue(events: DataFrame) -> DataFrame:
 # --- entry points ---------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_active(replicate_sessions(spark, data_dir))
+    return daily_active(replicate_sessions(spark, data_dir, "user_id", "start_time"))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,31 +124,31 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_top_pages(replicate_sessions(spark, data_dir))
+    return ranked_top_pages(replicate_sessions(spark, data_dir, "session_id", "pages_visited"))
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heavy_hitter_pages(replicate_sessions(spark, data_dir))
+    return heavy_hitter_pages(replicate_sessions(spark, data_dir, "pages_visited"))
 
 
 def session_duration_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_by_device(replicate_sessions(spark, data_dir))
+    return duration_by_device(replicate_sessions(spark, data_dir, "device", "start_time", "end_time"))
 
 
 def user_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_gaps(replicate_sessions(spark, data_dir))
+    return session_gaps(replicate_sessions(spark, data_dir, "user_id", "start_time"))
 
 
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel_daily(replicate_sessions(spark, data_dir))
+    return funnel_daily(replicate_sessions(spark, data_dir, "start_time", "actions"))
 
 
 def event_type_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_type_counts(replicate_events(spark, data_dir))
+    return event_type_counts(replicate_events(spark, data_dir, "timestamp", "event_type"))
 
 
 def purchase_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchase_revenue(replicate_events(spark, data_dir))
+    return purchase_revenue(replicate_events(spark, data_dir, "timestamp", "event_type", "details"))
 
 
 def bounce_rate_daily(sessions: DataFrame) -> DataFrame:
@@ -173,8 +173,8 @@ def error_codes_daily(events: DataFrame) -> DataFrame:
 
 
 def session_bounce_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounce_rate_daily(replicate_sessions(spark, data_dir))
+    return bounce_rate_daily(replicate_sessions(spark, data_dir, "start_time", "pages_visited", "actions"))
 
 
 def event_error_codes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return error_codes_daily(replicate_events(spark, data_dir))
+    return error_codes_daily(replicate_events(spark, data_dir, "timestamp", "event_type", "details"))

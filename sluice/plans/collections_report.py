@@ -93,5 +93,5 @@ def late_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(replicate_sessions(spark, data_dir), replicate_tickets(spark, data_dir),
-                    replicate_reviews(spark, data_dir), replicate_recommendations(spark, data_dir))
+    return profiles(replicate_sessions(spark, data_dir, "user_id"), replicate_tickets(spark, data_dir, "user_id"),
+                    replicate_reviews(spark, data_dir, "user_id"), replicate_recommendations(spark, data_dir, "user_id", "recommended_products"))

@@ -22,6 +22,8 @@ from sluice.functions.json import json_elements_text, with_null_if_empty
 from sluice.plans.replication import replicate_sessions, replicate_tickets
 
 _MICROS = 1_000_000.0
+# What the activity mart needs of a session.
+ACTIVITY_COLUMNS = ("session_id", "user_id", "start_time", "end_time", "pages_visited", "actions")
 
 
 def resolution_micros() -> F.Column:
@@ -94,16 +96,16 @@ def pages_actions_unnest(sessions: DataFrame) -> DataFrame:
 # --- entry points ---------------------------------------------------------
 
 def support_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return support_stats(replicate_tickets(spark, data_dir))
+    return support_stats(replicate_tickets(spark, data_dir, "status", "issue_type", "created_at", "updated_at"))
 
 
 def user_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_activity(replicate_sessions(spark, data_dir), fan_out=True)
+    return user_activity(replicate_sessions(spark, data_dir, *ACTIVITY_COLUMNS), fan_out=True)
 
 
 def user_activity_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_activity(replicate_sessions(spark, data_dir), fan_out=False)
+    return user_activity(replicate_sessions(spark, data_dir, *ACTIVITY_COLUMNS), fan_out=False)
 
 
 def session_pages_actions_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages_actions_unnest(replicate_sessions(spark, data_dir))
+    return pages_actions_unnest(replicate_sessions(spark, data_dir, *ACTIVITY_COLUMNS))

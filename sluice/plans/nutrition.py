@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import underscore_name
 from sluice.operators.keys import assign_block_ids
 from sluice.sources.documents import (
-    NUTRITION_ROOT, nutrition_document, nutrition_variant, read_landed)
+    nutrition_document, nutrition_variant, read_landed)
 
 NUTRITION_DOCS = "nutrition_docs"
 
@@ -67,14 +67,11 @@ def _food_ok(f: Column) -> Column:
 
 def parsed_sheets(docs: DataFrame) -> DataFrame:
     """Every sheet with `valid` and its parsed foods."""
-    doc = nutrition_document(F.col("body"))
-    p = docs.select("file_name", "fetched_at", "body", doc.alias("d"))
-    well_formed = (F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()
-                   & F.col("body").rlike(NUTRITION_ROOT))
-    foods = F.coalesce(F.col("d.food"), F.array())
-    valid = well_formed & F.forall(foods, _food_ok)
-    return p.select("file_name", "fetched_at", "body", F.col("d.food").alias("foods"),
-                    F.coalesce(valid, F.lit(False)).alias("valid"))
+    # A generator's output isn't inlined, so each sheet is parsed once.
+    parsed = docs.select("file_name", "fetched_at", "body",
+                         F.explode(F.array(nutrition_document(F.col("body")))).alias("foods"))
+    valid = F.coalesce(F.forall("foods", _food_ok), F.lit(False))
+    return parsed.withColumn("valid", valid)
 
 
 def sheet_rejects(docs: DataFrame) -> DataFrame:

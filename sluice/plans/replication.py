@@ -10,6 +10,8 @@ tickets and reviews a partial update that keeps the stored creation fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,21 +34,26 @@ def passing(docs: DataFrame, spec: CollectionSpec, cursor: str) -> DataFrame:
     return any_newer_than(docs, spec.cursor_columns, cursor)
 
 
-def newest_versions(docs: DataFrame, spec: CollectionSpec, cursor: str) -> DataFrame:
+def newest_versions(docs: DataFrame, spec: CollectionSpec, cursor: str,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the passing version greatest by (newest_by text, _id), NULL
-    text lowest. Versions with a NULL key are left out."""
+    text lowest: its key, `_id` and the given columns (all by default). Only
+    these are scanned and shuffled. Versions with a NULL key are left out."""
     docs = passing(docs, spec, cursor).where(F.col(spec.key).isNotNull())
+    wanted = spec.columns if columns is None else columns
     return latest_per_key(docs, spec.key, [spec.newest_by, "_id"],
-                          payload=[c for c in spec.source_columns if c != spec.key])
+                          payload=["_id", *[c for c in dict.fromkeys(wanted) if c not in (spec.key, "_id")]])
 
 
-def format_replica(kept: DataFrame, spec: CollectionSpec) -> DataFrame:
+def format_replica(kept: DataFrame, spec: CollectionSpec,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """Replica rows from kept versions: required fields present, times
-    parsed, JSON text with `null` for absent values, columns in order."""
+    parsed, JSON text with `null` for absent values, the given columns (all
+    of the replica by default) in order."""
     for name in spec.required:
         kept = kept.where(F.col(name).isNotNull())
     cols = []
-    for name in spec.columns:
+    for name in columns or spec.columns:
         c = F.col(name)
         if name in spec.time_columns:
             c = parse_doc_time(c)
@@ -56,10 +63,14 @@ def format_replica(kept: DataFrame, spec: CollectionSpec) -> DataFrame:
     return kept.select(*cols)
 
 
-def replicate(docs: DataFrame, spec: CollectionSpec, cursor: str = DEFAULT_CURSOR) -> DataFrame:
+def replicate(docs: DataFrame, spec: CollectionSpec, cursor: str = DEFAULT_CURSOR,
+              columns: Sequence[str] | None = None) -> DataFrame:
     """One replication batch of a collection: newest passing version per
-    key, formatted for its replica table."""
-    return format_replica(newest_versions(docs, spec, cursor), spec)
+    key, formatted for its replica table. A caller that needs only some
+    columns names them, since Spark can't prune inside the aggregate; `_id`
+    may be among them."""
+    columns = list(columns or spec.columns)
+    return format_replica(newest_versions(docs, spec, cursor, [*columns, *spec.required]), spec, columns)
 
 
 def rejects(docs: DataFrame, spec: CollectionSpec, cursor: str = DEFAULT_CURSOR) -> DataFrame:
@@ -71,7 +82,7 @@ def rejects(docs: DataFrame, spec: CollectionSpec, cursor: str = DEFAULT_CURSOR)
                    .select(label, "_id", F.lit("missing_key").alias("reason")))
     out = missing_key
     if spec.required:
-        kept = newest_versions(docs, spec, cursor)
+        kept = newest_versions(docs, spec, cursor, spec.required)
         for name in spec.required:
             out = out.unionByName(kept.where(F.col(name).isNull()).select(
                 label, "_id", F.lit(f"missing_{name}").alias("reason")))
@@ -124,24 +135,24 @@ def merged_second_batch(docs: DataFrame, spec: CollectionSpec,
 
 # --- entry points ---------------------------------------------------------
 
-def replicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate(read_collection(spark, data_dir, SESSIONS), SESSIONS)
+def replicate_sessions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replicate(read_collection(spark, data_dir, SESSIONS), SESSIONS, columns=columns)
 
 
-def replicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate(read_collection(spark, data_dir, EVENTS), EVENTS)
+def replicate_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replicate(read_collection(spark, data_dir, EVENTS), EVENTS, columns=columns)
 
 
-def replicate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate(read_collection(spark, data_dir, TICKETS), TICKETS)
+def replicate_tickets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replicate(read_collection(spark, data_dir, TICKETS), TICKETS, columns=columns)
 
 
-def replicate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate(read_collection(spark, data_dir, RECOMMENDATIONS), RECOMMENDATIONS)
+def replicate_recommendations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replicate(read_collection(spark, data_dir, RECOMMENDATIONS), RECOMMENDATIONS, columns=columns)
 
 
-def replicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate(read_collection(spark, data_dir, REVIEWS), REVIEWS)
+def replicate_reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replicate(read_collection(spark, data_dir, REVIEWS), REVIEWS, columns=columns)
 
 
 def replication_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,21 +90,21 @@ def recommended_and_reviewed(recommendations: DataFrame, reviews: DataFrame) ->
 # --- entry points ---------------------------------------------------------
 
 def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_summary(replicate_reviews(spark, data_dir))
+    return rating_summary(replicate_reviews(spark, data_dir, "product_id", "moderation_status", "rating"))
 
 
 def review_moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return moderation_summary(replicate_reviews(spark, data_dir))
+    return moderation_summary(replicate_reviews(spark, data_dir, "moderation_status", "rating", "flags"))
 
 
 def review_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_texts(replicate_reviews(spark, data_dir))
+    return duplicate_texts(replicate_reviews(spark, data_dir, "review_text", "user_id"))
 
 
 def recommendation_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_reach(replicate_recommendations(spark, data_dir))
+    return product_reach(replicate_recommendations(spark, data_dir, "user_id", "recommended_products"))
 
 
 def recommended_then_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommended_and_reviewed(replicate_recommendations(spark, data_dir),
-                                    replicate_reviews(spark, data_dir))
+    return recommended_and_reviewed(replicate_recommendations(spark, data_dir, "user_id", "recommended_products"),
+                                    replicate_reviews(spark, data_dir, "user_id", "product_id"))

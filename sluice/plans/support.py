@@ -102,8 +102,8 @@ def ticket_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reopen_rate(replicate_tickets(spark, data_dir), read_collection(spark, data_dir, TICKETS))
+    return reopen_rate(replicate_tickets(spark, data_dir, "ticket_id", "issue_type"), read_collection(spark, data_dir, TICKETS))
 
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_resolution(replicate_tickets(spark, data_dir))
+    return approx_resolution(replicate_tickets(spark, data_dir, "issue_type", "created_at", "updated_at"))

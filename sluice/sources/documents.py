@@ -14,17 +14,21 @@ from sluice.sources.tables import read_table
 # One nutrition sheet read as text fields, so that the strict number rules
 # can be checked on the text and a bad value rejects the file.
 NUTRITION_SCHEMA = (
-    "food array<struct<"
+    "nutrition array<struct<food: array<struct<"
     "name: string, mfr: string, "
     "serving: struct<_VALUE: string, _units: string>, "
     "calories: struct<_total: string, _fat: string>, "
     "`total-fat`: string, `saturated-fat`: string, cholesterol: string, sodium: string, "
     "carb: string, fiber: string, protein: string, "
-    "vitamins: map<string, string>, minerals: map<string, string>>>, "
+    "vitamins: map<string, string>, minerals: map<string, string>>>>>, "
     "_corrupt_record string")
 
-# The root element must be <nutrition>, after an optional declaration.
-NUTRITION_ROOT = r"(?s)^\s*(<\?xml.*?\?>)?\s*(<!--.*?-->\s*)*<nutrition[\s/>]"
+XML_DECLARATION = r"(?s)^\s*<\?xml\s.*?\?>"
+# A comment or processing instruction, then white space.
+_ASIDE = r"(<!--([^-]|-[^-])*+-->\s*|<\?.*?\?>\s*)*"
+# Before the root element <nutrition> and behind it, only these may stand.
+NUTRITION_START = r"(?s)^\s*" + _ASIDE + r"<nutrition[\s/>]"
+NUTRITION_END = r"(?s)(</nutrition\s*>|^\s*" + _ASIDE + r"<nutrition(\s[^<]*)?/>)\s*" + _ASIDE + "$"
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,15 +59,35 @@ def read_xml_documents(spark: SparkSession, path: str, row_tag: str, schema) ->
 
 
 def json_document(body: Column) -> Column:
-    """The body as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a variant; NULL when it is not one valid JSON value.
+
+    Spark's parser stops at the end of the first value. So the body is parsed
+    as the first of two array elements; the second, a hash of the body, is
+    reached only if nothing else follows the value."""
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]'))),
+                             "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == F.md5(body))
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
 def nutrition_document(body: Column) -> Column:
-    """The body parsed against NUTRITION_SCHEMA; malformed XML leaves only
-    `_corrupt_record` set."""
-    return F.from_xml(body, NUTRITION_SCHEMA, {"mode": "PERMISSIVE",
-                                               "columnNameOfCorruptRecord": "_corrupt_record"})
+    """The foods of a body that is one <nutrition> element (an empty array if
+    it has none); NULL for any other body and for malformed XML.
+
+    Spark's parser stops at the end of the root element. So the body is parsed
+    within an element of its own, which ends only behind all of the body. With
+    a single <nutrition> in it, and one at both ends, nothing else is there."""
+    inner = F.concat(F.lit("<sheets>"), F.regexp_replace(body, XML_DECLARATION, ""), F.lit("</sheets>"))
+    read = F.from_xml(inner, NUTRITION_SCHEMA, {"mode": "PERMISSIVE",
+                                                "columnNameOfCorruptRecord": "_corrupt_record"})
+
+    def foods(d: Column) -> Column:
+        bare = F.regexp_replace(body, XML_DECLARATION, "")
+        whole = d["_corrupt_record"].isNull() & bare.rlike(NUTRITION_START) & bare.rlike(NUTRITION_END)
+        one = F.size(d["nutrition"]) == 1
+        return F.when(whole & one, F.coalesce(F.get(d["nutrition"], F.lit(0))["food"], F.array()))
+
+    return F.get(F.transform(F.array(read), foods), F.lit(0))
 
 
 def nutrition_variant(body: Column) -> Column:

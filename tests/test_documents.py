@@ -108,3 +108,27 @@ def test_pets_keep_absent_and_null_apart(spark):
     reasons = {r.file_name: r.reason for r in pets.pet_rejects(docs).collect()}
     assert reasons == {"p2.json": "invalid_json", "p3.json": "no_pets_array", "p4.json": "no_pets_array",
                        "p5.json": "no_pets_array", "p6.json": "no_pets_array"}
+
+
+def test_text_behind_a_document_rejects_it(spark):
+    good = '{"pets": [{"name": "Ash"}]}'
+    bodies = [good, f" {good}\n", f"{good} trailing", f"{good}{good}", f"{good}, {good}", f"[{good}", f'{good}, "x"], ["']
+    docs = _docs(spark, bodies)
+    assert sorted(r.file_name for r in pets.pet_rejects(docs).where("reason = 'invalid_json'").collect()) == [
+        f"f{i}.xml" for i in range(2, 7)]
+    assert pets.pet_rows(docs).count() == 2
+
+    kept = [LATER_SHEET, f"<!-- a - b -->\n{LATER_SHEET}\n<!-- end --> ", "<nutrition/>", "<nutrition></nutrition>"]
+    behind = ["text", "<open>", "<a/>", "<nutrition/>", LATER_SHEET, "<!-- a --> text <!-- b -->", "text</nutrition>"]
+    docs = _docs(spark, kept + [LATER_SHEET + x for x in behind] + ["text" + LATER_SHEET, "", "<a/>"])
+    rejected = {r.file_name for r in nutrition.sheet_rejects(docs).collect()}
+    assert rejected == {f"f{i}.xml" for i in range(len(kept), len(kept) + len(behind) + 3)}
+
+
+def test_text_in_place_of_a_serving_or_daily_value_is_null(spark):
+    sheet = SHEET.replace('<serving units="g">30<', "<serving>half a cup<").replace('<total-fat units="g">60<', '<total-fat units="g">some<')
+    sheets = nutrition.parsed_sheets(_docs(spark, [sheet]))
+    foods = sorted(nutrition.food_rows(nutrition.numbered_foods(sheets)).collect())
+    assert [r.serving_value for r in foods] == [None, 60.0]
+    assert {r.nutrient: r.value for r in nutrition.daily_values_of(sheets).collect()} == {
+        "total_fat": None, "sodium": 2000.0}

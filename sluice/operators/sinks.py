@@ -62,6 +62,10 @@ class StagedUpsert:
     seq: int
 
 
+def _fields(schema: str) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in T.StructType.fromJson(json.loads(schema)).fields}
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -175,8 +179,15 @@ class TableStore:
             else:
                 path, schema_json = folder(name), df.schema.json()
                 df.write.mode("errorifexists").parquet(path)
-            previous = tables.get(name, {"parts": []})["parts"] if name in append else []
-            tables[name] = {"schema": schema_json, "parts": previous + [path]}
+            stored = tables.get(name) if name in append else None
+            if stored is None:
+                tables[name] = {"schema": schema_json, "parts": [path]}
+                continue
+            if "keys" in stored:
+                raise ValueError(f"table {name} is keyed; upsert its rows")
+            if _fields(stored["schema"]) != _fields(schema_json):
+                raise ValueError(f"rows for table {name} have other columns or types than it")
+            tables[name] = {**stored, "parts": stored["parts"] + [path]}
         for name, (batch, column, start) in window.items():
             tables[name] = self._window_replace(tables.get(name), batch, column, start, folder)
         for name, (batch, keys, keep) in upsert.items():
@@ -206,7 +217,8 @@ class TableStore:
         on or after start are dropped, earlier or NULL-dated parts are kept,
         and nothing already stored is read or rewritten: a daily reload
         costs its window, not the table. Parts written otherwise (a full
-        refresh) are split by date once, on first use."""
+        refresh or an append) are split by date once, on first use, and only
+        their rows before start are written."""
         from pyspark.sql import functions as F
         if entry:
             schema = T.StructType.fromJson(json.loads(entry["schema"]))
@@ -215,18 +227,13 @@ class TableStore:
         else:
             schema = batch.schema
         dates = dict((entry or {}).get("dates", {}))
-        kept = []
-        for part in (entry or {"parts": []})["parts"]:
-            if part not in dates:
-                rows = self.spark.read.schema(schema).parquet(part)
-                for path, value in self._write_by_date(rows, column, folder("split")):
-                    dates[path] = value
-                    if value is None or value < start:
-                        kept.append(path)
-                continue
-            value = dates[part]
-            if value is None or value < start:
-                kept.append(part)
+        parts = list((entry or {}).get("parts", []))
+        if undated := [p for p in parts if p not in dates]:
+            before = F.col(column).isNull() | (F.col(column) < F.lit(start).cast("date"))
+            rows = self.spark.read.schema(schema).parquet(*undated).where(before)
+            dates |= self._write_by_date(rows, column, folder("split"))
+            parts = [p for p in dates if p not in undated]
+        kept = [p for p in parts if dates[p] is None or dates[p] < start]
         if isinstance(batch, StagedByDate):
             new_parts = [(p, v) for p, v in batch.parts if v is not None and v >= start]
         else:
@@ -264,7 +271,9 @@ class TableStore:
         path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rows = df.withColumn("_seq", order[F.col(run_col)].cast("long"))
-        rows.repartitionByRange(n, F.col(run_col)).write.partitionBy(run_col).mode("errorifexists").parquet(path)
+        # By key too, so that a large run is written by several tasks.
+        spread = rows.repartitionByRange(n, run_col, *[c for c in df.columns if c != run_col][:1])
+        spread.write.partitionBy(run_col).mode("errorifexists").parquet(path)
         schema = df.drop(run_col).schema.json()
         present = {st.getPath().getName() for st in self._fs.listStatus(self._Path(path)) if st.isDirectory()}
         staged = []

@@ -1,5 +1,6 @@
 """The loading jobs: each writes its tables through a TableStore commit.
 
+- pets load: pets of new files appended, invalid files quarantined;
 - daily extremes load: thresholds and trimmed calendar rows appended in one
   commit;
 - full load: the calendar replaced by the freshly cleaned, trimmed rows;
@@ -11,6 +12,8 @@
 - nutrition ingest: daily values upserted, foods appended with ids after
   the table's maximum, their nutrient and micro rows with them.
 
+`run_jobs` runs any of them for one date on a store that lasts from day to day.
+
 The `(spark, data_dir)` entry points run a job into a fresh store under the
 session's work folder and return what it committed.
 """
@@ -18,6 +21,7 @@ session's work folder and return what it committed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ from pyspark.sql import types as T
 from sluice.functions.times import insert_time, parse_doc_time
 from sluice.operators.ranking import pick_by_order
 from sluice.operators.sinks import TableStore
-from sluice.plans import iot, marts, nutrition, replication
+from sluice.plans import iot, marts, nutrition, pets, replication
 from sluice.session import fresh_dir, work_dir
 from sluice.sources.collections import ALL, SESSIONS, read_collection
 from sluice.sources.documents import read_landed
@@ -35,12 +39,22 @@ from sluice.sources.tables import read_table
 CALENDAR = "iot_temperature_calendar"
 THRESHOLDS = "iot_temperature_thresholds"
 CALENDAR_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("noted_date", T.DateType()),
-    T.StructField("temp", T.DoubleType()), T.StructField("room_id", T.StringType())])
+    T.StructField("id", T.StringType()), T.StructField("room_id", T.StringType()),
+    T.StructField("noted_date", T.DateType()), T.StructField("temp", T.DoubleType()),
+    T.StructField("out_in", T.StringType())])
 REPLICA_TABLES = {
     "sessions": "user_sessions", "events": "event_logs", "tickets": "support_tickets",
     "recommendations": "user_recommendations", "reviews": "moderation_queue",
 }
+SUPPORT_STATS, USER_ACTIVITY = "support_stats_vw", "user_activity_vw"
+NUTRITION_TABLES = ("daily_values", "foods", "food_nutrients", "food_micros")
+KEPT_TABLES = ("pets", *NUTRITION_TABLES, THRESHOLDS, CALENDAR, *REPLICA_TABLES.values(),
+               SUPPORT_STATS, USER_ACTIVITY)
+# Landed files that a load has taken in or quarantined, by source.
+LOADED_FILES = "loaded_files"
+LOADED_FILES_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType())])
+ROW_COUNTS = "table_row_counts"
 
 
 def _days(first: str, last: str) -> list[str]:
@@ -63,12 +77,12 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _table_counts(store: TableStore, names: list[str]) -> DataFrame:
-    parts = [store.read(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("_one"))
-             for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def _table_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
+    """Rows of each table, 0 for one that was never written."""
+    out = store.spark.createDataFrame([], "table_name string, _one int")
+    for n in names:
+        if store.has(n):
+            out = out.unionByName(store.read(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("_one")))
     counts = out.groupBy("table_name").agg(F.count("_one").alias("rows"))
     names_df = store.spark.createDataFrame([(n,) for n in names], "table_name string")
     return names_df.join(counts, "table_name", "left").fillna({"rows": 0})
@@ -76,27 +90,34 @@ def _table_counts(store: TableStore, names: list[str]) -> DataFrame:
 
 # --- temperature calendar -------------------------------------------------
 
-def load_daily_extremes(store: TableStore, readings: DataFrame) -> int:
+def _without_side(rows: DataFrame) -> DataFrame:
+    """Calendar rows of the loads that don't write `out_in`: it is NULL."""
+    return rows.withColumn("out_in", F.lit(None).cast("string")).select(*CALENDAR_SCHEMA.fieldNames())
+
+
+def load_daily_extremes(store: TableStore, readings: DataFrame, label: str | None = None) -> int:
     """Append the ten extreme rows and the trimmed calendar rows together.
     The export is cleaned and trimmed once: the trimmed rows are staged, the
     extremes are computed from them, and the commit references both."""
     staged = store.stage(iot.trimmed_readings(readings).select(*iot.EXPORT_COLUMNS))
     extremes = iot.extreme_days(store.read_staged(staged))
-    return store.commit(append={THRESHOLDS: extremes, CALENDAR: staged})
+    return store.commit(append={THRESHOLDS: extremes, CALENDAR: staged}, label=label)
 
 
-def load_full(store: TableStore, readings: DataFrame) -> int:
+def load_full(store: TableStore, readings: DataFrame, label: str | None = None) -> int:
     """Replace the calendar with the full reload; publishes only a complete
     table, and an empty result leaves it empty."""
-    return store.commit(replace={CALENDAR: iot.full_load_rows(readings)})
+    return store.commit(replace={CALENDAR: _without_side(iot.full_load_rows(readings))}, label=label)
 
 
-def load_incremental(store: TableStore, readings: DataFrame, run_date: str, days: int = 3) -> int:
+def load_incremental(store: TableStore, readings: DataFrame, run_date: str, days: int = 3,
+                     label: str | None = None) -> int:
     """Delete the window from run_date - days on and insert the batch, in
-    one commit labelled with the table and the run date."""
-    batch = iot.incremental_batch(readings, run_date, days)
+    one commit, labelled with the table and the run date by default."""
+    batch = _without_side(iot.incremental_batch(readings, run_date, days))
     start = _window_start(run_date, days)
-    return store.commit(window={CALENDAR: (batch, "noted_date", start)}, label=f"{CALENDAR}:{run_date}")
+    return store.commit(window={CALENDAR: (batch, "noted_date", start)},
+                        label=label or f"{CALENDAR}:{run_date}")
 
 
 def replay_incremental(store: TableStore, readings: DataFrame, first: str, last: str,
@@ -111,7 +132,7 @@ def replay_incremental(store: TableStore, readings: DataFrame, first: str, last:
         return
     # Written once, one folder per date; each run's batch is the folders
     # dated from its window start on, referenced without copying.
-    staged = store.stage_by_date(iot.trimmed_readings(readings).select(*iot.CALENDAR_COLUMNS), "noted_date")
+    staged = store.stage_by_date(_without_side(iot.trimmed_readings(readings)), "noted_date")
     for run_date in runs:
         start = _window_start(run_date, days)
         store.commit(window={CALENDAR: (staged, "noted_date", start)}, label=f"{CALENDAR}:{run_date}")
@@ -120,20 +141,23 @@ def replay_incremental(store: TableStore, readings: DataFrame, first: str, last:
 # --- replication ----------------------------------------------------------
 
 def run_replication(store: TableStore, collections: dict[str, DataFrame],
-                    cursors: dict[str, str] | None = None) -> int:
+                    cursors: Mapping[str, str] | None = None, label: str | None = None,
+                    with_ids: bool = False) -> int:
     """One daily replication: each collection's batch merged into its
     replica table by its rule, all five published in one commit. Each
     upsert writes only its batch; `TableStore.compact`, scheduled by itself,
-    folds the batches of a replica into one part."""
+    folds the batches of a replica into one part. `with_ids` adds the kept
+    document's `_id` to each row."""
     cursors = cursors or {}
     new = {}
     for spec in ALL:
         if spec.name not in collections:
             continue
         batch = replication.replicate(collections[spec.name], spec,
-                                      cursors.get(spec.name, replication.DEFAULT_CURSOR))
+                                      cursors.get(spec.name, replication.DEFAULT_CURSOR),
+                                      [*spec.columns, *["_id"] * with_ids])
         new[REPLICA_TABLES[spec.name]] = (batch, [spec.key], list(spec.keep_on_match))
-    return store.commit(upsert=new)
+    return store.commit(upsert=new, label=label)
 
 
 def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
@@ -194,20 +218,37 @@ def _with_run(kept: DataFrame, spec) -> DataFrame:
 # --- marts ------------------------------------------------------------------
 
 def refresh_marts(store: TableStore, sessions: DataFrame, tickets: DataFrame,
-                  fan_out: bool = True) -> int:
+                  fan_out: bool = True, label: str | None = None) -> int:
     """Rebuild both summary tables from the replicas and replace them in one
     commit, so readers see either the old pair or the new one."""
     return store.commit(replace={
-        "support_stats_vw": marts.support_stats(tickets),
-        "user_activity_vw": marts.user_activity(sessions, fan_out=fan_out)})
+        SUPPORT_STATS: marts.support_stats(tickets),
+        USER_ACTIVITY: marts.user_activity(sessions, fan_out=fan_out)}, label=label)
+
+
+# --- landed files -----------------------------------------------------------
+
+def _loaded(docs: DataFrame, source: str) -> DataFrame:
+    return docs.select(F.lit(source).alias("source"), "file_name")
+
+
+def new_files(store: TableStore, docs: DataFrame, source: str) -> DataFrame:
+    """Landed files of a source that no earlier load has taken in."""
+    known = store.read(LOADED_FILES, LOADED_FILES_SCHEMA).where(F.col("source") == source)
+    return docs.join(known.select("file_name"), "file_name", "left_anti")
+
 
+def load_pets(store: TableStore, docs: DataFrame, label: str | None = None) -> int:
+    """Append the pets of valid files and, with the reason, the others to a
+    quarantine, in one commit."""
+    return store.commit(append={"pets": pets.pet_rows(docs), "pet_rejects": pets.pet_rejects(docs),
+                                LOADED_FILES: _loaded(docs, pets.PET_DOCS)}, label=label)
 
-# --- nutrition ------------------------------------------------------------
 
-def ingest_nutrition(store: TableStore, docs: DataFrame) -> int:
+def ingest_nutrition(store: TableStore, docs: DataFrame, label: str | None = None) -> int:
     """Upsert daily values (latest sheet per nutrient) and append foods, with
     ids after the stored maximum, and their nutrient and micro rows, in one
-    commit. Rejected sheets load nothing."""
+    commit. Rejected sheets load nothing but their names, into a quarantine."""
     sheets = _materialised(nutrition.parsed_sheets(docs))
     daily = nutrition.daily_values_of(sheets)
     start_after = 0
@@ -217,7 +258,67 @@ def ingest_nutrition(store: TableStore, docs: DataFrame) -> int:
     return store.commit(
         upsert={"daily_values": (daily, ["nutrient"], [])},
         append={"foods": nutrition.food_rows(foods), "food_nutrients": nutrition.nutrient_rows(foods),
-                "food_micros": nutrition.micro_rows(foods)})
+                "food_micros": nutrition.micro_rows(foods),
+                "nutrition_rejects": sheets.where(~F.col("valid")).select("file_name", "fetched_at"),
+                LOADED_FILES: _loaded(sheets, nutrition.NUTRITION_DOCS)}, label=label)
+
+
+# --- days on a lasting store -------------------------------------------------
+
+DAILY_JOBS = ("pets", "nutrition", "extremes", "incremental", "replication", "marts")
+JOBS = (*DAILY_JOBS, "full", "counts", "fold")
+
+
+def run_jobs(store: TableStore, data_dir: str, run_date: str, jobs: Sequence[str] = DAILY_JOBS,
+             days: int = 3, cursors: Mapping[str, str] | None = None) -> None:
+    """Run jobs for one date, in the given order, on the tables that earlier
+    runs left. A job that is already committed for the date is skipped, so a
+    stopped run is simply started again.
+
+    A run sees the files fetched and the documents inserted before its date,
+    and takes in files that no earlier run has. `days` is the look-back of the
+    incremental load, `cursors` holds the replication's cursor by collection.
+    Besides the daily jobs, `full` reloads the calendar, `counts` notes the rows
+    of every table, and `fold` rewrites each replica as one part."""
+    spark = store.spark
+    midnight = int(dt.datetime.fromisoformat(f"{run_date}T00:00:00+00:00").timestamp())
+
+    def readings() -> DataFrame:
+        return read_table(spark, data_dir, iot.READINGS)
+
+    def landed(source: str) -> DataFrame:
+        docs = read_landed(spark, data_dir, source)
+        return new_files(store, docs.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(midnight))), source)
+
+    def replicate(label: str) -> None:
+        seen = {s.name: replication.inserted_before(read_collection(spark, data_dir, s), midnight) for s in ALL}
+        run_replication(store, seen, cursors, label)
+
+    def counts(label: str) -> None:
+        rows = _table_counts(store, KEPT_TABLES)
+        day = F.lit(run_date).cast("date").alias("run_date")
+        store.commit(append={ROW_COUNTS: rows.select(day, "table_name", "rows")}, label=label)
+
+    def fold(label: str) -> None:
+        for table in REPLICA_TABLES.values():
+            store.compact(table)
+
+    steps = {
+        "pets": lambda label: load_pets(store, landed(pets.PET_DOCS), label),
+        "nutrition": lambda label: ingest_nutrition(store, landed(nutrition.NUTRITION_DOCS), label),
+        "extremes": lambda label: load_daily_extremes(store, readings(), label),
+        "incremental": lambda label: load_incremental(store, readings(), run_date, days, label),
+        "replication": replicate,
+        "marts": lambda label: refresh_marts(store, store.read(REPLICA_TABLES["sessions"]),
+                                             store.read(REPLICA_TABLES["tickets"]), label=label),
+        "full": lambda label: load_full(store, readings(), label),
+        "counts": counts,
+        "fold": fold,
+    }
+    for job in jobs:
+        label = f"{job}:{run_date}"
+        if label not in store.labels():
+            steps[job](label)
 
 
 # --- entry points ---------------------------------------------------------
@@ -225,7 +326,7 @@ def ingest_nutrition(store: TableStore, docs: DataFrame) -> int:
 def iot_incremental_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, fresh_dir(spark, "calendar-replay"))
     replay_incremental(store, read_table(spark, data_dir, iot.READINGS), "2026-02-01", "2026-03-31")
-    return store.read(CALENDAR, CALENDAR_SCHEMA)
+    return store.read(CALENDAR, CALENDAR_SCHEMA).select(*iot.CALENDAR_COLUMNS)
 
 
 def sessions_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,4 +348,28 @@ def nutrition_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     each committed table."""
     store = TableStore(spark, fresh_dir(spark, "nutrition"))
     ingest_nutrition(store, read_landed(spark, data_dir, nutrition.NUTRITION_DOCS))
-    return _table_counts(store, ["daily_values", "foods", "food_nutrients", "food_micros"])
+    return _table_counts(store, NUTRITION_TABLES)
+
+
+def iot_calendar_all_loads(spark: SparkSession, data_dir: str, run_date: str = "2026-03-20",
+                           days: int = 3) -> DataFrame:
+    """The calendar after a full, an extremes, an incremental and another
+    extremes load, each on what the one before left."""
+    store = TableStore(spark, fresh_dir(spark, "calendar"))
+    readings = read_table(spark, data_dir, iot.READINGS)
+    load_full(store, readings)
+    load_daily_extremes(store, readings)
+    load_incremental(store, readings, run_date, days)
+    load_daily_extremes(store, readings)
+    return store.read(CALENDAR)
+
+
+def scheduled_jobs_replay(spark: SparkSession, data_dir: str, first: str = "2026-03-26",
+                          last: str = "2026-04-01", days: int = 3,
+                          cursors: Mapping[str, str] | None = None) -> DataFrame:
+    """All daily jobs over a span of dates on one store; the rows that each
+    table holds after every date."""
+    store = TableStore(spark, fresh_dir(spark, "scheduled-jobs"))
+    for run_date in _days(first, last):
+        run_jobs(store, data_dir, run_date, [*DAILY_JOBS, "counts"], days, cursors)
+    return store.read(ROW_COUNTS)

@@ -12,6 +12,7 @@ from sluice.operators.sinks import TableStore
 from sluice.plans import iot, loads
 
 KV = "k string, u string, s string"
+READING = "id string, noted_date date, temp double, room_id string"
 
 
 def _store(spark):
@@ -52,9 +53,9 @@ def test_window_replace_drops_vanished_dates_and_spares_nulls(spark):
     store = _store(spark)
     cal = spark.createDataFrame(
         [("x", dt.date(2024, 3, 1), 1.0, "R"), ("y", dt.date(2024, 3, 3), 1.0, "R"), ("z", None, 1.0, "R")],
-        loads.CALENDAR_SCHEMA)
+        READING)
     store.commit(replace={"c": cal})
-    batch = spark.createDataFrame([("d", dt.date(2024, 3, 4), 2.0, "R")], loads.CALENDAR_SCHEMA)
+    batch = spark.createDataFrame([("d", dt.date(2024, 3, 4), 2.0, "R")], READING)
     store.commit(window={"c": (batch, "noted_date", "2024-03-02")})
     assert sorted(r.id for r in store.read("c").collect()) == ["d", "x", "z"]
     store.commit(window={"c": (batch.limit(0), "noted_date", "2024-03-01")})
@@ -118,3 +119,51 @@ def test_folding_replicas_keeps_their_rows(spark, data_root):
     loads.run_replication(once, collections)
     for t in loads.REPLICA_TABLES.values():
         assert sorted(store.read(t).collect()) == sorted(once.read(t).collect())
+
+
+def test_appends_keep_dates_and_fit_the_table(spark):
+    store = _store(spark)
+    day = lambda i, d: spark.createDataFrame([(i, dt.date(2024, 3, d), 1.0, "R")], READING)
+    store.commit(window={"c": (day("a", 1), "noted_date", "2024-03-01")})
+    dated = set(store.manifest()["tables"]["c"]["parts"])
+    store.commit(append={"c": day("b", 2).unionByName(day("c", 5))})
+    store.commit(window={"c": (day("d", 4), "noted_date", "2024-03-04")})
+    assert dated < set(store.manifest()["tables"]["c"]["parts"])
+    assert sorted(r.id for r in store.read("c").collect()) == ["a", "b", "d"]
+    with pytest.raises(ValueError):
+        store.commit(append={"c": day("e", 6).drop("temp")})
+    store.commit(upsert={"k": (spark.createDataFrame([("1", "u", "s")], KV), ["k"], [])})
+    with pytest.raises(ValueError):
+        store.commit(append={"k": spark.createDataFrame([("1", "u", "t")], KV)})
+
+
+def test_loads_share_one_calendar(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = [tuple(r) for r in loads.iot_calendar_all_loads(spark, data_dir).collect()]
+    start = dt.date(2026, 3, 17)
+    extremes = [tuple(r) for r in iot.iot_extremes_calendar(spark, data_dir).collect()]
+    full = [(r.id, r.room_id, r.noted_date, r.temp, None) for r in iot.iot_full_load(spark, data_dir).collect()]
+    batch = [(*r[:4], None) for r in extremes if r[2] >= start]
+    expected = extremes + [r for r in extremes + full if r[2] < start] + batch
+    text = lambda found: sorted(map(repr, found))
+    assert text(rows) == text(expected)
+
+
+def test_days_on_a_lasting_store(spark, data_root):
+    """Two days, the second started again after all its jobs had run."""
+    from sluice.plans import nutrition, pets
+    data_dir = os.path.join(data_root, "odd")
+    store = _store(spark)
+    jobs = [*loads.DAILY_JOBS, "counts"]
+    loads.run_jobs(store, data_dir, "2026-03-10", jobs)
+    loads.run_jobs(store, data_dir, "2026-06-01", jobs)
+    commits = store.latest()
+    loads.run_jobs(store, data_dir, "2026-06-01", jobs)
+    assert store.latest() == commits
+    rows = {(str(r.run_date), r.table_name): r.rows for r in store.read(loads.ROW_COUNTS).collect()}
+    assert len(rows) == 2 * len(loads.KEPT_TABLES)
+    assert rows["2026-06-01", "pets"] == pets.pets_ingest(spark, data_dir).count()
+    assert rows["2026-06-01", "foods"] == nutrition.nutrition_foods(spark, data_dir).count()
+    ids = [r.id for r in store.read("foods").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+    assert rows["2026-06-01", loads.THRESHOLDS] == 2 * rows["2026-03-10", loads.THRESHOLDS]

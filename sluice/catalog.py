@@ -40,6 +40,10 @@ JOBS: dict[str, Job] = {
     "sessions_daily_replay": loads.sessions_daily_replay,
     "replication_run": loads.replication_run,
     "nutrition_ingest": loads.nutrition_ingest,
+    "iot_calendar_all_loads": loads.iot_calendar_all_loads,
+    "scheduled_jobs_replay": loads.scheduled_jobs_replay,
+    "support_stats_history": loads.support_stats_history,
+    "replication_missed_changes": loads.replication_missed_changes,
     # replication
     "replicate_sessions": replication.replicate_sessions,
     "replicate_events": replication.replicate_events,
@@ -70,17 +74,21 @@ JOBS: dict[str, Job] = {
     "purchase_revenue_daily": activity.purchase_revenue_daily,
     "session_bounce_rate_daily": activity.session_bounce_rate_daily,
     "event_error_codes_daily": activity.event_error_codes_daily,
+    "event_log_visits": activity.event_log_visits,
+    "recommended_purchases_daily": activity.recommended_purchases_daily,
     # tickets
     "ticket_backlog_daily": support.ticket_backlog_daily,
     "ticket_status_transitions": support.ticket_status_transitions,
     "ticket_reopen_rate": support.ticket_reopen_rate,
     "approx_resolution_quantiles": support.approx_resolution_quantiles,
+    "ticket_first_response_time": support.ticket_first_response_time,
     # reviews and recommendations
     "product_rating_summary": reviews.product_rating_summary,
     "review_moderation_summary": reviews.review_moderation_summary,
     "review_duplicate_texts": reviews.review_duplicate_texts,
     "recommendation_product_reach": reviews.recommendation_product_reach,
     "recommended_then_reviewed": reviews.recommended_then_reviewed,
+    "review_language_mix": reviews.review_language_mix,
     # across collections
     "document_version_stats": collections_report.document_version_stats,
     "late_document_report": collections_report.late_document_report,

@@ -11,7 +11,8 @@ from sluice.functions.text import normalized_label
 from sluice.functions.times import parse_doc_time
 from sluice.operators.ranking import top_k
 from sluice.plans.replication import replicate_events, replicate_sessions
-from sluice.sources.collections import SESSIONS, read_collection
+from sluice.plans.reviews import product_ids
+from sluice.sources.collections import RECOMMENDATIONS, SESSIONS, read_collection
 
 _MICROS = 1_000_000.0
 
@@ -113,6 +114,58 @@ def purchase_revenue(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue"))
 
 
+def _joined_spans(spans: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Spans of the same keys with at most the gap between them made one."""
+    order = Window.partitionBy(*keys).orderBy("first_event", "last_event")
+    idle = F.timestamp_diff("MICROSECOND", F.lag("last_event").over(order), F.col("first_event"))
+    starts = F.when(idle <= gap_minutes * 60_000_000, 0).otherwise(1)
+    return (spans.withColumn("_starts", starts).withColumn("_visit", F.sum("_starts").over(order))
+            .groupBy(*keys, "_visit").agg(F.min("first_event").alias("first_event"),
+                                          F.max("last_event").alias("last_event"), F.sum("events").alias("events")))
+
+
+def visits(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each user: runs of events with at most the gap between two.
+
+    Runs are built within each day, then joined over midnight, so that a busy
+    user's events are spread over as many tasks as days."""
+    at = F.col("timestamp")
+    spans = events.select(json_field_string(F.col("details"), "$.user_id").alias("user_id"),
+                          F.to_date(at).alias("day"), at.alias("first_event"), at.alias("last_event"),
+                          F.lit(1).alias("events"))
+    daily = _joined_spans(spans.where("user_id is not null and day is not null"), ["user_id", "day"], gap_minutes)
+    return _joined_spans(daily, ["user_id"], gap_minutes).select("user_id", "first_event", "last_event", "events")
+
+
+def purchases_by_recommendation(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per day: purchases, those whose user had a recommendation by then, and
+    those whose product it named.
+
+    In force is the version with the latest time at or before the purchase. The
+    version in force when a day begins is handed on to that day, so a busy user's
+    rows are spread over as many tasks as days."""
+    bought = events.where((normalized_label(F.col("event_type")) == "purchase") & F.col("timestamp").isNotNull()).select(
+        json_field_string(F.col("details"), "$.user_id").alias("user_id"), F.col("timestamp").alias("at"),
+        json_field_string(F.col("details"), "$.sku").alias("sku")).where("user_id is not null and sku is not null")
+    updated = parse_doc_time(F.col("last_updated"))
+    lists = versions.where(F.col("user_id").isNotNull() & updated.isNotNull()).select(
+        "user_id", updated.alias("at"),
+        F.struct(updated.alias("at"), "_id", product_ids(F.col("recommended_products")).alias("products")).alias("list"))
+
+    rows = (bought.withColumn("list", F.lit(None).cast(lists.schema["list"].dataType))
+            .unionByName(lists.withColumn("sku", F.lit(None).cast("string"))).withColumn("day", F.to_date("at")))
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (rows.groupBy("user_id", "day").agg(F.max("list").alias("last"))
+                 .select("user_id", "day", F.max("last").over(before).alias("list")).where("list is not null")
+                 .select("user_id", "day", F.col("list.at").alias("at"), "list", F.lit(None).cast("string").alias("sku")))
+    so_far = (Window.partitionBy("user_id", "day").orderBy("at", F.col("sku").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    judged = rows.unionByName(handed_on).withColumn("list", F.max("list").over(so_far)).where("sku is not null")
+    return judged.groupBy("day").agg(
+        F.count("*").alias("purchases"), F.count("list").alias("with_recommendation"),
+        F.count_if(F.array_contains("list.products", F.col("sku"))).alias("recommended"))
+
+
 # --- entry points ---------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +231,12 @@ def session_bounce_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_error_codes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_codes_daily(replicate_events(spark, data_dir, "timestamp", "event_type", "details"))
+
+
+def event_log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits(replicate_events(spark, data_dir, "timestamp", "details"))
+
+
+def recommended_purchases_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases_by_recommendation(replicate_events(spark, data_dir, "timestamp", "event_type", "details"),
+                                       read_collection(spark, data_dir, RECOMMENDATIONS))

@@ -26,13 +26,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from sluice.functions.times import insert_time, parse_doc_time
 from sluice.operators.ranking import pick_by_order
-from sluice.operators.sinks import TableStore
+from sluice.operators.sinks import StagedRows, TableStore
 from sluice.plans import iot, marts, nutrition, pets, replication
 from sluice.session import fresh_dir, work_dir
-from sluice.sources.collections import ALL, SESSIONS, read_collection
+from sluice.sources.collections import ALL, SESSIONS, TICKETS, read_collection
 from sluice.sources.documents import read_landed
 from sluice.sources.tables import read_table
 
@@ -47,6 +48,7 @@ REPLICA_TABLES = {
     "recommendations": "user_recommendations", "reviews": "moderation_queue",
 }
 SUPPORT_STATS, USER_ACTIVITY = "support_stats_vw", "user_activity_vw"
+SUPPORT_HISTORY = "support_stats_history"
 NUTRITION_TABLES = ("daily_values", "foods", "food_nutrients", "food_micros")
 KEPT_TABLES = ("pets", *NUTRITION_TABLES, THRESHOLDS, CALENDAR, *REPLICA_TABLES.values(),
                SUPPORT_STATS, USER_ACTIVITY)
@@ -215,8 +217,74 @@ def _with_run(kept: DataFrame, spec) -> DataFrame:
     return rows.select(*cols, F.col("_run").cast("string").alias("_run"))
 
 
+def missed_changes(store: TableStore, collections: Mapping[str, DataFrame]) -> DataFrame:
+    """Business keys whose replica row differs from a fresh replication of all
+    documents: `missing` from the replica, `extra` in it, or `outdated`. JSON
+    columns compare by value."""
+    out = None
+    for spec in ALL:
+        def tagged(rows: DataFrame, side: str) -> DataFrame:
+            by_value = lambda c: F.coalesce(F.to_json(F.try_parse_json(c)), F.col(c))
+            row = F.struct(*[by_value(c).alias(c) if c in spec.json_columns else F.col(c) for c in spec.columns])
+            return rows.select(F.col(spec.key).alias("business_key"), F.lit(side).alias("side"), row.alias("row"))
+
+        both = tagged(store.read(REPLICA_TABLES[spec.name]), "kept").unionByName(
+            tagged(replication.replicate(collections[spec.name], spec), "fresh"))
+        pairs = both.groupBy("business_key").agg(*[
+            F.max(F.when(F.col("side") == side, F.col("row"))).alias(side) for side in ("kept", "fresh")])
+        difference = (F.when(F.col("kept").isNull(), "missing").when(F.col("fresh").isNull(), "extra")
+                      .when(~F.col("kept").eqNullSafe(F.col("fresh")), "outdated"))
+        found = pairs.select(F.lit(spec.name).alias("collection"), "business_key", difference.alias("difference"))
+        out = found if out is None else out.unionByName(found)
+    return out.where("difference is not null")
+
+
 # --- marts ------------------------------------------------------------------
 
+def support_stats_by_day(docs: DataFrame, first: str, last: str) -> DataFrame:
+    """The support summary as each day's run would leave it. The run of a day
+    sees the documents inserted before it; a ticket keeps the creation time
+    that the first run to see it stored.
+
+    A ticket changes only on days with new versions, so each state is found
+    once and then counts for all days until the next."""
+    spec = TICKETS
+    run = F.greatest(F.date_add(F.to_date(insert_time(F.col("_id"))), 1), F.lit(first).cast("date"))
+    seen = replication.passing(docs, spec, replication.DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
+    newest = F.max(F.struct(spec.newest_by, "_id", "status", "issue_type", "created_at"))
+    changes = seen.groupBy(spec.key, run.alias("from")).agg(newest.alias("new")).where(F.col("from") <= last)
+    order = Window.partitionBy(spec.key).orderBy("from")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    states = changes.select(
+        "from", F.coalesce(F.date_sub(F.lead("from").over(order), 1), F.lit(last).cast("date")).alias("to"),
+        F.max("new").over(so_far).alias("now"), F.first("new.created_at").over(so_far).alias("created_at"))
+    days = states.select(F.explode(F.sequence("from", "to")).alias("run_date"), "now.status", "now.issue_type",
+                         parse_doc_time(F.col("created_at")).alias("created_at"),
+                         parse_doc_time(F.col("now.updated_at")).alias("updated_at"))
+    return marts.support_stats(days, "run_date")
+
+
+def replay_support_stats(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
+    """One commit per day that replaces the support summary and adds it to the
+    history. All summaries are computed and written in one job, which the
+    commits refer to. A stopped replay resumes at the first day not committed."""
+    done = store.labels()
+    runs = [d for d in _days(first, last) if f"{SUPPORT_HISTORY}:{d}" not in done]
+    if not runs:
+        return
+    history = support_stats_by_day(docs, first, last)
+    staged = store.stage_by_date(history.where(F.col("run_date") >= runs[0]), "run_date")
+    parts, current = dict((day, path) for path, day in staged.parts), history.drop("run_date").schema
+    for day in runs:
+        label = f"{SUPPORT_HISTORY}:{day}"
+        if day in parts:
+            store.commit(replace={SUPPORT_STATS: StagedRows(current.json(), parts[day])},
+                         append={SUPPORT_HISTORY: StagedRows(staged.schema, parts[day])}, label=label)
+        else:
+            store.commit(replace={SUPPORT_STATS: store.spark.createDataFrame([], current)},
+                         append={SUPPORT_HISTORY: store.spark.createDataFrame([], history.schema)}, label=label)
+
+
 def refresh_marts(store: TableStore, sessions: DataFrame, tickets: DataFrame,
                   fan_out: bool = True, label: str | None = None) -> int:
     """Rebuild both summary tables from the replicas and replace them in one
@@ -373,3 +441,20 @@ def scheduled_jobs_replay(spark: SparkSession, data_dir: str, first: str = "2026
     for run_date in _days(first, last):
         run_jobs(store, data_dir, run_date, [*DAILY_JOBS, "counts"], days, cursors)
     return store.read(ROW_COUNTS)
+
+
+def support_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, "support-history"))
+    replay_support_stats(store, read_collection(spark, data_dir, TICKETS), "2026-02-02", "2026-04-01")
+    return store.read(SUPPORT_HISTORY)
+
+
+def replication_missed_changes(spark: SparkSession, data_dir: str,
+                               cursors: Mapping[str, str] | None = None) -> DataFrame:
+    """What the replicas miss after a first run over the documents inserted
+    before March 2026 and a second over all, with cursors moved to that day."""
+    store = TableStore(spark, fresh_dir(spark, "moved-cursors"))
+    docs = {s.name: read_collection(spark, data_dir, s) for s in ALL}
+    run_replication(store, {n: replication.inserted_before(d, replication.SPLIT_EPOCH) for n, d in docs.items()})
+    run_replication(store, docs, cursors or {n: "2026-03-01" for n in docs})
+    return missed_changes(store, docs)

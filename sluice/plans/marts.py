@@ -30,14 +30,15 @@ def resolution_micros() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("updated_at"))
 
 
-def support_stats(tickets: DataFrame) -> DataFrame:
+def support_stats(tickets: DataFrame, *by: str) -> DataFrame:
     """Per (status, issue_type) as stored: tickets, mean and maximum of
-    updated_at - created_at in seconds over tickets having both."""
+    updated_at - created_at in seconds over tickets having both. `by` names
+    columns to group by first."""
     micros = resolution_micros()
-    out = tickets.groupBy("status", "issue_type").agg(
+    out = tickets.groupBy(*by, "status", "issue_type").agg(
         F.count(F.lit(1)).alias("ticket_count"),
         F.avg(micros).alias("_avg"), F.max(micros).alias("_max"))
-    return out.select("status", "issue_type", "ticket_count",
+    return out.select(*by, "status", "issue_type", "ticket_count",
                       (F.col("_avg") / _MICROS).alias("avg_resolution_seconds"),
                       (F.col("_max") / _MICROS).alias("max_resolution_seconds"))
 

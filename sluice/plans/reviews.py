@@ -6,11 +6,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from sluice.functions.json import (
     is_nonempty_json_array, parsed_variant, variant_array)
 from sluice.functions.text import normalized_label
 from sluice.plans.replication import replicate_recommendations, replicate_reviews
+from sluice.sources.tables import read_table
 
 
 def _valid_rating() -> F.Column:
@@ -56,18 +58,22 @@ def duplicate_texts(reviews: DataFrame, min_reviews: int = 3, min_users: int = 2
     return out.where((F.col("reviews") >= min_reviews) & (F.col("users") >= min_users))
 
 
-def recommended_products(recommendations: DataFrame) -> DataFrame:
-    """Distinct (user_id, product_id) pairs of the current recommendations:
-    string elements of the array, and the string `sku` of object elements."""
-    arr = variant_array(parsed_variant(F.col("recommended_products")))
+def product_ids(products: F.Column) -> F.Column:
+    """Distinct products of a recommendation's JSON array: its string elements
+    and the string `sku` of its objects. NULL for any other value."""
+    arr = variant_array(parsed_variant(products))
 
     def product(x):
         sku = F.try_variant_get(x, "$.sku", "variant")
         return (F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
                 .when(F.schema_of_variant(sku) == "STRING", F.variant_get(sku, "$", "string")))
 
-    ids = F.array_distinct(F.filter(F.transform(arr, product), lambda p: p.isNotNull()))
-    return recommendations.select("user_id", F.explode(ids).alias("product_id"))
+    return F.array_distinct(F.filter(F.transform(arr, product), lambda p: p.isNotNull()))
+
+
+def recommended_products(recommendations: DataFrame) -> DataFrame:
+    """Distinct (user_id, product_id) pairs of the current recommendations."""
+    return recommendations.select("user_id", F.explode(product_ids(F.col("recommended_products"))).alias("product_id"))
 
 
 def product_reach(recommendations: DataFrame) -> DataFrame:
@@ -87,6 +93,25 @@ def recommended_and_reviewed(recommendations: DataFrame, reviews: DataFrame) ->
     return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("users"))
 
 
+def language_mix(reviews: DataFrame, words: DataFrame) -> DataFrame:
+    """Per normalised moderation status and detected language: reviews with a
+    text, and their share of the status.
+
+    A text's language is the one that lists most of its words (runs of letters
+    and combining marks in lower case, repeats counted), the first by name if
+    several do, NULL if none lists any."""
+    listed = words.select(F.lower(F.trim("word")).alias("word"), "language").distinct()
+    found = F.transform(F.regexp_extract_all("review_text", F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)), F.lower)
+    texts = reviews.where(F.col("review_text").isNotNull()).select(
+        "review_id", normalized_label(F.col("moderation_status")).alias("status"), F.explode_outer(found).alias("word"))
+    hits = texts.join(listed, "word", "left").groupBy("review_id", "status", "language").agg(F.count("*").alias("n"))
+    best = F.min(F.struct(F.col("language").isNull().alias("none"), (-F.col("n")).alias("n"), "language"))
+    counts = (hits.groupBy("review_id", "status").agg(best.alias("best"))
+              .groupBy("status", F.col("best.language").alias("language")).agg(F.count("*").alias("reviews")))
+    every = F.sum("reviews").over(Window.partitionBy("status"))
+    return counts.withColumn("share", F.col("reviews") / every)
+
+
 # --- entry points ---------------------------------------------------------
 
 def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +133,8 @@ def recommendation_product_reach(spark: SparkSession, data_dir: str) -> DataFram
 def recommended_then_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommended_and_reviewed(replicate_recommendations(spark, data_dir, "user_id", "recommended_products"),
                                     replicate_reviews(spark, data_dir, "user_id", "product_id"))
+
+
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return language_mix(replicate_reviews(spark, data_dir, "review_id", "review_text", "moderation_status"),
+                        read_table(spark, data_dir, "language_words"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sluice.functions.json import parsed_variant, variant_array
 from sluice.functions.text import normalized_label
-from sluice.functions.times import insert_time
+from sluice.functions.times import insert_time, parse_doc_time
 from sluice.operators.keys import assign_block_ids
 from sluice.plans.replication import replicate_tickets
 from sluice.sources.collections import TICKETS, read_collection
@@ -91,6 +92,30 @@ def approx_resolution(tickets: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return out.select("issue_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def first_responses(docs: DataFrame) -> DataFrame:
+    """Per ticket, the earliest time of an agent's message in any version."""
+    def sent(message: F.Column) -> F.Column:
+        text = lambda path: F.when(
+            F.schema_of_variant(F.try_variant_get(message, path, "variant")) == "STRING",
+            F.try_variant_get(message, path, "string"))
+        return F.when(text("$.from") == "agent", parse_doc_time(text("$.at")))
+
+    messages = variant_array(parsed_variant(F.col("messages")))
+    return docs.where(F.col("ticket_id").isNotNull()).select(
+        "ticket_id", F.array_min(F.transform(messages, sent)).alias("at")).groupBy("ticket_id").agg(
+        F.min("at").alias("first_response"))
+
+
+def first_response_time(tickets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per issue type: tickets, those that an agent has answered, and the mean
+    and longest seconds from creation to the first answer."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("first_response"))
+    return (tickets.join(first_responses(docs), "ticket_id", "left").groupBy("issue_type").agg(
+        F.count("*").alias("tickets"), F.count(micros).alias("answered"),
+        (F.avg(micros) / _MICROS).alias("avg_response_seconds"),
+        (F.max(micros) / _MICROS).alias("max_response_seconds")))
+
+
 # --- entry points ---------------------------------------------------------
 
 def ticket_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +132,8 @@ def ticket_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_resolution(replicate_tickets(spark, data_dir, "issue_type", "created_at", "updated_at"))
+
+
+def ticket_first_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_response_time(replicate_tickets(spark, data_dir, "ticket_id", "issue_type", "created_at"),
+                               read_collection(spark, data_dir, TICKETS))

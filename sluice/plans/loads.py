@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,13 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from sluice.functions.times import insert_time, parse_doc_time
+from sluice.operators.cleaning import drop_incomplete
 from sluice.operators.ranking import pick_by_order
 from sluice.operators.sinks import StagedRows, TableStore
 from sluice.plans import iot, marts, nutrition, pets, replication
 from sluice.session import fresh_dir, work_dir
-from sluice.sources.collections import ALL, SESSIONS, TICKETS, read_collection
+from sluice.sources.collections import ALL, SESSIONS, TICKETS, read_collection, read_collection_json
+from sluice.sources.csv import read_readings_csv
 from sluice.sources.documents import read_landed
 from sluice.sources.tables import read_table
 
@@ -389,6 +392,27 @@ def run_jobs(store: TableStore, data_dir: str, run_date: str, jobs: Sequence[str
             steps[job](label)
 
 
+# --- raw exports --------------------------------------------------------------
+
+def calendar_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The daily extremes load of a CSV export into a new store; returns what
+    it appended to the calendar. Rows with any missing field are dropped."""
+    store = TableStore(spark, fresh_dir(spark, "csv-extremes"))
+    load_daily_extremes(store, drop_incomplete(read_readings_csv(spark, path)))
+    return store.read(CALENDAR)
+
+
+def replicas_from_json(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The replication of JSON exports (path by collection) into a new store;
+    returns each replica row's key, document id and main JSON column."""
+    store = TableStore(spark, fresh_dir(spark, "json-replication"))
+    run_replication(store, {s.name: read_collection_json(spark, paths[s.name], s) for s in ALL}, with_ids=True)
+    rows = [store.read(REPLICA_TABLES[s.name]).select(
+        F.lit(s.name).alias("collection"), F.col(s.key).alias("business_key"), F.col("_id").alias("document_id"),
+        F.col(s.json_columns[0]).alias("content")) for s in ALL]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # --- entry points ---------------------------------------------------------
 
 def iot_incremental_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:

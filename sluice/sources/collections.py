@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.sources.tables import read_table
@@ -89,6 +90,11 @@ def read_collection(spark: SparkSession, data_dir: str, spec: CollectionSpec) ->
 
 
 def read_collection_json(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFrame:
-    """Read a JSON-lines export with the declared fields. Nested JSON values
-    must already be stored as text (one string field per JSON column)."""
-    return spark.read.schema(spec.schema()).json(path)
+    """A JSON-lines export as the document store writes it: `_id` as
+    {"$oid": text}, nested values in place. Returns the columns of
+    `read_collection`, nested values as JSON text."""
+    types = {f.name: f.dataType.simpleString() for f in spec.schema().fields}
+    types |= {"_id": "struct<`$oid`: string>"} | dict.fromkeys(spec.json_columns, "variant")
+    raw = spark.read.schema(", ".join(f"`{n}` {t}" for n, t in types.items())).json(path)
+    plain = {"_id": F.col("_id.$oid")} | {c: F.to_json(c) for c in spec.json_columns}
+    return raw.select(*[plain.get(c, F.col(c)).alias(c) for c in spec.source_columns])

@@ -24,23 +24,32 @@ READINGS_CSV_SCHEMA = T.StructType([
 ])
 
 
+# Texts that stand for a missing value in the export, beside the empty one.
+MISSING_TEXTS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
 def read_csv_table(spark: SparkSession, path: str,
                    schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header. With no schema every column is text."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    """Read CSV files with a header. With no schema every column is text.
+    Fields in quotes may hold line breaks, and quotes as two of them; a
+    backslash is a plain character, and white space stays. Such files can't be
+    split, so a large export should come in many."""
+    reader = spark.read.options(header=True, mode="PERMISSIVE", multiLine=True, lineSep="\n", escape='"')
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The sensor export with plain column names. Temperatures that do not
-    read as numbers (such as `NA`) become NULL; text columns keep every
-    value as written, so the cleaning rules see them."""
+    """The sensor export with plain column names. Empty fields, MISSING_TEXTS
+    and temperatures that do not read as numbers become NULL; all other text
+    stays as written."""
     raw = read_csv_table(spark, path, READINGS_CSV_SCHEMA)
     cols = []
     for src, out in READINGS_CSV_COLUMNS.items():
-        c = F.col(f"`{src}`")
+        c = F.when(~F.col(f"`{src}`").isin("", *MISSING_TEXTS), F.col(f"`{src}`"))
         if out == "temp":
             c = c.try_cast("double")
         cols.append(c.alias(out))

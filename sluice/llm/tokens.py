@@ -70,7 +70,7 @@ class TextEncoder:
         for text in texts:
             text = text or ""
             # Even: one space or line break between words and no other white space.
-            even = len(text.split()) == text.count(" ") + text.count("\n") + 1
+            even = text.replace("\n", " ") == " ".join(text.split())
             first, *rest = text.replace("\n", " \n").split(" ") if even else CUT.split(text)
             cut.append((first, rest))
             pieces.update(rest)

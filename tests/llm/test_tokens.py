@@ -9,6 +9,7 @@ import pytest
 from sluice.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
 from sluice.llm.packing import pack_documents, packed_sequences
 from sluice.llm.token_files import read_token_files, write_token_files
+from sluice.llm.tokens import TextEncoder
 from sluice.session import fresh_dir
 from tests.llm.corpus import documents, texts
 
@@ -24,6 +25,12 @@ def plain_ids(rows, end):
     return {3 * i + 1: [*tokenizer.encode(x or "", add_special_tokens=False).ids, end] for i, x in enumerate(rows)}
 
 
+def test_white_space_keeps_the_ids_of_whole_texts():
+    rows = ["Name\tAge\nAnn\t31\n\n", "a\tb\n\n\nc\td", "a\u00a0b  c", "\na\tb", "a\tb ", "a b\nc", " ", "", None]
+    found = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(FILE)(rows)]
+    assert found == [x[:-1] for x in plain_ids(rows, 0).values()]
+
+
 def test_packing_covers_each_id_once(spark):
     ids = plain_ids(texts(), 1)
     pieces = pack_documents(documents(spark), FILE, length=256)

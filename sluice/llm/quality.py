@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs keep a stated share of good documents.
 
 Every rule scores a document between 0 and 1 and rejects scores over its
-cutoff. Labelled documents are dealt into two halves. The first half proposes
-a cutoff for each rule and stratum; the second tests it: going from the loosest
-cutoff to the proposed one, each step must show, by the exact binomial test,
-that the rule rejects no more than its share of good documents, and the last
-step that does so is taken. The error probability is divided among all rules
-and strata. A rule that the labels can't support in a stratum rejects nothing
-there."""
+cutoff. Labelled documents are dealt into two halves. The first half lays one
+path for each stratum, along which the cutoffs of all rules are lowered in
+turn. The second tests it: from the loosest cutoffs on, each step must show, by
+the exact binomial test, that all rules together reject no more than the stated
+share of good documents, and the last step before one fails is taken. As the
+steps have a fixed order, the error probability is divided among strata only. A
+stratum with too few labels to support a first step has no rejections."""
 
 from __future__ import annotations
 
@@ -85,45 +85,50 @@ def at_most(k: int, n: int, p: float) -> float:
     return float(min(1.0, np.exp(terms).sum()))
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, test: np.ndarray, share: float, error: float) -> float:
-    """Cutoff of one rule in one stratum. All three are counts of documents by
-    score (STEPS + 1 bins): good and bad ones of the first half, good ones of
-    the second."""
-    over = lambda counts: counts.sum() - np.cumsum(counts)  # rejected, by cutoff
-    gain = over(bad) / max(bad.sum(), 1) - 5 * over(good) / max(good.sum(), 1)
-    proposed = STEPS - int(np.argmax(gain[::-1]))
-    cutoff, n, wrong = STEPS, int(test.sum()), over(test)
-    for step in range(STEPS - 1, proposed - 1, -1):
-        if not n or at_most(int(wrong[step]), n, share) > error:
-            break
-        cutoff = step
-    return cutoff / STEPS
+def choose_cutoffs(cells: pd.DataFrame, share: float, error: float) -> np.ndarray:
+    """Cutoffs of all rules in one stratum. `cells` has the number (`n`) of
+    documents by quality, half and score in each rule (0 to STEPS)."""
+    scores, n, good = cells[RULES].to_numpy(), cells.n.to_numpy(), cells.quality.to_numpy() == 1
+    left = cells.half.to_numpy() == 0
+    test, tested = scores[good & ~left], n[good & ~left]
+    # A share of good documents weighs five times that of bad ones.
+    worth = np.where(good, -5 * n / max(n[good & left].sum(), 1), n / max(n[~good & left].sum(), 1))
+    cutoffs = np.full(len(RULES), STEPS)
+    while True:
+        # What each rule gains, by cutoff from the loosest, among those not rejected yet.
+        gain = np.array([np.bincount(x[left], worth[left], STEPS + 1)[::-1].cumsum() for x in scores.T])
+        rule, over = np.unravel_index(gain.argmax(), gain.shape)
+        if gain[rule, over] < 1e-9:
+            return cutoffs / STEPS
+        proposed = STEPS - 1 - over
+        for step in range(cutoffs[rule] - 1, proposed - 1, -1):
+            lower = np.where(np.arange(len(RULES)) == rule, step, cutoffs)
+            wrong = int(tested[(test > lower).any(1)].sum())
+            if at_most(wrong, int(tested.sum()), share) > error:
+                return cutoffs / STEPS
+            cutoffs = lower
+        left &= scores[:, rule] <= proposed
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = 0.02,
                   error: float = 0.05) -> DataFrame:
     """One row per stratum with labels: a cutoff for each rule, so that with
     probability 1 - `error` all rules together reject at most the share
-    `false_rejections` of good documents in every stratum.
+    `false_rejections` of the good documents of `measured` in every stratum.
 
     `labels` has doc_id and quality (1 good, 0 bad; others don't count)."""
     known = measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    scores = known.select("stratum", "quality", half.alias("half"), F.explode(F.array(*(
-        F.struct(F.lit(x).alias("rule"), F.ceil(F.col(x) * STEPS).cast("int").alias("bin")) for x in RULES))).alias("r"))
-    bins = scores.groupBy("stratum", "quality", "half", "r.rule", "r.bin").count()
-    level = error / len(RULES) / max(1, known.select("stratum").distinct().count())
+    scores = [F.ceil(F.col(x) * STEPS).cast("int").alias(x) for x in RULES]
+    cells = (known.select("stratum", "quality", half.alias("half"), *scores)
+             .groupBy("stratum", "quality", "half", *RULES).agg(F.count("*").alias("n")))
+    level = error / max(1, known.select("stratum").distinct().count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": rows.stratum.iloc[0]}
-        for rule in RULES:
-            own = rows[rows.rule == rule]
-            pick = lambda quality, half: np.bincount(*(lambda x: (x.bin, x["count"], STEPS + 1))(
-                own[(own.quality == quality) & (own.half == half)]))
-            out[rule] = choose_cutoff(pick(1, 0), pick(0, 0), pick(1, 1), false_rejections / len(RULES), level)
-        return pd.DataFrame([out])
-
-    return bins.groupBy("stratum").applyInPandas(
+        cutoffs = choose_cutoffs(rows, false_rejections, level)
+        return pd.DataFrame([{"stratum": rows.stratum.iloc[0], **dict(zip(RULES, cutoffs))}])
+
+    return cells.groupBy("stratum").applyInPandas(
         choose, ", ".join(["stratum string", *(f"{x} double" for x in RULES)]))
 
 
@@ -132,13 +137,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """doc_id, COUNTS, RULES, base_failed and kept for every row of `docs`.
 
     base_failed: under 50 words, or more than half of the words repeat. Null
-    texts have no words. Without labels, all that pass the base are kept."""
+    texts have no words. Without labels, all that pass the base are kept. The
+    rules' cutoffs are learned from documents that pass it, as only these are
+    theirs to reject."""
     measured = staged(measure(docs, id_col, text_col, stratum_col), "measured")
-    cutoffs = learn_cutoffs(measured, labels)
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    cutoffs = learn_cutoffs(measured.where(~failed), labels)
     cutoffs = cutoffs.select("stratum", F.struct(*RULES).alias("cutoff"))
     over = F.lit(False)
     for rule in RULES:
         over |= F.coalesce(F.col(rule) > F.col(f"cutoff.{rule}"), F.lit(False))
-    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return (measured.join(cutoffs, "stratum", "left").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~over).drop("cutoff", "stratum"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.frames import staged
+
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -30,9 +32,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       min_length: int = 20, min_documents: int = 3) -> DataFrame:
     """Columns of `docs` with new texts, and `n_lines`, `n_dropped`.
 
-    Lines of `min_length` characters or more found in `min_documents` rows or
-    more stay only in the row with the largest id. A null text counts as one
-    empty line and comes back empty. Ids must be unique; rows with a null id
+    Lines of `min_length` characters or more found in `min_documents` documents
+    or more stay only in the one with the largest id. A null text counts as one
+    empty line and comes back empty. An id that repeats must repeat its text;
+    such rows count as one document and all get its result. Rows with a null id
     keep all lines and count for none. Columns n_lines and n_dropped of the
     input are replaced."""
     docs = docs.drop("n_lines", "n_dropped")
@@ -41,6 +44,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     long = F.filter(keys, lambda x: F.length(x["key"]) >= min_length)
     hashed = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.transform(long, lambda x: F.struct(x["at"].alias("at"), _hash(x["key"]).alias("h"))).alias("_l"))
+    hashed = staged(hashed.dropDuplicates(["_id"]), "lines")
     # Each document counts once for a line, and sums are made before the shuffle.
     shared = (hashed.select("_id", F.explode(F.array_distinct("_l.h")).alias("h")).groupBy("h")
               .agg(F.count("*").alias("n"), F.max("_id").alias("_keeper")).where(F.col("n") >= min_documents))

@@ -92,7 +92,7 @@ def _repeated_positions(docs: DataFrame, length: int) -> DataFrame:
             yield last.select(["id", "at"])
 
     return (grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(twice, "id long, at int")
-            .groupBy("id").agg(F.collect_list("at").alias("places")))
+            .groupBy("id").agg(F.collect_set("at").alias("places")))
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
@@ -127,6 +127,10 @@ def _earlier_spans(suffixes: DataFrame, length: int) -> DataFrame:
 
     def compare(rows: pa.RecordBatch, edge: np.ndarray):
         """Spans of rows in order, and the strings first seen in groups at an edge."""
+        # Rows of a repeated document lie side by side, and count once.
+        ids, at = rows.column("id").to_numpy(), rows.column("at").to_numpy()
+        once = np.concatenate([[True], (ids[1:] != ids[:-1]) | (at[1:] != at[:-1])])
+        rows, edge = rows.filter(pa.array(once)), edge[once]
         n = rows.num_rows
         ids, at = rows.column("id").to_numpy(), rows.column("at").to_numpy().astype("i8")
         around = np.frombuffer(b"".join(rows.column("around").to_pylist()), "u1").reshape(n, -1)
@@ -184,9 +188,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A byte goes if a string of `length` bytes that covers it also starts
     earlier: in a smaller id, or before in the same text. Null texts count as
-    empty. Ids must be unique and not null."""
+    empty. An id that repeats must repeat its text; such rows count as one
+    document and all get its result. Rows with a null id keep all bytes and
+    count for none."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = _earlier_spans(_suffixes(texts, length), length)
+    spans = _earlier_spans(_suffixes(texts.where("id is not null"), length), length)
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 

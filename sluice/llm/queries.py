@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.byte_bpe import decode_ids, encode_texts
+from sluice.llm.exact_dedup import exact_duplicates
+from sluice.llm.filter_audit import FILTERS, audit_filters, failure_cells
 from sluice.llm.line_dedup import drop_shared_lines
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.nearest_vectors import nearest_vectors
@@ -102,5 +104,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                           sha256("ids", "ids_sha256"), sha256("decoded", "decoded_sha256"))
 
 
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes per language, in every order of them."""
+    docs, labels = (read_table(spark, data_dir, x) for x in ("documents", "labels"))
+    return audit_filters(failure_cells(docs, labels), FILTERS)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row stays of each group of documents with equal texts."""
+    found = exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def sha256(column: str, name: str = "kept_sha256") -> Column:
     return F.sha2(F.col(column).cast("binary"), 256).alias(name)

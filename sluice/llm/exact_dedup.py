@@ -72,7 +72,7 @@ def compare_bucket(table_bytes: int):
         table, held = {}, 0
         for batch in batches:
             for some in text_slices([batch], 3):
-                found = []
+                found, rest = [], []
                 for row, raw in zip(some.column(0).to_pylist(), some.column(3).cast(pa.large_binary()).to_pylist()):
                     text = one_space(raw)
                     # A text is in the table from its first row on or never.
@@ -80,9 +80,10 @@ def compare_bucket(table_bytes: int):
                         held += len(text) + 200
                         table[text] = row
                     found.append(table.get(text))
-                first = pa.array(found, pa.int64())
-                rest = pc.if_else(pc.is_null(first), some.column(3), pa.scalar(None, some.column(3).type))
-                yield pa.RecordBatch.from_arrays([*some.columns[:3], rest, first], ["row", "digest", "size", "text", "first"])
+                    rest.append(raw if found[-1] is None else None)
+                yield pa.RecordBatch.from_arrays(
+                    [*some.columns[:3], pa.array(rest, pa.binary()).cast(pa.string()), pa.array(found, pa.int64())],
+                    ["row", "digest", "size", "text", "first"])
     return compare
 
 

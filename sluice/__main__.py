@@ -2,16 +2,16 @@
 `python -m sluice run JOB DATA_DIR [OUTPUT]` to run one job over the tables
 in DATA_DIR and write its result as Parquet to OUTPUT (or show a sample).
 
-`python -m sluice load DATA_DIR STORE --run-date DATE [--jobs ...] [--days N]
+`python -m sluice load DATA_DIR TABLES --run-date DATE [--jobs ...] [--days N]
 [--cursor COLLECTION=TEXT ...]` runs the day's loading jobs on the tables kept
-in the folder STORE."""
+in the folder TABLES."""
 
 from __future__ import annotations
 
 import argparse
 
 from sluice.catalog import JOBS
-from sluice.operators.sinks import TableStore
+from sluice.operators.sinks import PublishedTables
 from sluice.plans import loads
 from sluice.session import build_session
 
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("output", nargs="?")
     load = sub.add_parser("load")
     load.add_argument("data_dir")
-    load.add_argument("store")
+    load.add_argument("tables")
     load.add_argument("--run-date", required=True)
     load.add_argument("--jobs", nargs="+", choices=loads.JOBS, default=loads.DAILY_JOBS)
     load.add_argument("--days", type=int, default=3, help="look-back of the incremental load")
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.command == "load":
         spark = build_session("sluice-load", master=args.master)
-        loads.run_jobs(TableStore(spark, args.store), args.data_dir, args.run_date, args.jobs,
+        loads.run_jobs(PublishedTables(spark, args.tables), args.data_dir, args.run_date, args.jobs,
                        args.days, dict(args.cursor))
         return
     spark = build_session(f"sluice-{args.job}", master=args.master)

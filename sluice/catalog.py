@@ -52,11 +52,11 @@ JOBS: dict[str, Job] = {
     "replicate_reviews": replication.replicate_reviews,
     "replication_rejects": replication.replication_rejects,
     "tickets_since_cursor": replication.tickets_since_cursor,
-    "sessions_upsert_batch": replication.sessions_upsert_batch,
-    "events_upsert_batch": replication.events_upsert_batch,
-    "recommendations_upsert_batch": replication.recommendations_upsert_batch,
-    "tickets_partial_upsert": replication.tickets_partial_upsert,
-    "reviews_partial_upsert": replication.reviews_partial_upsert,
+    "sessions_upsert_batch": loads.sessions_upsert_batch,
+    "events_upsert_batch": loads.events_upsert_batch,
+    "recommendations_upsert_batch": loads.recommendations_upsert_batch,
+    "tickets_partial_upsert": loads.tickets_partial_upsert,
+    "reviews_partial_upsert": loads.reviews_partial_upsert,
     # marts
     "support_stats_mart": marts.support_stats_mart,
     "user_activity_mart": marts.user_activity_mart,

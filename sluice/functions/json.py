@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +72,22 @@ def json_field_number(c: Column, path: str) -> Column:
     kind = F.schema_of_variant(v)
     numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
     return F.when(numeric, F.try_variant_get(v, "$", "double"))
+
+
+def same_json(a: str | None, b: str | None) -> bool:
+    """Whether two texts hold the same JSON value: 1 is 1e0, but true is not 1."""
+    number = lambda text: ("number", Decimal(text))
+    try:
+        return json.loads(a, parse_int=number, parse_float=number) == json.loads(b, parse_int=number, parse_float=number)
+    except (TypeError, ValueError):
+        return False
+
+
+def json_equal(a: Column, b: Column) -> Column:
+    """Whether two JSON texts are equal by value; NULL equals NULL. Only texts that
+    differ are parsed."""
+    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([same_json(x, y) for x, y in zip(left, right)], dtype=bool)
+
+    differ = ~a.eqNullSafe(b)
+    return ~differ | F.pandas_udf(compare, "boolean")(F.when(differ, a), F.when(differ, b))

@@ -1,7 +1,7 @@
 """Load strategies as pure functions returning the new table contents.
 
-Writers store the result (see sluice.operators.sinks); keeping the merge
-itself a DataFrame expression lets it be checked and planned like any query.
+`sluice.operators.sinks` stores the result; keeping the merge itself a DataFrame
+expression lets it be checked and planned like any query.
 """
 
 from __future__ import annotations
@@ -24,45 +24,13 @@ def replace_window(current: DataFrame, batch: DataFrame, column: str,
     return kept.unionByName(batch.select(*current.columns))
 
 
-def upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str],
-           null_safe: bool = False) -> DataFrame:
-    """Insert new keys and replace matched rows whole, unconditionally: an
-    older batch row still wins and its NULLs overwrite. The batch must hold
-    one row per key. Stored rows with keys absent from the batch stay. With
-    null_safe, a NULL key matches a NULL key (a group key rather than an
-    identifier)."""
-    keys = list(keys)
-    if null_safe:
-        b = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(b[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        kept = current.join(b, on=cond, how="left_anti")
-    else:
-        kept = current.join(batch.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(batch.select(*current.columns))
-
-
-def upsert_partial(current: DataFrame, batch: DataFrame, keys: Sequence[str],
-                   update_cols: Sequence[str]) -> DataFrame:
-    """As upsert, but a matched row takes only update_cols from the batch
-    (NULLs included) and keeps its other columns. Unmatched batch rows are
-    inserted whole. Merging the same batch twice changes nothing."""
-    keys = list(keys)
-    cur = current.withColumn("_in_current", F.lit(True))
-    new = batch.select(*current.columns).withColumn("_in_batch", F.lit(True))
-    cur = cur.select(*[F.col(c).alias(c if c in keys else f"_c_{c}") for c in cur.columns])
-    new = new.select(*[F.col(c).alias(c if c in keys else f"_b_{c}") for c in new.columns])
-    joined = cur.join(new, on=keys, how="full_outer")
-    in_batch = F.coalesce(F.col("_b__in_batch"), F.lit(False))
-    in_current = F.coalesce(F.col("_c__in_current"), F.lit(False))
-    out = []
-    for name in current.columns:
-        if name in keys:
-            out.append(F.col(name))
-        elif name in update_cols:
-            out.append(F.when(in_batch, F.col(f"_b_{name}")).otherwise(F.col(f"_c_{name}")).alias(name))
-        else:
-            out.append(F.when(in_current, F.col(f"_c_{name}")).otherwise(F.col(f"_b_{name}")).alias(name))
-    return joined.select(*out)
+def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Upsert by one full join: matched rows take the batch's columns, NULLs
+    included, but for those in `keep`. Where `stored` is bucketed by the key, only
+    the batch moves."""
+    s, b = stored.alias("s"), batch.select(*stored.columns, F.lit(True).alias("_new")).alias("b")
+    new, old = F.col("b._new").isNotNull(), F.col(f"s.{key}").isNotNull()
+    def pick(name: str) -> Column:
+        from_stored = old if name in keep else ~new
+        return F.when(from_stored, F.col(f"s.{name}")).otherwise(F.col(f"b.{name}")).alias(name)
+    return s.join(b, F.col(f"s.{key}") == F.col(f"b.{key}"), "full_outer").select(*map(pick, stored.columns))

@@ -1,27 +1,18 @@
-"""Writing tables: append, full refresh, merges and multi-table commits.
+"""Tables that change together.
 
-A `TableStore` keeps Parquet tables under one root folder. Every commit
-writes its new data into folders of its own and then publishes one small
-manifest file naming, per table, the data folders that make it up. Readers
-only follow published manifests, so
+Spark writes each table as plain Parquet folders that never change. The file
+`current.json` names the folders that make up each table; a load writes its new
+folders first and then swaps this one file. Readers see all tables of a load or
+none, a stopped load leaves the old ones, and nothing is overwritten or deleted.
 
-- a refresh or merge never overwrites the files it reads from;
-- several tables change together or not at all (one manifest);
-- a stopped job leaves no half-written table, and a rerun can tell from
-  the manifest labels which runs or stream batches are already committed.
+`current.json` holds, by table, its columns and its folders, each with an SQL
+condition where only some of its rows count. So another tool reads a table as
+these folders; replicas, marts and reloaded tables are a single folder without
+condition. It also holds notes of the loads that are done, which are swapped
+together with the tables.
 
-Three table layouts keep commits proportional to what changed:
-
-- keyed tables (`upsert`): a commit writes only its batch, tagged with the
-  commit number; a read keeps the latest row per key, and `compact` folds
-  the parts into one;
-- date-folder tables (`window`): one folder per date, so replacing every
-  row from a start date on drops and adds whole folders;
-- staged rows (`stage_by_date`, `stage_upserts`): written once by one job
-  and referenced by later commits, as a replay of many runs needs.
-
-Files go through the Hadoop FileSystem API, so the root may be on HDFS or
-an object store as well as a local disk.
+One writer at a time may publish. Folders that `current.json` no longer names can
+be removed once no reader uses them.
 """
 
 from __future__ import annotations
@@ -29,318 +20,184 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-_COMMITS = "_commits"
-_DATA = "data"
-
-
-@dataclass(frozen=True)
-class StagedByDate:
-    """Rows written once under a store, one folder per date; commits may
-    reference any subset of the folders without copying them."""
-    schema: str
-    parts: tuple[tuple[str, str | None], ...]
-
-
-@dataclass(frozen=True)
-class StagedRows:
-    """Rows written once under a store for a later commit to reference."""
-    schema: str
-    path: str
-
-
-@dataclass(frozen=True)
-class StagedUpsert:
-    """Rows of one future upsert commit, written ahead with `_seq` set to
-    the number that commit will get; the commit only references them."""
-    schema: str
-    paths: tuple[str, ...]
-    seq: int
-
-
-def _fields(schema: str) -> dict[str, str]:
-    return {f.name: f.dataType.simpleString() for f in T.StructType.fromJson(json.loads(schema)).fields}
-
-
-class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._io = jvm.org.apache.commons.io.IOUtils
-        self._cached: tuple[int, dict] | None = None
-
-    # --- published state ---------------------------------------------------
-
-    def _commit_path(self, n: int) -> str:
-        return f"{self.root}/{_COMMITS}/{n:09d}.json"
-
-    def latest(self) -> int:
-        """Number of the last published commit, 0 when there is none."""
-        folder = self._Path(f"{self.root}/{_COMMITS}")
-        if not self._fs.exists(folder):
-            return 0
-        names = [s.getPath().getName() for s in self._fs.listStatus(folder)]
-        done = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
-        return max(done, default=0)
-
-    def manifest(self, n: int | None = None) -> dict:
-        n = self.latest() if n is None else n
-        if n == 0:
-            return {"tables": {}, "labels": []}
-        if self._cached is not None and self._cached[0] == n:
-            return self._cached[1]
-        stream = self._fs.open(self._Path(self._commit_path(n)))
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sluice.operators.merge import merge_by_key
+
+POINTER = "current.json"
+# A folder of Parquet files: `path` and `schema`, and where they apply `where` (rows
+# that count), `dates` (column, first day, day before which it ends), and its layout,
+# `by_date` (column) or `key` and `buckets`.
+Folder = dict
+
+
+class PublishedTables:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """`buckets` is the number of files of newly keyed tables, by default the
+        cluster's parallelism; a large table needs about one per 256 MB."""
+        self.spark, self.root = spark, root.rstrip("/")
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    # --- what readers see
+
+    def current(self) -> dict:
+        """Tables and notes as last published."""
+        path = self._hadoop.Path(f"{self.root}/{POINTER}")
+        files = path.getFileSystem(self._conf)
+        if not files.exists(path):
+            return {"tables": {}, "notes": {}}
+        stream = files.open(path)
         try:
-            raw = bytes(self._io.toByteArray(stream))
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
-        manifest = json.loads(raw.decode("utf-8"))
-        self._cached = (n, manifest)
-        return manifest
-
-    def labels(self) -> set[str]:
-        """Labels of every published commit (run dates, batch ids, ...)."""
-        return set(self.manifest()["labels"])
 
     def has(self, name: str) -> bool:
-        return name in self.manifest()["tables"]
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """A table as of the last commit; empty (with `schema`) if it was
-        never written."""
-        entry = self.manifest()["tables"].get(name)
-        if entry is None:
-            if schema is None:
-                raise KeyError(f"table {name} has never been committed")
-            return self.spark.createDataFrame([], schema)
-        stored = T.StructType.fromJson(json.loads(entry["schema"]))
-        if not entry["parts"]:
-            return self.spark.createDataFrame([], stored)
-        if "keys" in entry:
-            return self._resolve(entry, stored)
-        return self.spark.read.schema(stored).parquet(*entry["parts"])
-
-    def _resolve(self, entry: dict, schema: T.StructType) -> DataFrame:
-        """A keyed table: every upsert wrote its batch as a part tagged with
-        its commit number `_seq`. Per key, columns in `keep` come from the
-        first commit that wrote the key, the others from the latest one.
-        One aggregation over struct picks, merged before the shuffle, so a
-        busy key costs one row per partition."""
-        from pyspark.sql import functions as F
-        keys, keep = entry["keys"], set(entry["keep"])
-        with_seq = T.StructType(schema.fields + [T.StructField("_seq", T.LongType())])
-        rows = self.spark.read.schema(with_seq).parquet(*entry["parts"])
-        values = [f.name for f in schema.fields if f.name not in keys]
-        aggs = [F.max(F.struct("_seq", *values)).alias("_last")]
-        if keep:
-            aggs.append(F.min(F.struct("_seq", *[v for v in values if v in keep])).alias("_first"))
-        merged = rows.groupBy(*keys).agg(*aggs)
-        return merged.select(*[F.col(f.name) if f.name in keys else
-                               F.col(f"_first.{f.name}" if f.name in keep else f"_last.{f.name}").alias(f.name)
-                               for f in schema.fields])
-
-    # --- commits -------------------------------------------------------------
-
-    def commit(self, replace: Mapping[str, DataFrame | StagedRows] | None = None,
-               append: Mapping[str, DataFrame | StagedRows] | None = None,
-               window: Mapping[str, tuple[DataFrame | StagedByDate, str, str]] | None = None,
-               upsert: Mapping[str, tuple[DataFrame | StagedUpsert, Sequence[str], Sequence[str]]] | None = None,
-               label: str | None = None) -> int:
-        """Write the given tables and publish them in one step: `replace`
-        tables get exactly the new rows (an empty frame empties them),
-        `append` tables get the new rows added, `window` tables (given as
-        (batch, column, start)) lose every row with column >= start and get
-        the batch, and `upsert` tables (given as (batch, keys, keep)) get
-        the batch merged by key: matched rows take the batch values except
-        for the `keep` columns. An upsert writes only its batch; readers
-        resolve the latest row per key (see `compact`). Returns the commit
-        number."""
-        replace, append, window = dict(replace or {}), dict(append or {}), dict(window or {})
-        upsert = dict(upsert or {})
-        base = self.latest()
-        state = self.manifest(base)
-        tables = dict(state["tables"])
-        token = uuid.uuid4().hex[:12]
-        seq = iter(range(1_000_000))
-
-        def folder(name: str) -> str:
-            return f"{self.root}/{_DATA}/{base + 1:09d}-{token}/{name}/{next(seq)}"
-
-        for name, df in list(replace.items()) + list(append.items()):
-            if isinstance(df, StagedRows):
-                path, schema_json = df.path, df.schema
+        return name in self.current()["tables"]
+
+    def note(self, name: str) -> str | int | None:
+        return self.current()["notes"].get(name)
+
+    def folders(self, name: str) -> list[Folder]:
+        return self.current()["tables"].get(name, {"folders": []})["folders"]
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of a table; none (with `schema`) if it was never published."""
+        table = self.current()["tables"].get(name)
+        if table:
+            return self.rows(table["folders"], table["columns"])
+        if schema is None:
+            raise KeyError(f"table {name} has never been published")
+        return self.spark.createDataFrame([], schema)
+
+    def rows(self, folders: Sequence[Folder], columns: Sequence[str]) -> DataFrame:
+        """Rows of `folders` that count. Alike folders are scanned together."""
+        scans: list[tuple[dict, list[str]]] = []
+        for folder in folders:
+            rule = {x: folder.get(x) for x in ("schema", "by_date", "where", "dates")}
+            same = next((paths for known, paths in scans if known == rule and folder["path"] not in paths), None)
+            if same is None:
+                scans.append((rule, [folder["path"]]))
             else:
-                path, schema_json = folder(name), df.schema.json()
-                df.write.mode("errorifexists").parquet(path)
-            stored = tables.get(name) if name in append else None
-            if stored is None:
-                tables[name] = {"schema": schema_json, "parts": [path]}
-                continue
-            if "keys" in stored:
-                raise ValueError(f"table {name} is keyed; upsert its rows")
-            if _fields(stored["schema"]) != _fields(schema_json):
+                same.append(folder["path"])
+        parts = []
+        for rule, paths in scans:
+            base = f"{self.root}/{paths[0].split('/')[0]}"
+            rows = self.spark.read.schema(StructType.fromJson(rule["schema"])).option("basePath", base).parquet(
+                *(f"{self.root}/{x}" for x in paths))
+            if rule["where"]:
+                rows = rows.where(rule["where"])
+            if rule["dates"]:
+                column, first, end = rule["dates"]
+                if first:
+                    rows = rows.where(F.col(column) >= F.lit(first).cast("date"))
+                if end:
+                    rows = rows.where(F.col(column).isNull() | (F.col(column) < F.lit(end).cast("date")))
+            parts.append(rows.select(*columns))
+        return reduce(DataFrame.union, parts)
+
+    # --- loads
+
+    def write(self, name: str, rows: DataFrame, by_date: str | None = None) -> Folder:
+        """A new folder for a table, which no reader sees yet; with `by_date`, one
+        sub-folder for each date of that column, so that reloads and readers skip
+        dates."""
+        path = f"{name}/load={uuid.uuid4()}"
+        writer = rows.write
+        if by_date:
+            # By date and then by all columns, so that a date has few files and a
+            # large one is still written by several tasks.
+            others = [c for c in rows.columns if c != by_date]
+            writer = rows.repartitionByRange(by_date, *others).write.partitionBy(by_date)
+        writer.parquet(f"{self.root}/{path}")
+        return {"path": path, "schema": rows.schema.jsonValue(), **({"by_date": by_date} if by_date else {})}
+
+    def appended(self, name: str, new: Folder) -> list[Folder]:
+        """The table with the rows of `new` added, without a check for copies."""
+        return [*self.folders(name), new]
+
+    def window_replaced(self, name: str, new: Folder, column: str, start: str) -> list[Folder]:
+        """The table without its rows dated on or after `start`, and with those of
+        `new`. Rows without a date stay. Nothing stored is read or written: its
+        folders just end earlier, and folders written by date are skipped from there."""
+        kept, added = [], {**new, "dates": [column, start, None]}
+        for folder in self.folders(name):
+            _, first, end = folder.get("dates", (column, None, None))
+            if folder["path"] == new["path"] and first and first <= start and not end:
+                added = folder  # its rows from `start` on are those of `new`
+            elif not first or first < start:
+                kept.append({**folder, "dates": [column, first, min(end or start, start)]})
+        return [*kept, added]
+
+    def upserted(self, name: str, batch: DataFrame, key: str, keep: Sequence[str] = ()) -> list[Folder]:
+        """The table with `batch` (one row a key) merged: new keys are added, known
+        ones take all columns of the batch but those in `keep`.
+
+        Files are bucketed and sorted by the key. Only the batch is shuffled, to the
+        buckets that its rows belong to; each is merged with its stored rows and
+        written as a new file."""
+        stored = self.folders(name)
+        buckets = self.buckets
+        if not stored:
+            merged = batch.repartition(buckets, key)
+        elif len(stored) == 1 and stored[0].get("key") == key:
+            buckets = stored[0]["buckets"]
+            merged = merge_by_key(self._bucketed(stored[0]), batch, key, keep)
+        else:  # laid out by key from now on
+            merged = merge_by_key(self.read(name).repartition(buckets, key), batch, key, keep)
+        path, table = f"{name}/load={uuid.uuid4()}", f"sluice_{uuid.uuid4().hex}"
+        # Only the catalog knows buckets. The entry goes again, the files stay.
+        merged.write.bucketBy(buckets, key).sortBy(key).option("path", f"{self.root}/{path}").saveAsTable(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return [{"path": path, "schema": batch.schema.jsonValue(), "key": key, "buckets": buckets}]
+
+    def _bucketed(self, folder: Folder) -> DataFrame:
+        """A keyed folder as a scan that knows its layout."""
+        fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in StructType.fromJson(folder["schema"]))
+        table = f"sluice_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet CLUSTERED BY (`{folder['key']}`) SORTED BY "
+                       f"(`{folder['key']}`) INTO {folder['buckets']} BUCKETS LOCATION '{self.root}/{folder['path']}'")
+        rows = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return rows
+
+    def publish(self, tables: Mapping[str, Sequence[Folder]], notes: Mapping[str, str | int] | None = None,
+                columns: Mapping[str, Sequence[str]] | None = None) -> None:
+        """Make all given tables current at once, with notes of the load. A table
+        has the columns of its first folder, or those given for it; every folder
+        must have them with the same types."""
+        now = self.current()
+        for name, folders in tables.items():
+            fields = [{x["name"]: x["type"] for x in folder["schema"]["fields"]} for folder in folders]
+            names = list((columns or {}).get(name) or fields[0])
+            if any(x.get(c) != fields[0].get(c) for x in fields for c in names) or None in map(fields[0].get, names):
                 raise ValueError(f"rows for table {name} have other columns or types than it")
-            tables[name] = {**stored, "parts": stored["parts"] + [path]}
-        for name, (batch, column, start) in window.items():
-            tables[name] = self._window_replace(tables.get(name), batch, column, start, folder)
-        for name, (batch, keys, keep) in upsert.items():
-            from pyspark.sql import functions as F
-            previous = tables.get(name)
-            parts = previous["parts"] if previous and "keys" in previous else []
-            if previous and "keys" not in previous and previous["parts"]:
-                raise ValueError(f"table {name} is not keyed; replace it with a keyed upsert first")
-            if isinstance(batch, StagedUpsert):
-                if batch.seq != base + 1:
-                    raise RuntimeError(f"staged rows carry version {batch.seq}, commit is {base + 1}")
-                schema_json, new_parts = batch.schema, list(batch.paths)
-            else:
-                path = folder(name)
-                batch.withColumn("_seq", F.lit(base + 1).cast("long")).write.mode("errorifexists").parquet(path)
-                schema_json, new_parts = batch.schema.json(), [path]
-            tables[name] = {"schema": schema_json, "parts": parts + new_parts,
-                            "keys": list(keys), "keep": list(keep)}
-        labels = state["labels"] + ([label] if label is not None else [])
-        self._publish(base + 1, {"tables": tables, "labels": labels})
-        return base + 1
-
-    def _window_replace(self, entry: dict | None, batch: DataFrame, column: str, start: str,
-                        folder) -> dict:
-        """The batch is written partitioned by `column` (a DATE column), so
-        every part holds one date, known from its folder name. Parts dated
-        on or after start are dropped, earlier or NULL-dated parts are kept,
-        and nothing already stored is read or rewritten: a daily reload
-        costs its window, not the table. Parts written otherwise (a full
-        refresh or an append) are split by date once, on first use, and only
-        their rows before start are written."""
-        from pyspark.sql import functions as F
-        if entry:
-            schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        elif isinstance(batch, StagedByDate):
-            schema = T.StructType.fromJson(json.loads(batch.schema))
-        else:
-            schema = batch.schema
-        dates = dict((entry or {}).get("dates", {}))
-        parts = list((entry or {}).get("parts", []))
-        if undated := [p for p in parts if p not in dates]:
-            before = F.col(column).isNull() | (F.col(column) < F.lit(start).cast("date"))
-            rows = self.spark.read.schema(schema).parquet(*undated).where(before)
-            dates |= self._write_by_date(rows, column, folder("split"))
-            parts = [p for p in dates if p not in undated]
-        kept = [p for p in parts if dates[p] is None or dates[p] < start]
-        if isinstance(batch, StagedByDate):
-            new_parts = [(p, v) for p, v in batch.parts if v is not None and v >= start]
-        else:
-            rows = batch.select(*schema.fieldNames()).where(F.col(column) >= F.lit(start).cast("date"))
-            new_parts = self._write_by_date(rows, column, folder("batch"))
-        for path, value in new_parts:
-            dates[path] = value
-            kept.append(path)
-        return {"schema": schema.json(), "parts": kept,
-                "dates": {p: dates[p] for p in kept}}
-
-    def stage(self, df: DataFrame) -> StagedRows:
-        """Write rows once, for a later commit to reference without copying
-        (see `read_staged` to build other tables from them first)."""
-        path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        return StagedRows(df.schema.json(), path)
-
-    def read_staged(self, staged: StagedRows) -> DataFrame:
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(staged.schema))).parquet(staged.path)
-
-    def stage_by_date(self, df: DataFrame, column: str) -> StagedByDate:
-        """Write rows once, one folder per date of `column`, for later
-        commits to reference (see commit's `window`)."""
-        path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
-        return StagedByDate(df.schema.json(), tuple(self._write_by_date(df, column, path)))
-
-    def stage_upserts(self, df: DataFrame, run_col: str, runs: list[str]) -> list[StagedUpsert]:
-        """Write the rows of several future upsert commits in one job. Row
-        `run_col` names its run; runs are committed in the given order, the
-        i-th as commit latest() + 1 + i, so its rows get that `_seq`."""
-        from pyspark.sql import functions as F
-        base = self.latest()
-        order = F.create_map(*[x for i, r in enumerate(runs) for x in (F.lit(r), F.lit(base + 1 + i))])
-        path = f"{self.root}/{_DATA}/staged-{uuid.uuid4().hex[:12]}"
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.withColumn("_seq", order[F.col(run_col)].cast("long"))
-        # By key too, so that a large run is written by several tasks.
-        spread = rows.repartitionByRange(n, run_col, *[c for c in df.columns if c != run_col][:1])
-        spread.write.partitionBy(run_col).mode("errorifexists").parquet(path)
-        schema = df.drop(run_col).schema.json()
-        present = {st.getPath().getName() for st in self._fs.listStatus(self._Path(path)) if st.isDirectory()}
-        staged = []
-        for i, r in enumerate(runs):
-            folder = f"{run_col}={r}"
-            paths = (f"{path}/{folder}",) if folder in present else ()
-            staged.append(StagedUpsert(schema, paths, base + 1 + i))
-        return staged
-
-    def _write_by_date(self, df: DataFrame, column: str, path: str) -> list[tuple[str, str | None]]:
-        """Write df with one sub-folder per date of `column` (the column stays
-        in the files) and return (folder, date or None) pairs."""
-        from pyspark.sql import functions as F
-        # Range partitioning on (date, every column) gives each task a few
-        # contiguous dates, so a folder gets few files, while a date holding
-        # many rows is still split over several tasks.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = df.repartitionByRange(n, F.col(column), *[F.col(c) for c in df.columns if c != column])
-        ranged.withColumn("_date", F.col(column).cast("string")).write.partitionBy("_date") \
-            .mode("errorifexists").parquet(path)
-        out = []
-        for status in self._fs.listStatus(self._Path(path)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("_date="):
-                value = name[len("_date="):]
-                out.append((f"{path}/{name}", None if value == "__HIVE_DEFAULT_PARTITION__" else value))
-        return out
-
-    def compact(self, name: str, label: str | None = None) -> int:
-        """Rewrite a keyed table as one part holding its resolved rows, so
-        reads stop merging the parts of earlier upserts."""
-        from pyspark.sql import functions as F
-        base = self.latest()
-        state = self.manifest(base)
-        entry = state["tables"][name]
-        if "keys" not in entry or len(entry["parts"]) <= 1:
-            return base
-        path = f"{self.root}/{_DATA}/{base + 1:09d}-{uuid.uuid4().hex[:12]}/{name}/compacted"
-        self.read(name).withColumn("_seq", F.lit(0).cast("long")).write.mode("errorifexists").parquet(path)
-        tables = dict(state["tables"])
-        tables[name] = {**entry, "parts": [path]}
-        labels = state["labels"] + ([label] if label is not None else [])
-        self._publish(base + 1, {"tables": tables, "labels": labels})
-        return base + 1
-
-    def _publish(self, n: int, manifest: dict) -> None:
-        final = self._Path(self._commit_path(n))
-        if self._fs.exists(final):
-            raise RuntimeError(f"commit {n} was published by another writer")
-        tmp = self._Path(f"{self.root}/{_COMMITS}/.{n:09d}-{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
+            now["tables"][name] = {"columns": names, "folders": list(folders)}
+        now["notes"] |= notes or {}
+        self._swap(json.dumps(now, indent=1))
+
+    def refresh(self, tables: Mapping[str, DataFrame], notes: Mapping[str, str | int] | None = None) -> None:
+        """Replace whole tables together; an empty frame empties its table."""
+        self.publish({name: [self.write(name, rows)] for name, rows in tables.items()}, notes)
+
+    def _swap(self, text: str) -> None:
+        folder = self._hadoop.Path(self.root)
+        files = folder.getFileSystem(self._conf)
+        new = self._hadoop.Path(f"{self.root}/.{uuid.uuid4().hex}.json")
+        out = files.create(new, False)
         try:
-            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+            out.write(bytearray(text.encode()))
         finally:
             out.close()
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"could not publish commit {n}")
-        self._cached = (n, manifest)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Plain append by name to a Parquet folder: no duplicate check, so a
-    rerun adds the rows again."""
-    df.write.mode("append").parquet(path)
-
-
-def append_by_position(df: DataFrame, target_columns: list[str], path: str) -> None:
-    """Append taking columns by position, as an insert without a column
-    list does."""
-    df.toDF(*target_columns).write.mode("append").parquet(path)
+        # This rename replaces the old file in one step.
+        rename = self._hadoop.Options.Rename
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(files.makeQualified(folder).toUri(), self._conf).rename(
+            files.makeQualified(new), files.makeQualified(self._hadoop.Path(f"{self.root}/{POINTER}")), options)

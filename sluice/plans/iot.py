@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from sluice.functions.times import (
@@ -28,6 +29,7 @@ from sluice.sources.tables import read_table
 READINGS = "readings"
 CALENDAR_COLUMNS = ["id", "noted_date", "temp", "room_id"]
 EXPORT_COLUMNS = ["id", "room_id", "noted_date", "temp", "out_in"]
+READINGS_SCHEMA = StructType([StructField(c, DoubleType() if c == "temp" else StringType()) for c in EXPORT_COLUMNS])
 
 
 # --- cleaning -------------------------------------------------------------

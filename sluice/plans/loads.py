@@ -1,21 +1,21 @@
-"""The loading jobs: each writes its tables through a TableStore commit.
+"""The loading jobs. Each writes its tables as new folders and publishes them
+together (see `sluice.operators.sinks`), so that a stopped job changes nothing.
 
 - pets load: pets of new files appended, invalid files quarantined;
-- daily extremes load: thresholds and trimmed calendar rows appended in one
-  commit;
+- daily extremes load: thresholds and trimmed calendar rows appended together;
 - full load: the calendar replaced by the freshly cleaned, trimmed rows;
-- incremental load and its daily replay: the trailing date window deleted
-  and refilled, one commit per run date, resumable at the first run not
-  committed;
-- replication run: five collections merged into five replica tables in one
-  commit; the session replay advances its cursor day by day;
-- nutrition ingest: daily values upserted, foods appended with ids after
-  the table's maximum, their nutrient and micro rows with them.
-
-`run_jobs` runs any of them for one date on a store that lasts from day to day.
-
-The `(spark, data_dir)` entry points run a job into a fresh store under the
-session's work folder and return what it committed.
+- incremental load and its daily replay: the trailing date window deleted and
+  refilled;
+- replication run: five collections merged into five replicas; the session replay
+  advances its cursor day by day;
+- marts: both summary tables rebuilt from the replicas;
+- nutrition ingest: daily values upserted, foods appended with ids after the
+  table's maximum, their nutrient and micro rows with them.
+
+`run_jobs` runs any of them for one date on tables that last from day to day.
+
+The `(spark, data_dir)` entry points run a job into a fresh folder under the
+session's work folder and return what it published.
 """
 
 from __future__ import annotations
@@ -24,28 +24,26 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from sluice.functions.json import json_equal
 from sluice.functions.times import insert_time, parse_doc_time
 from sluice.operators.cleaning import drop_incomplete
 from sluice.operators.ranking import pick_by_order
-from sluice.operators.sinks import StagedRows, TableStore
+from sluice.operators.sinks import Folder, PublishedTables
 from sluice.plans import iot, marts, nutrition, pets, replication
 from sluice.session import fresh_dir, work_dir
-from sluice.sources.collections import ALL, SESSIONS, TICKETS, read_collection, read_collection_json
+from sluice.sources.collections import (
+    ALL, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, CollectionSpec, read_collection, read_collection_json)
 from sluice.sources.csv import read_readings_csv
 from sluice.sources.documents import read_landed
 from sluice.sources.tables import read_table
 
 CALENDAR = "iot_temperature_calendar"
 THRESHOLDS = "iot_temperature_thresholds"
-CALENDAR_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("room_id", T.StringType()),
-    T.StructField("noted_date", T.DateType()), T.StructField("temp", T.DoubleType()),
-    T.StructField("out_in", T.StringType())])
 REPLICA_TABLES = {
     "sessions": "user_sessions", "events": "event_logs", "tickets": "support_tickets",
     "recommendations": "user_recommendations", "reviews": "moderation_queue",
@@ -62,13 +60,15 @@ LOADED_FILES_SCHEMA = T.StructType([
 ROW_COUNTS = "table_row_counts"
 
 
-def _days(first: str, last: str) -> list[str]:
-    d, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    out = []
-    while d <= end:
-        out.append(d.isoformat())
-        d += dt.timedelta(days=1)
-    return out
+def fresh_tables(spark: SparkSession, label: str) -> PublishedTables:
+    return PublishedTables(spark, fresh_dir(spark, label))
+
+
+def _days(first: str, last: str, after: str | None = None) -> list[str]:
+    """Days from `first` to `last`, those up to `after` left out."""
+    span = (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)).days + 1
+    days = [(dt.date.fromisoformat(first) + dt.timedelta(days=i)).isoformat() for i in range(span)]
+    return [d for d in days if after is None or d > after]
 
 
 def _window_start(run_date: str, days: int) -> str:
@@ -82,164 +82,147 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _table_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
-    """Rows of each table, 0 for one that was never written."""
-    out = store.spark.createDataFrame([], "table_name string, _one int")
-    for n in names:
-        if store.has(n):
-            out = out.unionByName(store.read(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("_one")))
-    counts = out.groupBy("table_name").agg(F.count("_one").alias("rows"))
-    names_df = store.spark.createDataFrame([(n,) for n in names], "table_name string")
-    return names_df.join(counts, "table_name", "left").fillna({"rows": 0})
+def _table_counts(tables: PublishedTables, names: Sequence[str]) -> DataFrame:
+    """Rows of each table, 0 for one that was never published."""
+    empty = tables.spark.createDataFrame([(n, 0) for n in names], "table_name string, rows long")
+    counts = [tables.read(n).agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+              for n in names if tables.has(n)]
+    return reduce(DataFrame.union, counts, empty).groupBy("table_name").agg(F.sum("rows").alias("rows"))
 
 
 # --- temperature calendar -------------------------------------------------
 
 def _without_side(rows: DataFrame) -> DataFrame:
     """Calendar rows of the loads that don't write `out_in`: it is NULL."""
-    return rows.withColumn("out_in", F.lit(None).cast("string")).select(*CALENDAR_SCHEMA.fieldNames())
+    return rows.withColumn("out_in", F.lit(None).cast("string")).select(*iot.EXPORT_COLUMNS)
+
 
+def calendar_folder(tables: PublishedTables, rows: DataFrame) -> Folder:
+    return tables.write(CALENDAR, rows.select(*iot.EXPORT_COLUMNS), by_date="noted_date")
 
-def load_daily_extremes(store: TableStore, readings: DataFrame, label: str | None = None) -> int:
-    """Append the ten extreme rows and the trimmed calendar rows together.
-    The export is cleaned and trimmed once: the trimmed rows are staged, the
-    extremes are computed from them, and the commit references both."""
-    staged = store.stage(iot.trimmed_readings(readings).select(*iot.EXPORT_COLUMNS))
-    extremes = iot.extreme_days(store.read_staged(staged))
-    return store.commit(append={THRESHOLDS: extremes, CALENDAR: staged}, label=label)
 
+def load_daily_extremes(tables: PublishedTables, trimmed: Folder, notes: Mapping | None = None) -> None:
+    """Append the ten extreme rows and all trimmed rows (see `calendar_folder`)
+    together. The thresholds take their columns by position, as the export has them."""
+    extremes = iot.extreme_days(tables.rows([trimmed], iot.EXPORT_COLUMNS))
+    stored = tables.current()["tables"].get(THRESHOLDS, {"columns": iot.EXPORT_COLUMNS})["columns"]
+    new = tables.write(THRESHOLDS, extremes.toDF(*stored))
+    tables.publish({THRESHOLDS: tables.appended(THRESHOLDS, new), CALENDAR: tables.appended(CALENDAR, trimmed)}, notes,
+                   {CALENDAR: iot.EXPORT_COLUMNS})
 
-def load_full(store: TableStore, readings: DataFrame, label: str | None = None) -> int:
-    """Replace the calendar with the full reload; publishes only a complete
-    table, and an empty result leaves it empty."""
-    return store.commit(replace={CALENDAR: _without_side(iot.full_load_rows(readings))}, label=label)
 
+def load_full(tables: PublishedTables, readings: DataFrame, notes: Mapping | None = None) -> None:
+    """Replace the calendar with the full reload; an empty result leaves it empty."""
+    tables.publish({CALENDAR: [calendar_folder(tables, _without_side(iot.full_load_rows(readings)))]}, notes)
 
-def load_incremental(store: TableStore, readings: DataFrame, run_date: str, days: int = 3,
-                     label: str | None = None) -> int:
-    """Delete the window from run_date - days on and insert the batch, in
-    one commit, labelled with the table and the run date by default."""
-    batch = _without_side(iot.incremental_batch(readings, run_date, days))
+
+def load_incremental(tables: PublishedTables, batch: Folder, run_date: str, days: int = 3,
+                     notes: Mapping | None = None) -> None:
+    """Delete the window from run_date - days on and insert the rows that `batch`
+    has there."""
     start = _window_start(run_date, days)
-    return store.commit(window={CALENDAR: (batch, "noted_date", start)},
-                        label=label or f"{CALENDAR}:{run_date}")
-
-
-def replay_incremental(store: TableStore, readings: DataFrame, first: str, last: str,
-                       days: int = 3) -> None:
-    """One incremental run per day, each on the table the previous run
-    committed. Runs already committed are skipped, so a stopped replay
-    resumes where it stopped. The cleaned, trimmed rows of the readings
-    snapshot are computed and written once and shared by every run."""
-    done = store.labels()
-    runs = [d for d in _days(first, last) if f"{CALENDAR}:{d}" not in done]
-    if not runs:
-        return
-    # Written once, one folder per date; each run's batch is the folders
-    # dated from its window start on, referenced without copying.
-    staged = store.stage_by_date(_without_side(iot.trimmed_readings(readings)), "noted_date")
-    for run_date in runs:
-        start = _window_start(run_date, days)
-        store.commit(window={CALENDAR: (staged, "noted_date", start)}, label=f"{CALENDAR}:{run_date}")
+    tables.publish({CALENDAR: tables.window_replaced(CALENDAR, batch, "noted_date", start)}, notes)
+
+
+def replay_incremental(tables: PublishedTables, readings: DataFrame, first: str, last: str, days: int = 3) -> None:
+    """One incremental run per day, each on the table the previous run published;
+    a stopped replay resumes after its last run. The cleaned, trimmed rows of the
+    readings are written once, by date, and each run takes its window from them."""
+    note = "calendar replay"
+    runs = _days(first, last, tables.note(note))
+    if runs:
+        rows = calendar_folder(tables, _without_side(iot.trimmed_readings(readings)))
+        for run_date in runs:
+            load_incremental(tables, rows, run_date, days, {note: run_date})
 
 
 # --- replication ----------------------------------------------------------
 
-def run_replication(store: TableStore, collections: dict[str, DataFrame],
-                    cursors: Mapping[str, str] | None = None, label: str | None = None,
-                    with_ids: bool = False) -> int:
-    """One daily replication: each collection's batch merged into its
-    replica table by its rule, all five published in one commit. Each
-    upsert writes only its batch; `TableStore.compact`, scheduled by itself,
-    folds the batches of a replica into one part. `with_ids` adds the kept
-    document's `_id` to each row."""
+def run_replication(tables: PublishedTables, collections: Mapping[str, DataFrame],
+                    cursors: Mapping[str, str] | None = None, notes: Mapping | None = None,
+                    with_ids: bool = False) -> None:
+    """One daily replication: each collection's batch merged into its replica by
+    its rule, all published together. `with_ids` adds the kept document's `_id`."""
     cursors = cursors or {}
-    new = {}
+    merged = {}
     for spec in ALL:
-        if spec.name not in collections:
-            continue
-        batch = replication.replicate(collections[spec.name], spec,
-                                      cursors.get(spec.name, replication.DEFAULT_CURSOR),
-                                      [*spec.columns, *["_id"] * with_ids])
-        new[REPLICA_TABLES[spec.name]] = (batch, [spec.key], list(spec.keep_on_match))
-    return store.commit(upsert=new, label=label)
-
-
-def replay_sessions(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
-    """Daily session replication over a span: the run of day d sees the
-    versions inserted before d, uses the previous day as its cursor, keeps
-    the newest passing version per session and upserts it into the table
-    the previous run committed.
-
-    All runs' batches are computed in one job: each version is expanded
-    only into the runs that see it (from the day after its insert) and
-    whose cursor it passes (bounded by its own start date), and the newest
-    version per (run, session) is kept. The batches are staged once; each
-    run is then one upsert commit that references its batch, in run order,
-    so a stopped replay resumes at the first run not committed."""
-    table = REPLICA_TABLES["sessions"]
-    done = store.labels()
-    runs = [d for d in _days(first, last) if f"{table}:{d}" not in done]
-    if not runs:
-        return
+        if spec.name in collections:
+            batch = replication.replicate(collections[spec.name], spec, cursors.get(spec.name, replication.DEFAULT_CURSOR),
+                                          [*spec.columns, *["_id"] * with_ids])
+            table = REPLICA_TABLES[spec.name]
+            merged[table] = tables.upserted(table, batch, spec.key, spec.keep_on_match)
+    tables.publish(merged, notes)
+
+
+def session_batches(docs: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """The batches of daily session runs with their `run`: the run of day d sees the
+    versions inserted before d, uses the day before as its cursor and keeps the
+    newest passing version per session.
+
+    Each version is expanded only into the runs that see it (from the day after its
+    insert) and whose cursor it passes (bounded by its own start date)."""
     spec = SESSIONS
     span_end = F.lit(runs[-1]).cast("date")
-    inserted = F.to_date(insert_time(F.col("_id")))
-    # A start text led by a zero-padded date compares with the padded
-    # cursors as that date does, so no run after the day after it passes;
-    # any other text is bounded by the span only. The exact text predicate
-    # below decides in both cases.
+    # A start text led by a zero-padded date compares with the padded cursors as
+    # that date does, so no run after the day after it passes; any other text is
+    # bounded by the span only. The exact text predicate below decides in both cases.
     padded = F.col("start_time").rlike(r"^\d{4}-\d{2}-\d{2}")
     started = F.when(padded, F.substring("start_time", 1, 10).try_cast("date"))
-    lo = F.greatest(F.date_add(inserted, 1), F.lit(runs[0]).cast("date"))
+    lo = F.greatest(F.date_add(F.to_date(insert_time(F.col("_id"))), 1), F.lit(runs[0]).cast("date"))
     hi = F.least(span_end, F.coalesce(F.date_add(started, 2), span_end))
     candidates = (docs.where(F.col(spec.key).isNotNull() & F.col("start_time").isNotNull())
-                  .withColumn("_run", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array()))))
-    cursor = F.date_format(F.date_sub(F.col("_run"), 1), "yyyy-MM-dd")
-    visible = candidates.where(F.col("start_time") > cursor)
-    kept = pick_by_order(visible, [spec.key, "_run"], [F.col(spec.newest_by), F.col("_id")],
+                  .withColumn("run", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array()))))
+    visible = candidates.where(F.col("start_time") > F.date_format(F.date_sub("run", 1), "yyyy-MM-dd"))
+    kept = pick_by_order(visible, [spec.key, "run"], [F.col(spec.newest_by), F.col("_id")],
                          [c for c in spec.source_columns if c != spec.key], use_max=True)
-    staged = store.stage_upserts(_with_run(kept, spec), "_run", runs)
-    for run, part in zip(runs, staged):
-        store.commit(upsert={table: (part, [spec.key], [])}, label=f"{table}:{run}")
-
-
-def _with_run(kept: DataFrame, spec) -> DataFrame:
-    """Formatted replica rows of each run's batch, with the run as text."""
-    cols = []
-    for name in spec.columns:
-        c = F.col(name)
-        if name in spec.time_columns:
-            c = parse_doc_time(c)
-        elif name in spec.json_columns:
-            c = F.coalesce(c, F.lit("null"))
-        cols.append(c.alias(name))
-    rows = kept
-    for name in spec.required:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows.select(*cols, F.col("_run").cast("string").alias("_run"))
-
-
-def missed_changes(store: TableStore, collections: Mapping[str, DataFrame]) -> DataFrame:
+    return replication.format_replica(kept, spec, [*spec.columns, "run"])
+
+
+def replay_sessions(tables: PublishedTables, docs: DataFrame, first: str, last: str) -> None:
+    """Daily session replication over a span, each run published before the next;
+    a stopped replay resumes after its last run.
+
+    A row of the replica is current from its run until the next run with the same
+    session. So all runs' rows are written once, with both dates, and each run
+    publishes those that are current on its day."""
+    table, note = REPLICA_TABLES["sessions"], "session replay"
+    runs = _days(first, last, tables.note(note))
+    if not runs:
+        return
+    rows = session_batches(docs, runs)
+    if tables.has(table):
+        rows = rows.unionByName(tables.read(table).withColumn("run", F.lit("0001-01-01").cast("date")))
+    until = F.lead("run").over(Window.partitionBy(SESSIONS.key).orderBy("run"))
+    states = tables.write(table, rows.withColumn("until", until))
+    for run in runs:
+        now = f"run <= DATE'{run}' and coalesce(until > DATE'{run}', true)"
+        tables.publish({table: [{**states, "where": now}]}, {note: run}, {table: SESSIONS.columns})
+
+
+def second_batch(spark: SparkSession, data_dir: str, spec: CollectionSpec) -> DataFrame:
+    """A replica after two runs: one over the documents inserted before March 2026,
+    one over the others, merged by the collection's rule."""
+    docs, tables = read_collection(spark, data_dir, spec), fresh_tables(spark, f"{spec.name}-batches")
+    for part in (replication.inserted_before(docs, replication.SPLIT_EPOCH),
+                 replication.inserted_from(docs, replication.SPLIT_EPOCH)):
+        run_replication(tables, {spec.name: part})
+    return tables.read(REPLICA_TABLES[spec.name])
+
+
+def missed_changes(tables: PublishedTables, collections: Mapping[str, DataFrame]) -> DataFrame:
     """Business keys whose replica row differs from a fresh replication of all
     documents: `missing` from the replica, `extra` in it, or `outdated`. JSON
     columns compare by value."""
-    out = None
+    found = []
     for spec in ALL:
-        def tagged(rows: DataFrame, side: str) -> DataFrame:
-            by_value = lambda c: F.coalesce(F.to_json(F.try_parse_json(c)), F.col(c))
-            row = F.struct(*[by_value(c).alias(c) if c in spec.json_columns else F.col(c) for c in spec.columns])
-            return rows.select(F.col(spec.key).alias("business_key"), F.lit(side).alias("side"), row.alias("row"))
-
-        both = tagged(store.read(REPLICA_TABLES[spec.name]), "kept").unionByName(
-            tagged(replication.replicate(collections[spec.name], spec), "fresh"))
-        pairs = both.groupBy("business_key").agg(*[
-            F.max(F.when(F.col("side") == side, F.col("row"))).alias(side) for side in ("kept", "fresh")])
-        difference = (F.when(F.col("kept").isNull(), "missing").when(F.col("fresh").isNull(), "extra")
-                      .when(~F.col("kept").eqNullSafe(F.col("fresh")), "outdated"))
-        found = pairs.select(F.lit(spec.name).alias("collection"), "business_key", difference.alias("difference"))
-        out = found if out is None else out.unionByName(found)
-    return out.where("difference is not null")
+        kept, fresh = tables.read(REPLICA_TABLES[spec.name]), replication.replicate(collections[spec.name], spec)
+        side = lambda rows, name: rows.select(F.col(spec.key).alias("business_key"), F.struct(*spec.columns).alias(name))
+        pairs = side(kept, "kept").join(side(fresh, "fresh"), "business_key", "full_outer")
+        equal = lambda c: json_equal if c in spec.json_columns else Column.eqNullSafe
+        same = reduce(Column.__and__, [equal(c)(F.col(f"kept.{c}"), F.col(f"fresh.{c}")) for c in spec.columns])
+        difference = F.when(F.col("kept").isNull(), "missing").when(F.col("fresh").isNull(), "extra").when(~same, "outdated")
+        found.append(pairs.select(F.lit(spec.name).alias("collection"), "business_key", difference.alias("difference")))
+    return reduce(DataFrame.unionByName, found).where("difference is not null")
 
 
 # --- marts ------------------------------------------------------------------
@@ -267,91 +250,90 @@ def support_stats_by_day(docs: DataFrame, first: str, last: str) -> DataFrame:
     return marts.support_stats(days, "run_date")
 
 
-def replay_support_stats(store: TableStore, docs: DataFrame, first: str, last: str) -> None:
-    """One commit per day that replaces the support summary and adds it to the
-    history. All summaries are computed and written in one job, which the
-    commits refer to. A stopped replay resumes at the first day not committed."""
-    done = store.labels()
-    runs = [d for d in _days(first, last) if f"{SUPPORT_HISTORY}:{d}" not in done]
+def replay_support_stats(tables: PublishedTables, docs: DataFrame, first: str, last: str) -> None:
+    """Per day, the support summary replaced and added to the history. All summaries
+    are computed and written at once; each day publishes its own. A stopped replay
+    resumes after its last day."""
+    note = "support history"
+    runs = _days(first, last, tables.note(note))
     if not runs:
         return
     history = support_stats_by_day(docs, first, last)
-    staged = store.stage_by_date(history.where(F.col("run_date") >= runs[0]), "run_date")
-    parts, current = dict((day, path) for path, day in staged.parts), history.drop("run_date").schema
+    rows = tables.write(SUPPORT_HISTORY, history.where(F.col("run_date") >= runs[0]), by_date="run_date")
+    earlier = tables.folders(SUPPORT_HISTORY)
     for day in runs:
-        label = f"{SUPPORT_HISTORY}:{day}"
-        if day in parts:
-            store.commit(replace={SUPPORT_STATS: StagedRows(current.json(), parts[day])},
-                         append={SUPPORT_HISTORY: StagedRows(staged.schema, parts[day])}, label=label)
-        else:
-            store.commit(replace={SUPPORT_STATS: store.spark.createDataFrame([], current)},
-                         append={SUPPORT_HISTORY: store.spark.createDataFrame([], history.schema)}, label=label)
+        tables.publish({SUPPORT_STATS: [{**rows, "where": f"run_date = DATE'{day}'"}],
+                        SUPPORT_HISTORY: [*earlier, {**rows, "where": f"run_date <= DATE'{day}'"}]},
+                       {note: day}, {SUPPORT_STATS: history.drop("run_date").columns})
 
 
-def refresh_marts(store: TableStore, sessions: DataFrame, tickets: DataFrame,
-                  fan_out: bool = True, label: str | None = None) -> int:
-    """Rebuild both summary tables from the replicas and replace them in one
-    commit, so readers see either the old pair or the new one."""
-    return store.commit(replace={
-        SUPPORT_STATS: marts.support_stats(tickets),
-        USER_ACTIVITY: marts.user_activity(sessions, fan_out=fan_out)}, label=label)
+def refresh_marts(tables: PublishedTables, fan_out: bool = True, notes: Mapping | None = None) -> None:
+    """Rebuild both summary tables from the replicas; readers see the old pair or
+    the new one."""
+    sessions, tickets = (tables.read(REPLICA_TABLES[x]) for x in ("sessions", "tickets"))
+    tables.refresh({SUPPORT_STATS: marts.support_stats(tickets),
+                    USER_ACTIVITY: marts.user_activity(sessions, fan_out=fan_out)}, notes)
 
 
 # --- landed files -----------------------------------------------------------
 
-def _loaded(docs: DataFrame, source: str) -> DataFrame:
-    return docs.select(F.lit(source).alias("source"), "file_name")
-
-
-def new_files(store: TableStore, docs: DataFrame, source: str) -> DataFrame:
+def new_files(tables: PublishedTables, docs: DataFrame, source: str) -> DataFrame:
     """Landed files of a source that no earlier load has taken in."""
-    known = store.read(LOADED_FILES, LOADED_FILES_SCHEMA).where(F.col("source") == source)
+    known = tables.read(LOADED_FILES, LOADED_FILES_SCHEMA).where(F.col("source") == source)
     return docs.join(known.select("file_name"), "file_name", "left_anti")
 
 
-def load_pets(store: TableStore, docs: DataFrame, label: str | None = None) -> int:
+def _appended(tables: PublishedTables, new: Mapping[str, DataFrame]) -> dict[str, list[Folder]]:
+    return {name: tables.appended(name, tables.write(name, rows)) for name, rows in new.items()}
+
+
+def _loaded(docs: DataFrame, source: str) -> DataFrame:
+    return docs.select(F.lit(source).alias("source"), "file_name")
+
+
+def load_pets(tables: PublishedTables, docs: DataFrame, notes: Mapping | None = None) -> None:
     """Append the pets of valid files and, with the reason, the others to a
-    quarantine, in one commit."""
-    return store.commit(append={"pets": pets.pet_rows(docs), "pet_rejects": pets.pet_rejects(docs),
-                                LOADED_FILES: _loaded(docs, pets.PET_DOCS)}, label=label)
+    quarantine."""
+    tables.publish(_appended(tables, {"pets": pets.pet_rows(docs), "pet_rejects": pets.pet_rejects(docs),
+                                      LOADED_FILES: _loaded(docs, pets.PET_DOCS)}), notes)
 
 
-def ingest_nutrition(store: TableStore, docs: DataFrame, label: str | None = None) -> int:
-    """Upsert daily values (latest sheet per nutrient) and append foods, with
-    ids after the stored maximum, and their nutrient and micro rows, in one
-    commit. Rejected sheets load nothing but their names, into a quarantine."""
+def ingest_nutrition(tables: PublishedTables, docs: DataFrame, notes: Mapping | None = None) -> None:
+    """Upsert daily values (latest sheet per nutrient) and append foods, with ids
+    after the stored maximum, and their nutrient and micro rows. Rejected sheets
+    load nothing but their names, into a quarantine."""
     sheets = _materialised(nutrition.parsed_sheets(docs))
-    daily = nutrition.daily_values_of(sheets)
-    start_after = 0
-    if store.has("foods"):
-        start_after = store.read("foods").agg(F.max("id")).first()[0] or 0
-    foods = _materialised(nutrition.numbered_foods(sheets, start_after))
-    return store.commit(
-        upsert={"daily_values": (daily, ["nutrient"], [])},
-        append={"foods": nutrition.food_rows(foods), "food_nutrients": nutrition.nutrient_rows(foods),
-                "food_micros": nutrition.micro_rows(foods),
-                "nutrition_rejects": sheets.where(~F.col("valid")).select("file_name", "fetched_at"),
-                LOADED_FILES: _loaded(sheets, nutrition.NUTRITION_DOCS)}, label=label)
+    stored = tables.read("foods", "id long").agg(F.max("id")).first()[0]
+    foods = _materialised(nutrition.numbered_foods(sheets, stored or 0))
+    new = _appended(tables, {
+        "foods": nutrition.food_rows(foods), "food_nutrients": nutrition.nutrient_rows(foods),
+        "food_micros": nutrition.micro_rows(foods),
+        "nutrition_rejects": sheets.where(~F.col("valid")).select("file_name", "fetched_at"),
+        LOADED_FILES: _loaded(sheets, nutrition.NUTRITION_DOCS)})
+    daily = tables.upserted("daily_values", nutrition.daily_values_of(sheets), "nutrient")
+    tables.publish({"daily_values": daily, **new}, notes)
 
 
-# --- days on a lasting store -------------------------------------------------
+# --- days on lasting tables --------------------------------------------------
 
 DAILY_JOBS = ("pets", "nutrition", "extremes", "incremental", "replication", "marts")
-JOBS = (*DAILY_JOBS, "full", "counts", "fold")
+JOBS = (*DAILY_JOBS, "full", "counts")
 
 
-def run_jobs(store: TableStore, data_dir: str, run_date: str, jobs: Sequence[str] = DAILY_JOBS,
-             days: int = 3, cursors: Mapping[str, str] | None = None) -> None:
+def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequence[str] = DAILY_JOBS,
+             days: int = 3, cursors: Mapping[str, str] | None = None,
+             trimmed: Mapping[str, Folder] | None = None) -> None:
     """Run jobs for one date, in the given order, on the tables that earlier
-    runs left. A job that is already committed for the date is skipped, so a
-    stopped run is simply started again.
+    runs left. A job that is already done for the date is skipped, so a stopped
+    run is simply started again.
 
     A run sees the files fetched and the documents inserted before its date,
     and takes in files that no earlier run has. `days` is the look-back of the
     incremental load, `cursors` holds the replication's cursor by collection.
-    Besides the daily jobs, `full` reloads the calendar, `counts` notes the rows
-    of every table, and `fold` rewrites each replica as one part."""
-    spark = store.spark
+    Besides the daily jobs, `full` reloads the calendar and `counts` notes the rows
+    of every table. Runs over one export can share its `trimmed` rows (see
+    `trimmed_folders`)."""
+    spark = tables.spark
     midnight = int(dt.datetime.fromisoformat(f"{run_date}T00:00:00+00:00").timestamp())
 
     def readings() -> DataFrame:
@@ -359,55 +341,66 @@ def run_jobs(store: TableStore, data_dir: str, run_date: str, jobs: Sequence[str
 
     def landed(source: str) -> DataFrame:
         docs = read_landed(spark, data_dir, source)
-        return new_files(store, docs.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(midnight))), source)
+        return new_files(tables, docs.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(midnight))), source)
 
-    def replicate(label: str) -> None:
-        seen = {s.name: replication.inserted_before(read_collection(spark, data_dir, s), midnight) for s in ALL}
-        run_replication(store, seen, cursors, label)
+    def extremes(notes: Mapping) -> None:
+        rows = trimmed["extremes"] if trimmed else calendar_folder(tables, iot.trimmed_readings(readings()))
+        load_daily_extremes(tables, rows, notes)
+
+    def incremental(notes: Mapping) -> None:
+        rows = trimmed["incremental"] if trimmed else calendar_folder(
+            tables, _without_side(iot.incremental_batch(readings(), run_date, days)))
+        load_incremental(tables, rows, run_date, days, notes)
 
-    def counts(label: str) -> None:
-        rows = _table_counts(store, KEPT_TABLES)
-        day = F.lit(run_date).cast("date").alias("run_date")
-        store.commit(append={ROW_COUNTS: rows.select(day, "table_name", "rows")}, label=label)
+    def replicate(notes: Mapping) -> None:
+        seen = {s.name: replication.inserted_before(read_collection(spark, data_dir, s), midnight) for s in ALL}
+        run_replication(tables, seen, cursors, notes)
 
-    def fold(label: str) -> None:
-        for table in REPLICA_TABLES.values():
-            store.compact(table)
+    def counts(notes: Mapping) -> None:
+        rows = _table_counts(tables, KEPT_TABLES).withColumn("run_date", F.lit(run_date).cast("date"))
+        tables.publish(_appended(tables, {ROW_COUNTS: rows.select("run_date", "table_name", "rows")}), notes)
 
     steps = {
-        "pets": lambda label: load_pets(store, landed(pets.PET_DOCS), label),
-        "nutrition": lambda label: ingest_nutrition(store, landed(nutrition.NUTRITION_DOCS), label),
-        "extremes": lambda label: load_daily_extremes(store, readings(), label),
-        "incremental": lambda label: load_incremental(store, readings(), run_date, days, label),
+        "pets": lambda notes: load_pets(tables, landed(pets.PET_DOCS), notes),
+        "nutrition": lambda notes: ingest_nutrition(tables, landed(nutrition.NUTRITION_DOCS), notes),
+        "extremes": extremes,
+        "incremental": incremental,
         "replication": replicate,
-        "marts": lambda label: refresh_marts(store, store.read(REPLICA_TABLES["sessions"]),
-                                             store.read(REPLICA_TABLES["tickets"]), label=label),
-        "full": lambda label: load_full(store, readings(), label),
+        "marts": lambda notes: refresh_marts(tables, notes=notes),
+        "full": lambda notes: load_full(tables, readings(), notes),
         "counts": counts,
-        "fold": fold,
     }
     for job in jobs:
-        label = f"{job}:{run_date}"
-        if label not in store.labels():
-            steps[job](label)
+        note = f"{job} {run_date}"
+        if not tables.note(note):
+            steps[job]({note: "done"})
+
+
+def trimmed_folders(tables: PublishedTables, readings: DataFrame) -> dict[str, Folder]:
+    """The cleaned and trimmed rows of one export, for the extremes load and, without
+    their side, for the incremental load of several days."""
+    extremes = calendar_folder(tables, iot.trimmed_readings(readings))
+    rows = tables.rows([extremes], iot.EXPORT_COLUMNS)
+    return {"extremes": extremes, "incremental": calendar_folder(tables, _without_side(rows))}
 
 
 # --- raw exports --------------------------------------------------------------
 
 def calendar_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The daily extremes load of a CSV export into a new store; returns what
-    it appended to the calendar. Rows with any missing field are dropped."""
-    store = TableStore(spark, fresh_dir(spark, "csv-extremes"))
-    load_daily_extremes(store, drop_incomplete(read_readings_csv(spark, path)))
-    return store.read(CALENDAR)
+    """The daily extremes load of a CSV export into new tables; returns what it
+    appended to the calendar. Rows with any missing field are dropped."""
+    tables = fresh_tables(spark, "csv-extremes")
+    trimmed = iot.trimmed_readings(drop_incomplete(read_readings_csv(spark, path)))
+    load_daily_extremes(tables, calendar_folder(tables, trimmed))
+    return tables.read(CALENDAR)
 
 
 def replicas_from_json(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The replication of JSON exports (path by collection) into a new store;
+    """The replication of JSON exports (path by collection) into new tables;
     returns each replica row's key, document id and main JSON column."""
-    store = TableStore(spark, fresh_dir(spark, "json-replication"))
-    run_replication(store, {s.name: read_collection_json(spark, paths[s.name], s) for s in ALL}, with_ids=True)
-    rows = [store.read(REPLICA_TABLES[s.name]).select(
+    tables = fresh_tables(spark, "json-replication")
+    run_replication(tables, {s.name: read_collection_json(spark, paths[s.name], s) for s in ALL}, with_ids=True)
+    rows = [tables.read(REPLICA_TABLES[s.name]).select(
         F.lit(s.name).alias("collection"), F.col(s.key).alias("business_key"), F.col("_id").alias("document_id"),
         F.col(s.json_columns[0]).alias("content")) for s in ALL]
     return reduce(DataFrame.unionByName, rows)
@@ -416,69 +409,89 @@ def replicas_from_json(spark: SparkSession, paths: Mapping[str, str]) -> DataFra
 # --- entry points ---------------------------------------------------------
 
 def iot_incremental_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, fresh_dir(spark, "calendar-replay"))
-    replay_incremental(store, read_table(spark, data_dir, iot.READINGS), "2026-02-01", "2026-03-31")
-    return store.read(CALENDAR, CALENDAR_SCHEMA).select(*iot.CALENDAR_COLUMNS)
+    tables = fresh_tables(spark, "calendar-replay")
+    replay_incremental(tables, read_table(spark, data_dir, iot.READINGS), "2026-02-01", "2026-03-31")
+    return tables.read(CALENDAR).select(*iot.CALENDAR_COLUMNS)
 
 
 def sessions_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, fresh_dir(spark, "sessions-replay"))
-    replay_sessions(store, read_collection(spark, data_dir, SESSIONS), "2026-02-02", "2026-04-01")
-    return store.read(REPLICA_TABLES["sessions"])
+    tables = fresh_tables(spark, "sessions-replay")
+    replay_sessions(tables, read_collection(spark, data_dir, SESSIONS), "2026-02-02", "2026-04-01")
+    return tables.read(REPLICA_TABLES["sessions"])
 
 
 def replication_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the daily replication into an empty store; returns the rows of
-    each committed replica table."""
-    store = TableStore(spark, fresh_dir(spark, "replication"))
-    run_replication(store, {s.name: read_collection(spark, data_dir, s) for s in ALL})
-    return _table_counts(store, list(REPLICA_TABLES.values()))
+    """The daily replication into empty replicas; returns the rows of each."""
+    tables = fresh_tables(spark, "replication")
+    run_replication(tables, {s.name: read_collection(spark, data_dir, s) for s in ALL})
+    return _table_counts(tables, list(REPLICA_TABLES.values()))
 
 
 def nutrition_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads every landed sheet into an empty store; returns the rows of
-    each committed table."""
-    store = TableStore(spark, fresh_dir(spark, "nutrition"))
-    ingest_nutrition(store, read_landed(spark, data_dir, nutrition.NUTRITION_DOCS))
-    return _table_counts(store, NUTRITION_TABLES)
+    """Loads every landed sheet into empty tables; returns the rows of each."""
+    tables = fresh_tables(spark, "nutrition")
+    ingest_nutrition(tables, read_landed(spark, data_dir, nutrition.NUTRITION_DOCS))
+    return _table_counts(tables, NUTRITION_TABLES)
 
 
 def iot_calendar_all_loads(spark: SparkSession, data_dir: str, run_date: str = "2026-03-20",
                            days: int = 3) -> DataFrame:
     """The calendar after a full, an extremes, an incremental and another
     extremes load, each on what the one before left."""
-    store = TableStore(spark, fresh_dir(spark, "calendar"))
+    tables = fresh_tables(spark, "calendar")
     readings = read_table(spark, data_dir, iot.READINGS)
-    load_full(store, readings)
-    load_daily_extremes(store, readings)
-    load_incremental(store, readings, run_date, days)
-    load_daily_extremes(store, readings)
-    return store.read(CALENDAR)
+    trimmed = trimmed_folders(tables, readings)
+    load_full(tables, readings)
+    load_daily_extremes(tables, trimmed["extremes"])
+    load_incremental(tables, trimmed["incremental"], run_date, days)
+    load_daily_extremes(tables, trimmed["extremes"])
+    return tables.read(CALENDAR)
 
 
 def scheduled_jobs_replay(spark: SparkSession, data_dir: str, first: str = "2026-03-26",
                           last: str = "2026-04-01", days: int = 3,
                           cursors: Mapping[str, str] | None = None) -> DataFrame:
-    """All daily jobs over a span of dates on one store; the rows that each
+    """All daily jobs over a span of dates on the same tables; the rows that each
     table holds after every date."""
-    store = TableStore(spark, fresh_dir(spark, "scheduled-jobs"))
+    tables = fresh_tables(spark, "scheduled-jobs")
+    trimmed = trimmed_folders(tables, read_table(spark, data_dir, iot.READINGS))
     for run_date in _days(first, last):
-        run_jobs(store, data_dir, run_date, [*DAILY_JOBS, "counts"], days, cursors)
-    return store.read(ROW_COUNTS)
+        run_jobs(tables, data_dir, run_date, [*DAILY_JOBS, "counts"], days, cursors, trimmed)
+    return tables.read(ROW_COUNTS)
 
 
 def support_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, fresh_dir(spark, "support-history"))
-    replay_support_stats(store, read_collection(spark, data_dir, TICKETS), "2026-02-02", "2026-04-01")
-    return store.read(SUPPORT_HISTORY)
+    tables = fresh_tables(spark, "support-history")
+    replay_support_stats(tables, read_collection(spark, data_dir, TICKETS), "2026-02-02", "2026-04-01")
+    return tables.read(SUPPORT_HISTORY)
 
 
 def replication_missed_changes(spark: SparkSession, data_dir: str,
                                cursors: Mapping[str, str] | None = None) -> DataFrame:
     """What the replicas miss after a first run over the documents inserted
     before March 2026 and a second over all, with cursors moved to that day."""
-    store = TableStore(spark, fresh_dir(spark, "moved-cursors"))
+    tables = fresh_tables(spark, "moved-cursors")
     docs = {s.name: read_collection(spark, data_dir, s) for s in ALL}
-    run_replication(store, {n: replication.inserted_before(d, replication.SPLIT_EPOCH) for n, d in docs.items()})
-    run_replication(store, docs, cursors or {n: "2026-03-01" for n in docs})
-    return missed_changes(store, docs)
+    run_replication(tables, {n: replication.inserted_before(d, replication.SPLIT_EPOCH) for n, d in docs.items()})
+    run_replication(tables, docs, cursors or {n: "2026-03-01" for n in docs})
+    return missed_changes(tables, docs)
+
+
+def sessions_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_batch(spark, data_dir, SESSIONS)
+
+
+def events_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_batch(spark, data_dir, EVENTS)
+
+
+def recommendations_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_batch(spark, data_dir, RECOMMENDATIONS)
+
+
+def tickets_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_batch(spark, data_dir, TICKETS)
+
+
+def reviews_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_batch(spark, data_dir, REVIEWS)

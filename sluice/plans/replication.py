@@ -4,8 +4,8 @@ A run keeps the versions whose time text is after the run's cursor (plain
 text order; NULL never passes), keeps the newest whole version per business
 key, and formats it for the replica: time texts become TIMESTAMP_NTZ and
 JSON fields keep their text, with absent and null both written `null`.
-Replica tables are then merged by key: whole-row replacement, or for
-tickets and reviews a partial update that keeps the stored creation fields.
+`sluice.plans.loads` merges the result into the replica by key: whole rows, or
+for tickets and reviews all but the stored creation fields.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from sluice.functions.json import json_or_null_literal
 from sluice.functions.times import insert_epoch_seconds, parse_doc_time
 from sluice.operators.cleaning import any_newer_than
-from sluice.operators.merge import upsert, upsert_partial
-from sluice.operators.ranking import latest_per_key, pick_by_order
+from sluice.operators.ranking import latest_per_key
 from sluice.sources.collections import (
     EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, CollectionSpec, read_collection)
 
 DEFAULT_CURSOR = "1970-01-01"
-# Insert time (epoch seconds, 2026-03-01T00:00:00Z) separating the stored
-# table from the second batch in the merge jobs.
+# Insert time (epoch seconds, 2026-03-01T00:00:00Z) between the two batches of the
+# merge jobs.
 SPLIT_EPOCH = 1772323200
 
 
@@ -89,13 +88,6 @@ def rejects(docs: DataFrame, spec: CollectionSpec, cursor: str = DEFAULT_CURSOR)
     return out
 
 
-def merge(stored: DataFrame, batch: DataFrame, spec: CollectionSpec) -> DataFrame:
-    """Merge a batch into a replica table by the collection's rule."""
-    if spec.keep_on_match:
-        return upsert_partial(stored, batch, [spec.key], spec.update_columns)
-    return upsert(stored, batch, [spec.key])
-
-
 def inserted_before(docs: DataFrame, epoch_seconds: int) -> DataFrame:
     """The collection as it stood at a moment: versions inserted earlier."""
     return docs.where(insert_epoch_seconds(F.col("_id")) < F.lit(epoch_seconds))
@@ -105,34 +97,6 @@ def inserted_from(docs: DataFrame, epoch_seconds: int) -> DataFrame:
     return docs.where(insert_epoch_seconds(F.col("_id")) >= F.lit(epoch_seconds))
 
 
-def merged_second_batch(docs: DataFrame, spec: CollectionSpec,
-                        split_epoch: int = SPLIT_EPOCH) -> DataFrame:
-    """Stored table from the versions inserted before the split, batch from
-    the rest, each replicated with the default cursor, then merged by the
-    collection's rule.
-
-    Both sides come from one aggregation keyed by (key, side); a second
-    aggregation per key then applies the merge (the batch side wins the
-    updated columns, the stored side keeps its kept columns), so the
-    collection is read once and no join is needed."""
-    docs = passing(docs, spec, DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
-    side = (insert_epoch_seconds(F.col("_id")) >= F.lit(split_epoch)).alias("_batch")
-    kept = pick_by_order(docs.withColumn("_batch", side), [spec.key, "_batch"],
-                 [F.col(spec.newest_by), F.col("_id")],
-                 [c for c in spec.source_columns if c != spec.key], use_max=True)
-    for name in spec.required:
-        kept = kept.where(F.col(name).isNotNull())
-    values = [c for c in spec.columns if c != spec.key]
-    keep = [c for c in values if c in spec.keep_on_match]
-    update = [c for c in values if c not in spec.keep_on_match]
-    aggs = [F.max(F.struct("_batch", *update)).alias("_u")]
-    if keep:
-        aggs.append(F.min(F.struct("_batch", *keep)).alias("_k"))
-    merged = kept.groupBy(spec.key).agg(*aggs)
-    rows = merged.select(spec.key, *[F.col(f"_k.{c}" if c in keep else f"_u.{c}").alias(c) for c in values])
-    return format_replica(rows, spec)
-
-
 # --- entry points ---------------------------------------------------------
 
 def replicate_sessions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -166,23 +130,3 @@ def replication_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickets_since_cursor(spark: SparkSession, data_dir: str,
                          cursor: str = "2026-03-15") -> DataFrame:
     return replicate(read_collection(spark, data_dir, TICKETS), TICKETS, cursor)
-
-
-def sessions_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_second_batch(read_collection(spark, data_dir, SESSIONS), SESSIONS)
-
-
-def events_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_second_batch(read_collection(spark, data_dir, EVENTS), EVENTS)
-
-
-def recommendations_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_second_batch(read_collection(spark, data_dir, RECOMMENDATIONS), RECOMMENDATIONS)
-
-
-def tickets_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_second_batch(read_collection(spark, data_dir, TICKETS), TICKETS)
-
-
-def reviews_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_second_batch(read_collection(spark, data_dir, REVIEWS), REVIEWS)

@@ -1,120 +1,96 @@
 """The streaming jobs.
 
 - room daily extremes: per (room, day) of clean indoor readings, distinct
-  readings, minimum and maximum, whatever the arrival order;
+  readings, minimum and maximum;
 - hourly event type counts: distinct event documents per one-hour window
   of their timestamp and normalised type;
-- sessions upsert: the newest version per session by (start_time, _id)
-  wins, so arrival order does not matter;
-- tickets upsert: status, type, messages and update time from the newest
-  version by (updated_at, _id), user and creation time from the first
-  version inserted.
-
-No watermark is set: late rows, however old, must still count, so the
-deduplication and aggregation state keeps every key.
+- sessions: the newest version per session by (start_time, _id);
+- tickets: status, type, messages and update time from the newest version by
+  (updated_at, _id), user and creation time from the first version inserted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.functions.text import normalized_label
 from sluice.functions.times import parse_doc_time
-from sluice.operators.sinks import TableStore
+from sluice.operators.sinks import PublishedTables
 from sluice.plans import iot, replication
 from sluice.session import fresh_dir
 from sluice.sources.collections import EVENTS, SESSIONS, TICKETS
-from sluice.streaming import read_stream, run_to_completion
+from sluice.streaming import StreamJob, fold, read_stream, run_to_completion
 
-READINGS_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("room_id", T.StringType()),
-    T.StructField("noted_date", T.StringType()), T.StructField("temp", T.DoubleType()),
-    T.StructField("out_in", T.StringType())])
 
+def room_days(readings: DataFrame) -> DataFrame:
+    """Distinct readings per room and day, with the least and greatest temp."""
+    return readings.groupBy("room_id", "noted_date").agg(
+        F.count("*").alias("readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"))
 
-def room_day_updates(readings: DataFrame) -> DataFrame:
-    """Clean readings, each id once, aggregated per (room, day)."""
-    clean = iot.clean_readings(readings).dropDuplicates(["id"])
-    return clean.groupBy("room_id", "noted_date").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("temp").alias("min_temp"),
-        F.max("temp").alias("max_temp"))
 
+def event_hours(docs: DataFrame) -> DataFrame:
+    """The hour and normalised type of each event document with a time."""
+    at = parse_doc_time(F.col("timestamp"))
+    return docs.select("_id", F.date_trunc("hour", at).cast("timestamp_ntz").alias("window_start"),
+                       normalized_label(F.col("event_type")).alias("event_type")).where("window_start is not null")
 
-def event_hour_updates(docs: DataFrame) -> DataFrame:
-    """Distinct event documents per hour window and normalised type."""
-    ts = parse_doc_time(F.col("timestamp"))
-    d = docs.select("_id", ts.alias("ts"), normalized_label(F.col("event_type")).alias("event_type"))
-    d = d.where(F.col("ts").isNotNull()).dropDuplicates(["_id"])
-    return d.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "event_type").agg(
-        F.count(F.lit(1)).alias("docs"))
 
+def session_versions(docs: DataFrame) -> DataFrame:
+    return replication.newest_versions(docs, SESSIONS, replication.DEFAULT_CURSOR)
 
-def session_updates(docs: DataFrame) -> DataFrame:
-    """Newest passing version per session by (start_time text, _id)."""
-    spec = SESSIONS
-    d = replication.passing(docs, spec, replication.DEFAULT_CURSOR).where(F.col(spec.key).isNotNull())
-    others = [c for c in spec.source_columns if c not in (spec.key, spec.newest_by, "_id")]
-    v = F.struct(F.col(spec.newest_by), F.col("_id"), *[F.col(c) for c in others])
-    return d.groupBy(spec.key).agg(F.max(v).alias("v"))
 
+def ticket_versions(docs: DataFrame) -> DataFrame:
+    """Each version as a candidate for both picks of its ticket. Only versions that
+    pass the cursor may be the newest; a NULL time is the lowest."""
+    cursor = F.lit(replication.DEFAULT_CURSOR)
+    passing = F.coalesce((F.col("created_at") > cursor) | (F.col("updated_at") > cursor), F.lit(False))
+    return docs.where(F.col(TICKETS.key).isNotNull()).select(
+        TICKETS.key, F.when(passing, F.struct("updated_at", "_id", "status", "issue_type", "messages")).alias("newest"),
+        F.struct("_id", "user_id", "created_at").alias("first"))
 
-def sessions_table(versions: DataFrame) -> DataFrame:
-    return replication.format_replica(versions.select(SESSIONS.key, "v.*"), SESSIONS)
 
+def ticket_picks(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(TICKETS.key).agg(F.max("newest").alias("newest"), F.min("first").alias("first"))
 
-def ticket_updates(docs: DataFrame) -> DataFrame:
-    """Per ticket: the newest passing version (updated_at text with NULL
-    lowest, then _id) and the first inserted version (smallest _id)."""
-    d = docs.where(F.col(TICKETS.key).isNotNull())
-    cursor = F.lit(replication.DEFAULT_CURSOR)
-    passing = (F.col("created_at") > cursor) | (F.col("updated_at") > cursor)
-    newest = F.when(F.coalesce(passing, F.lit(False)),
-                    F.struct("updated_at", "_id", "status", "issue_type", "messages"))
-    first = F.struct("_id", "user_id", "created_at")
-    return d.groupBy(TICKETS.key).agg(F.max(newest).alias("newest"), F.min(first).alias("first"))
+
+def tickets_table(picks: DataFrame) -> DataFrame:
+    rows = picks.where("newest is not null").select(
+        TICKETS.key, "first.user_id", "newest.status", "newest.issue_type", "newest.messages", "first.created_at",
+        "newest.updated_at")
+    return replication.format_replica(rows, TICKETS)
 
 
-def tickets_table(versions: DataFrame) -> DataFrame:
-    t = versions.where(F.col("newest").isNotNull())
-    kept = t.select("ticket_id", F.col("first.user_id").alias("user_id"), "newest.status",
-                    "newest.issue_type", "newest.messages",
-                    F.col("first.created_at").alias("created_at"), "newest.updated_at",
-                    F.col("newest._id").alias("_id"))
-    return replication.format_replica(kept, TICKETS)
+ROOM_DAYS = StreamJob("room_day_extremes", iot.READINGS, lambda: iot.READINGS_SCHEMA, iot.clean_readings, iot.distinct_readings, room_days)
+EVENT_HOURS = StreamJob(
+    "event_type_hours", EVENTS.table, EVENTS.schema, event_hours, lambda rows: rows.dropDuplicates(["_id"]),
+    lambda rows: rows.groupBy("window_start", "event_type").agg(F.count("*").alias("docs")))
+SESSION_ROWS = StreamJob("user_sessions", SESSIONS.table, SESSIONS.schema, lambda docs: docs, session_versions,
+                         lambda versions: replication.format_replica(versions, SESSIONS))
+TICKET_ROWS = StreamJob("support_tickets", TICKETS.table, TICKETS.schema, ticket_versions, ticket_picks, tickets_table)
 
 
 # --- entry points ---------------------------------------------------------
 
-def _run(spark: SparkSession, data_dir: str, table: str, schema, updates, keys,
-         label: str) -> TableStore:
-    store = TableStore(spark, fresh_dir(spark, label))
+def _run(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    tables = PublishedTables(spark, fresh_dir(spark, job.table))
     # The pattern lets the table be one file or a folder of part files.
-    stream = read_stream(spark, f"{data_dir}/{table}.parque[t]", schema)
-    run_to_completion(updates(stream), store, label, keys)
-    return store
+    run_to_completion(read_stream(spark, f"{data_dir}/{job.source}.parque[t]", job.schema()), tables, job)
+    fold(tables, job)
+    return tables.read(job.table)
 
 
 def stream_room_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, iot.READINGS, READINGS_SCHEMA, room_day_updates,
-                 ["room_id", "noted_date"], "room_day_extremes")
-    return store.read("room_day_extremes")
+    return _run(spark, data_dir, ROOM_DAYS)
 
 
 def stream_event_type_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, EVENTS.table, EVENTS.schema(), event_hour_updates,
-                 ["window_start", "event_type"], "event_type_hours")
-    return store.read("event_type_hours")
+    return _run(spark, data_dir, EVENT_HOURS)
 
 
 def stream_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, SESSIONS.table, SESSIONS.schema(), session_updates,
-                 [SESSIONS.key], "session_versions")
-    return sessions_table(store.read("session_versions"))
+    return _run(spark, data_dir, SESSION_ROWS)
 
 
 def stream_tickets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _run(spark, data_dir, TICKETS.table, TICKETS.schema(), ticket_updates,
-                 [TICKETS.key], "ticket_versions")
-    return tickets_table(store.read("ticket_versions"))
+    return _run(spark, data_dir, TICKET_ROWS)

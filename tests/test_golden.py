@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from sluice.functions.times import parse_month_first
-from sluice.operators.merge import replace_window, upsert, upsert_partial
+from sluice.operators.merge import merge_by_key, replace_window
 from sluice.plans import iot, marts, replication
 from sluice.sources.collections import REVIEWS, SESSIONS, TICKETS
 
@@ -81,14 +81,14 @@ def test_upserts(spark):
                                 "k string, u string, s string, t string")
     new = spark.createDataFrame([("k1", "u9", None, "t-1"), ("k3", "u3", "new", "t1")],
                                 "k string, u string, s string, t string")
-    whole = {r.k: tuple(r) for r in upsert(cur, new, ["k"]).collect()}
+    whole = {r.k: tuple(r) for r in merge_by_key(cur, new, "k").collect()}
     assert whole == {"k1": ("k1", "u9", None, "t-1"), "k2": ("k2", "u2", "open", "t0"),
                      "k3": ("k3", "u3", "new", "t1")}
-    part = upsert_partial(cur, new, ["k"], ["s", "t"])
+    part = merge_by_key(cur, new, "k", keep=["u"])
     rows = {r.k: tuple(r) for r in part.collect()}
     assert rows["k1"] == ("k1", "u1", None, "t-1")
     assert rows["k3"] == ("k3", "u3", "new", "t1")
-    twice = {r.k: tuple(r) for r in upsert_partial(part, new, ["k"], ["s", "t"]).collect()}
+    twice = {r.k: tuple(r) for r in merge_by_key(part, new, "k", keep=["u"]).collect()}
     assert twice == rows
 
 
@@ -133,8 +133,8 @@ def test_review_partial_update_keeps_product(spark):
                                      "2024-01-01")])
     batch = _docs(spark, REVIEWS, [("690000000000000000000002", "r1", "u1", "p9", "ok", 5, "approved", None,
                                     "2024-01-01")])
-    merged = replication.merge(replication.replicate(stored, REVIEWS), replication.replicate(batch, REVIEWS),
-                               REVIEWS).collect()
+    merged = merge_by_key(replication.replicate(stored, REVIEWS), replication.replicate(batch, REVIEWS), REVIEWS.key,
+                          REVIEWS.keep_on_match).collect()
     assert len(merged) == 1
     r = merged[0]
     assert (r.product_id, r.rating, r.moderation_status, r.flags) == ("p1", 5, "approved", "null")

@@ -5,7 +5,6 @@ import datetime as dt
 import json
 import os
 import re
-import tempfile
 from bisect import bisect_right
 from collections import Counter, defaultdict
 
@@ -13,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_doc_time
-from sluice.operators.sinks import TableStore
 from sluice.plans import activity, loads, marts, replication, reviews, support
 from sluice.sources.collections import ALL, RECOMMENDATIONS, TICKETS, read_collection
 
@@ -116,7 +114,7 @@ def test_language_mix(spark, data_dir):
 def test_support_history_equals_daily_replication(spark, data_dir):
     """Each day's summary from replicas that are merged day by day."""
     docs = read_collection(spark, data_dir, TICKETS)
-    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="history-test-"), "store"))
+    store = loads.fresh_tables(spark, "history")
     days = ["2026-02-20", "2026-02-21", "2026-02-22", "2026-02-23"]
     expected = []
     for day in days:

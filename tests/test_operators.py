@@ -10,7 +10,6 @@ from sluice.functions.json import json_elements_text, json_or_null_literal, with
 from sluice.functions.text import normalized_label, normalized_text, underscore_name
 from sluice.functions.times import days_before, insert_time, parse_doc_time, seconds_between
 from sluice.operators import cleaning
-from sluice.operators.sinks import append_by_position, append_rows
 from sluice.sources.csv import read_readings_csv
 
 
@@ -64,7 +63,7 @@ def test_json_helpers(spark):
     assert [r.e for r in rows] == [["a", '{"x":1}'], [None], [None], [None]]
 
 
-def test_csv_export_and_appends(spark):
+def test_csv_export(spark):
     folder = tempfile.mkdtemp(prefix="csv-test-")
     path = os.path.join(folder, "export.csv")
     with open(path, "w") as f:
@@ -75,13 +74,6 @@ def test_csv_export_and_appends(spark):
     assert df.columns == ["id", "room_id", "noted_date", "temp", "out_in"]
     rows = {r.id: r for r in df.collect()}
     assert rows["a"].temp == 10.0 and rows["b"].temp is None and rows["b"].noted_date == "junk"
-    target = os.path.join(folder, "table")
-    append_rows(df, target)
-    append_rows(df, target)
-    assert spark.read.parquet(target).count() == 4
-    positional = os.path.join(folder, "positional")
-    append_by_position(df, ["c1", "c2", "c3", "c4", "c5"], positional)
-    assert spark.read.parquet(positional).columns == ["c1", "c2", "c3", "c4", "c5"]
 
 
 def test_document_readers(spark):

@@ -8,8 +8,8 @@ import tempfile
 import pandas as pd
 import pytest
 
-from sluice.operators.sinks import TableStore
-from sluice.plans import loads
+from sluice.plans import loads, replication
+from sluice.sources.collections import SESSIONS, read_collection
 
 
 def _ts(text):
@@ -57,33 +57,16 @@ def test_session_replay_matches_simulation(spark, data_root, folder):
 
 
 def test_stopped_session_replay_resumes(spark, data_root):
-    from sluice.sources.collections import SESSIONS, read_collection
     docs = read_collection(spark, os.path.join(data_root, "odd"), SESSIONS)
-    whole = TableStore(spark, tempfile.mkdtemp(prefix="replay-test-") + "/s")
+    whole, part = (loads.fresh_tables(spark, "replay") for _ in range(2))
     loads.replay_sessions(whole, docs, "2026-02-02", "2026-04-01")
-    part = TableStore(spark, tempfile.mkdtemp(prefix="replay-test-") + "/s")
     loads.replay_sessions(part, docs, "2026-02-02", "2026-02-20")
     loads.replay_sessions(part, docs, "2026-02-02", "2026-04-01")
-    assert len(part.labels()) == len(whole.labels()) == 59
     table = loads.REPLICA_TABLES["sessions"]
-    assert sorted(part.read(table).collect()) == sorted(whole.read(table).collect())
-
-
-def test_replays_and_streams_share_one_store(spark, data_root):
-    """Runs of one job must not pass for runs of another over the same dates."""
-    from sluice.plans import iot
-    from sluice.sources.collections import SESSIONS, read_collection
-    from sluice.sources.tables import read_table
-    from sluice.streaming import upsert_updates
-
-    data_dir = os.path.join(data_root, "sf0.001")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="shared-test-") + "/s")
-    loads.replay_incremental(store, read_table(spark, data_dir, iot.READINGS), "2026-02-10", "2026-02-12")
-    loads.replay_sessions(store, read_collection(spark, data_dir, SESSIONS), "2026-02-10", "2026-02-12")
-    for name in ("left", "right"):
-        upsert_updates(store, name, ["id"])(spark.range(3), 0)
-    assert store.read("user_sessions").count() > 0 and store.read(loads.CALENDAR).count() > 0
-    assert store.read("left").count() == store.read("right").count() == 3
+    assert sorted(part.read(table).collect(), key=str) == sorted(whole.read(table).collect(), key=str)
+    # Later replications merge into what the replay left.
+    loads.run_replication(part, {"sessions": docs})
+    assert part.read(table).count() == replication.replicate(docs, SESSIONS).count()
 
 
 @pytest.mark.parametrize("parts", [1, 3])

@@ -7,10 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sluice.operators.sinks import TableStore
+from sluice.operators.sinks import PublishedTables
 from sluice.plans import replication
 from sluice.sources.collections import SESSIONS, TICKETS
-from sluice.streaming import read_stream, run_to_completion
+from sluice.streaming import fold, read_stream, run_to_completion
 from sluice.streaming import jobs
 
 SESSION_DOCS = [
@@ -43,11 +43,15 @@ def _write_split(spark, rows, schema, folder, name, parts):
         os.rename(f, os.path.join(folder, f"{name}-{i}.parquet"))
 
 
-def _run(spark, folder, spec, updates, table, store_root):
-    store = TableStore(spark, store_root)
-    stream = read_stream(spark, folder, spec.schema(), name_glob="*.parquet", files_per_batch=1)
-    run_to_completion(updates(stream), store, table, [spec.key])
-    return store
+def _run(spark, folder, job, root):
+    """Take in one file per batch; the finished table and the last batch's number."""
+    tables = PublishedTables(spark, root)
+    query = run_to_completion(read_stream(spark, folder, job.schema(), name_glob="*.parquet", files_per_batch=1), tables, job)
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    batches = tables.note(f"{job.table} stream")
+    fold(tables, job)
+    assert len(tables.folders(job.pending)) == 1
+    return sorted(tables.read(job.table).collect(), key=str), batches
 
 
 def test_sessions_stream_matches_batch_and_restarts(spark):
@@ -55,16 +59,12 @@ def test_sessions_stream_matches_batch_and_restarts(spark):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     _write_split(spark, SESSION_DOCS, SESSIONS.schema(), src, "sessions", 3)
-    store_root = os.path.join(scratch, "store")
-    store = _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
-    batch_df = spark.createDataFrame(SESSION_DOCS, SESSIONS.schema())
-    expected = sorted(replication.replicate(batch_df, SESSIONS).collect())
-    assert sorted(jobs.sessions_table(store.read("v")).collect()) == expected
-    commits = store.latest()
-    assert commits >= 2
-    store = _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
-    assert store.latest() == commits
-    assert sorted(jobs.sessions_table(store.read("v")).collect()) == expected
+    root = os.path.join(scratch, "tables")
+    docs = spark.createDataFrame(SESSION_DOCS, SESSIONS.schema())
+    expected = sorted(replication.replicate(docs, SESSIONS).collect(), key=str)
+    first = _run(spark, src, jobs.SESSION_ROWS, root)
+    assert first == (expected, first[1]) and first[1] >= 1
+    assert _run(spark, src, jobs.SESSION_ROWS, root) == first
 
 
 def test_tickets_stream_keeps_first_user_and_creation(spark):
@@ -72,8 +72,7 @@ def test_tickets_stream_keeps_first_user_and_creation(spark):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     _write_split(spark, TICKET_DOCS, TICKETS.schema(), src, "tickets", 2)
-    store = _run(spark, src, TICKETS, jobs.ticket_updates, "v", os.path.join(scratch, "store"))
-    rows = {r.ticket_id: r for r in jobs.tickets_table(store.read("v")).collect()}
+    rows = {r.ticket_id: r for r in _run(spark, src, jobs.TICKET_ROWS, os.path.join(scratch, "tables"))[0]}
     assert set(rows) == {"t1"}
     t1 = rows["t1"]
     assert (t1.user_id, t1.status, t1.issue_type) == ("u1", "closed", "billing")
@@ -86,15 +85,26 @@ def test_restart_picks_up_only_new_files(spark):
     os.makedirs(src)
     first, later = SESSION_DOCS[:3], SESSION_DOCS[3:]
     _write_split(spark, first, SESSIONS.schema(), src, "early", 1)
-    store_root = os.path.join(scratch, "store")
-    _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
+    root = os.path.join(scratch, "tables")
+    _run(spark, src, jobs.SESSION_ROWS, root)
     more = os.path.join(scratch, "more")
     os.makedirs(more)
     _write_split(spark, later, SESSIONS.schema(), more, "late", 1)
     for name in os.listdir(more):
         if name.endswith(".parquet"):
             os.rename(os.path.join(more, name), os.path.join(src, name))
-    store = _run(spark, src, SESSIONS, jobs.session_updates, "v", store_root)
-    expected = sorted(replication.replicate(
-        spark.createDataFrame(SESSION_DOCS, SESSIONS.schema()), SESSIONS).collect())
-    assert sorted(jobs.sessions_table(store.read("v")).collect()) == expected
+    docs = spark.createDataFrame(SESSION_DOCS, SESSIONS.schema())
+    assert _run(spark, src, jobs.SESSION_ROWS, root)[0] == sorted(replication.replicate(docs, SESSIONS).collect(), key=str)
+
+
+def test_a_repeated_batch_is_skipped(spark):
+    """Without its checkpoint, the stream hands out its first batches again."""
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    spark.createDataFrame(SESSION_DOCS, SESSIONS.schema()).coalesce(1).write.parquet(os.path.join(scratch, "in"))
+    tables = PublishedTables(spark, os.path.join(scratch, "tables"))
+    docs = lambda: read_stream(spark, os.path.join(scratch, "in"), SESSIONS.schema())
+    run_to_completion(docs(), tables, jobs.SESSION_ROWS)
+    before = tables.current()
+    os.rename(os.path.join(tables.root, "_stream"), os.path.join(scratch, "lost"))
+    run_to_completion(docs(), tables, jobs.SESSION_ROWS)
+    assert tables.current() == before

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.keys import assign_block_ids
+
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Keep rows whose column equals the value exactly; NULL is dropped."""
@@ -65,6 +68,44 @@ def trim_percentiles(df: DataFrame, column: str, lo: float = 0.05,
     return df.where((c >= bounds[0]) & (c <= bounds[1]))
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.05, 0.95),
+                    accuracy: int = 10_000) -> list[float | None]:
+    """Exact quantiles, equal to those of `quantile_bounds`, of a column with any
+    number of distinct values. NULLs don't count, NaN is the largest number.
+
+    A sketch brackets each quantile; the next pass counts the rows below a bracket
+    and, by value, those inside. Only these values are sorted, over many tasks, and
+    two numbers a quantile reach the driver."""
+    values = df.select(F.col(column).cast("double").alias("v")).where("v is not null")
+    n = values.count()
+    if not n:
+        return [None] * len(probs)
+    ranks = {(i, k) for i, p in enumerate(probs) for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    slack, found = 2 / accuracy + 2 / n, {}
+    while ranks - found.keys():
+        ends = [min(max(p + x, 0.0), 1.0) for p in probs for x in (-slack, slack)]
+        sketch = values.agg(F.percentile_approx("v", ends, accuracy)).first()[0]
+        low, high = (F.array(*map(F.lit, x)) for x in (sketch[::2], sketch[1::2]))
+        place = F.posexplode(F.transform(low, lambda x, i: F.struct(x.alias("low"), F.get(high, i).alias("high"))))
+        # All rows below a bracket are one group, merged before the shuffle.
+        groups = (values.select("v", place.alias("i", "ends")).where("v <= ends.high")
+                  .groupBy("i", F.when(F.col("v") >= F.col("ends.low"), F.col("v")).alias("v")).agg(F.count("*").alias("rows")))
+        ordered = assign_block_ids(groups, ["i", "v"], "rows", start_after=-1, out_col="first")
+        bases = ordered.groupBy("i").agg(F.min("first").alias("base"))
+        rank = F.col("first") - F.col("base")
+        wanted = F.filter(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(k).alias("k")) for i, k in sorted(ranks)]),
+                          lambda x: (x["i"] == F.col("i")) & (x["k"] >= rank) & (x["k"] < rank + F.col("rows")))
+        hits = ordered.join(bases, "i").where("v is not null").select("v", F.explode(wanted).alias("at")).select("at.*", "v")
+        found |= {(r.i, r.k): r.v for r in hits.collect()}
+        slack *= 4
+    result = []
+    for i, p in enumerate(probs):
+        at = p * (n - 1)
+        a, b = found[i, math.floor(at)], found[i, math.ceil(at)]
+        result.append(a if a == b else (math.ceil(at) - at) * a + (at - math.floor(at)) * b)
+    return result
+
+
 def trailing_window(df: DataFrame, column: str, run_date: str, days: int) -> DataFrame:
     """Keep rows dated on or after run_date minus days; no upper bound."""
     start = F.date_sub(F.lit(run_date).cast("date"), days)

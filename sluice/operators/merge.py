@@ -1,8 +1,4 @@
-"""Load strategies as pure functions returning the new table contents.
-
-`sluice.operators.sinks` stores the result; keeping the merge itself a DataFrame
-expression lets it be checked and planned like any query.
-"""
+"""Merging a batch of rows into a table by key."""
 
 from __future__ import annotations
 
@@ -12,18 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_window(current: DataFrame, batch: DataFrame, column: str,
-                   start: str | Column) -> DataFrame:
-    """Delete stored rows dated on or after start, then insert the batch.
-
-    Stored rows with a NULL date are kept. A stored date inside the window
-    disappears even when the batch has no row for it."""
-    start_col = F.lit(start).cast("date") if isinstance(start, str) else start
-    c = F.col(column)
-    kept = current.where(c.isNull() | (c < start_col))
-    return kept.unionByName(batch.select(*current.columns))
-
-
 def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """Upsert by one full join: matched rows take the batch's columns, NULLs
     included, but for those in `keep`. Where `stored` is bucketed by the key, only

@@ -22,7 +22,6 @@ from pyspark.sql.window import Window
 from sluice.functions.times import (
     parse_day_first, parse_iso_minutes, parse_month_first)
 from sluice.operators.cleaning import quantile_bounds, trim_percentiles
-from sluice.operators.merge import replace_window
 from sluice.operators.ranking import row_at_max, row_at_min
 from sluice.sources.tables import read_table
 
@@ -107,18 +106,35 @@ def daily_hottest(trimmed: DataFrame) -> DataFrame:
     return row_at_max(trimmed, ["noted_date"], "temp", "id")
 
 
-def extreme_days(trimmed: DataFrame, k: int = 5) -> DataFrame:
+def day_values(clean: DataFrame) -> DataFrame:
+    """Per day and temperature, the number of readings (`n`) and the one with the
+    smallest id (`r`). It answers the percentiles and both daily picks."""
+    rest = [c for c in EXPORT_COLUMNS if c != "id"]
+    return clean.groupBy("noted_date", "temp").agg(F.count("*").alias("n"), F.min(F.struct("id", *rest)).alias("r"))
+
+
+def trim_day_values(values: DataFrame) -> DataFrame:
+    """`day_values` between the exact 5th and 95th percentile of all readings.
+
+    Spark computes `values` once for both uses if they are the same plan. So both
+    use all its columns, and the filter is on the reading's temp, as one on the
+    grouping column would move below the aggregation."""
+    bounds = values.agg(F.percentile("temp", F.array(F.lit(0.05), F.lit(0.95)), F.col("n")).alias("q"),
+                        F.count("r").alias("readings"))
+    q = bounds.select(F.when(F.col("readings") > 0, F.col("q"))).scalar()
+    return values.where((F.col("n") > 0) & (F.col("r.temp") >= q[0]) & (F.col("r.temp") <= q[1]))
+
+
+def extreme_days(values: DataFrame, k: int = 5) -> DataFrame:
     """The k days with the lowest daily minimum and the k with the highest
     daily maximum (ties by earlier day), one whole reading each; a day in
-    both lists appears twice.
+    both lists appears twice. `values` are `day_values` of the trimmed readings.
 
     One aggregation finds both daily picks (the hottest as the minimum of
-    the negated temperature), so the readings are scanned once; the two
-    rankings then run over one row per day and list."""
-    payload = F.struct(*[F.col(c) for c in EXPORT_COLUMNS])
-    daily = trimmed.groupBy("noted_date").agg(
-        F.min(F.struct(F.col("temp").alias("t"), F.col("id").alias("i"), payload.alias("r"))).alias("c"),
-        F.min(F.struct((-F.col("temp")).alias("t"), F.col("id").alias("i"), payload.alias("r"))).alias("h"))
+    the negated temperature); the two rankings then run over one row per day
+    and list."""
+    pick = lambda temp: F.min(F.struct(temp.alias("t"), "r"))
+    daily = values.groupBy("noted_date").agg(pick(F.col("r.temp")).alias("c"), pick(-F.col("r.temp")).alias("h"))
     picks = daily.select(F.explode(F.array(
         F.struct(F.lit(0).alias("kind"), F.col("c.t").alias("key"), F.col("c.r").alias("r")),
         F.struct(F.lit(1).alias("kind"), F.col("h.t").alias("key"), F.col("h.r").alias("r")))).alias("p"))
@@ -148,12 +164,21 @@ def incremental_batch(readings: DataFrame, run_date: str, days: int = 3) -> Data
             .select(*CALENDAR_COLUMNS))
 
 
-def incremental_load(stored: DataFrame, readings: DataFrame, run_date: str,
-                     days: int = 3) -> DataFrame:
-    """The calendar after one trailing-window reload."""
-    batch = incremental_batch(readings, run_date, days)
-    return replace_window(stored.select(*CALENDAR_COLUMNS), batch, "noted_date",
-                          window_start(run_date, days))
+def incremental_load(readings: DataFrame, run_date: str, days: int = 3) -> DataFrame:
+    """The calendar that one trailing-window reload leaves of a full load of the
+    same readings: rows before the window trimmed by the full load's bounds, which
+    cover rows without a room, the others by those of the daily cleaning.
+
+    One aggregation finds both pairs of bounds, one pass the rows."""
+    df = parsed(readings)
+    df = df.where(_indoor(df) & F.col("_ts").isNotNull() & _temp_present())
+    probs = F.array(F.lit(0.05), F.lit(0.95))
+    bounds = df.agg(F.struct(F.percentile("temp", probs).alias("stored"),
+                             F.percentile(F.when(_room_present(), F.col("temp")), probs).alias("batch"))).scalar()
+    rows = df.select("id", F.to_date("_ts").alias("noted_date"), "temp", "room_id")
+    fits = lambda side: (F.col("temp") >= bounds[side][0]) & (F.col("temp") <= bounds[side][1])
+    new = F.col("noted_date") >= window_start(run_date, days)
+    return rows.where((~new & fits("stored")) | (new & _room_present() & fits("batch")))
 
 
 # --- date format guessing ----------------------------------------------
@@ -286,12 +311,12 @@ def iot_extremes_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iot_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extreme_days(trimmed_readings(_readings(spark, data_dir)))
+    return extreme_days(trim_day_values(day_values(clean_readings(_readings(spark, data_dir)))))
 
 
 def iot_extreme_days_guessed_format(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = _readings(spark, data_dir)
-    return extreme_days(trimmed_readings(readings, guess_date_parser(readings)))
+    return extreme_days(trim_day_values(day_values(clean_readings(readings, guess_date_parser(readings)))))
 
 
 def daily_coldest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,8 +335,7 @@ def iot_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iot_incremental_load(spark: SparkSession, data_dir: str,
                          run_date: str = "2026-03-20", days: int = 3) -> DataFrame:
-    readings = _readings(spark, data_dir)
-    return incremental_load(full_load_rows(readings), readings, run_date, days)
+    return incremental_load(_readings(spark, data_dir), run_date, days)
 
 
 def readings_repeat_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def calendar_folder(tables: PublishedTables, rows: DataFrame) -> Folder:
 def load_daily_extremes(tables: PublishedTables, trimmed: Folder, notes: Mapping | None = None) -> None:
     """Append the ten extreme rows and all trimmed rows (see `calendar_folder`)
     together. The thresholds take their columns by position, as the export has them."""
-    extremes = iot.extreme_days(tables.rows([trimmed], iot.EXPORT_COLUMNS))
+    extremes = iot.extreme_days(iot.day_values(tables.rows([trimmed], iot.EXPORT_COLUMNS)))
     stored = tables.current()["tables"].get(THRESHOLDS, {"columns": iot.EXPORT_COLUMNS})["columns"]
     new = tables.write(THRESHOLDS, extremes.toDF(*stored))
     tables.publish({THRESHOLDS: tables.appended(THRESHOLDS, new), CALENDAR: tables.appended(CALENDAR, trimmed)}, notes,

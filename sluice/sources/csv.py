@@ -1,10 +1,21 @@
-"""Sensor exports landed as CSV files with a header row."""
+"""CSV exports with a header row, read by many tasks each.
+
+A field in quotes may hold line breaks, so a line need not be a record, and where a
+byte range starts nothing shows whether it starts within quotes. The number of
+quotes before it does: if odd, it does. So the quotes of each range are counted
+first, and running sums over the ranges tell every task where its records start."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 # Header names of the sensor export and the plain names used downstream.
 READINGS_CSV_COLUMNS = {
@@ -14,43 +25,121 @@ READINGS_CSV_COLUMNS = {
     "temp": "temp",
     "out/in": "out_in",
 }
-
-READINGS_CSV_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("room_id/id", T.StringType()),
-    T.StructField("noted_date", T.StringType()),
-    T.StructField("temp", T.StringType()),
-    T.StructField("out/in", T.StringType()),
-])
-
-
-# Texts that stand for a missing value in the export, beside the empty one.
+# Texts that stand for a missing value in an export, beside the empty one.
 MISSING_TEXTS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
     "NULL", "NaN", "None", "n/a", "nan", "null")
+NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI]nf(inity)?)$"
+WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}$"
+CSV_OPTIONS = {"multiLine": "true", "lineSep": "\n", "escape": '"', "mode": "PERMISSIVE"}
+
+
+def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records (`part` null) from the lines of whole byte ranges in their order:
+    (text, range, quoted), `quoted` telling whether the range starts within quotes.
+    Lines before its first record have part 0, a record it doesn't end part 1."""
+    current, inside, held = None, False, []
+
+    def rest() -> list[tuple]:
+        return [("\n".join(held), current, int(started))] if held else []
+
+    started = False
+    for batch in batches:
+        text, ranges, quoted = batch.columns
+        quotes, ranges = pc.count_substring(text, '"').to_numpy(), ranges.to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1), len(ranges)]
+        done: list[tuple] = []
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if ranges[a] != current:
+                done += rest()
+                current, inside, held, started = int(ranges[a]), quoted[int(a)].as_py(), [], False
+            after = (inside + np.cumsum(quotes[a:b])) % 2
+            for line, open_after in zip(text[a:b].to_pylist(), after.tolist()):
+                if not inside:
+                    started = True
+                held.append(line)
+                if not open_after:
+                    done.append(("\n".join(held), current, None if started else 0))
+                    held = []
+                inside = bool(open_after)
+        yield _pieces(done)
+    yield _pieces(rest())
+
+
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    text, ranges, part = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(text, pa.string()), pa.array(ranges, pa.int64()), pa.array(part, pa.int32())], ["text", "range", "part"])
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every record, headers included, in any order."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # One row per byte range.
+    quotes = lines.groupBy("file", "start").agg(F.sum(F.regexp_count("text", F.lit('"'))).alias("quotes"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = quotes.select("file", "start", F.row_number().over(Window.orderBy("file", "start")).cast("long").alias("range"),
+                           (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("quoted"))
+    pieces = lines.join(F.broadcast(ranges), ["file", "start"]).select("text", "range", "quoted").mapInArrow(
+        join_lines, "text string, range long, part int")
+    # A record over several ranges: its start (part 1), then part 0 of those after.
+    order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, 0)
+    cut = pieces.where("part is not null").withColumn("record", F.sum("part").over(order))
+    whole = cut.groupBy("record").agg(F.array_sort(F.collect_list(F.struct("range", "part", "text"))).alias("pieces"))
+    return pieces.where("part is null").select("text").union(whole.select(F.array_join("pieces.text", "\n")))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV files with the same header. Without a schema, types are inferred from
+    all records (see `inferred`).
+
+    Fields in quotes may hold line breaks, and quotes as two of them; a quote has no
+    other use. A backslash is a plain character, and white space stays."""
+    names = spark.read.options(header=True, **CSV_OPTIONS).csv(path).columns
+    quoted = ", ".join(f"`{c.replace('`', '``')}` string" for c in names)
+    records = csv_records(spark, path).where("text != ''").select(F.from_csv("text", F.lit(quoted), CSV_OPTIONS).alias("r"))
+    header = F.lit(True)
+    for c in names:
+        header &= F.col("r").getField(c).eqNullSafe(F.lit(c))
+    rows = records.where(~header).select("r.*")
+    if schema is None:
+        return inferred(rows)
+    return rows.select(*[F.col(f"`{c}`").try_cast(f.dataType).alias(f.name) for c, f in zip(names, schema)])
+
+
+def present(c: Column) -> Column:
+    """The text, or NULL if it stands for a missing value."""
+    return F.when(~c.isin("", *MISSING_TEXTS), c)
+
+
+def column_types(rows: DataFrame) -> dict[str, str]:
+    """Per text column, `bigint` or `double` if all values but missing ones are such
+    numbers and there is one, else `string`. One pass over all rows."""
+    checks = []
+    for i, c in enumerate(rows.columns):
+        value = present(F.col(f"`{c}`"))
+        checks += [F.bool_and(value.rlike(WHOLE_NUMBER)).alias(f"whole{i}"), F.bool_and(value.rlike(NUMBER)).alias(f"number{i}")]
+    found = rows.agg(*checks).first()
+    return {c: "bigint" if found[f"whole{i}"] else "double" if found[f"number{i}"] else "string"
+            for i, c in enumerate(rows.columns)}
+
+
+def typed(value: Column, kind: str) -> Column:
+    """A text as its column's type; missing values of numbers are NULL."""
+    return value if kind == "string" else present(value).try_cast(kind)
 
 
-def read_csv_table(spark: SparkSession, path: str,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header. With no schema every column is text.
-    Fields in quotes may hold line breaks, and quotes as two of them; a
-    backslash is a plain character, and white space stays. Such files can't be
-    split, so a large export should come in many."""
-    reader = spark.read.options(header=True, mode="PERMISSIVE", multiLine=True, lineSep="\n", escape='"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+def inferred(rows: DataFrame) -> DataFrame:
+    return rows.select(*[typed(F.col(f"`{c}`"), kind).alias(c) for c, kind in column_types(rows).items()])
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The sensor export with plain column names. Empty fields, MISSING_TEXTS
     and temperatures that do not read as numbers become NULL; all other text
     stays as written."""
-    raw = read_csv_table(spark, path, READINGS_CSV_SCHEMA)
-    cols = []
-    for src, out in READINGS_CSV_COLUMNS.items():
-        c = F.when(~F.col(f"`{src}`").isin("", *MISSING_TEXTS), F.col(f"`{src}`"))
-        if out == "temp":
-            c = c.try_cast("double")
-        cols.append(c.alias(out))
-    return raw.select(*cols)
+    raw = read_csv_table(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in READINGS_CSV_COLUMNS]))
+    values = {out: present(F.col(f"`{c}`")) for c, out in READINGS_CSV_COLUMNS.items()}
+    return raw.select(*[(v.try_cast("double") if out == "temp" else v).alias(out) for out, v in values.items()])

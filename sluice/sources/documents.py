@@ -66,8 +66,13 @@ def json_document(body: Column) -> Column:
     reached only if nothing else follows the value."""
     both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]'))),
                              "$", "array<variant>")
-    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == F.md5(body))
-    return F.when(whole, F.get(both, F.lit(0)))
+
+    def first(values: Column) -> Column:
+        whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "string") == F.md5(body))
+        return F.when(whole, F.get(values, F.lit(0)))
+
+    # In an array of one, the parsed body is computed once for all its uses.
+    return F.get(F.transform(F.array(both), first), F.lit(0))
 
 
 def nutrition_document(body: Column) -> Column:

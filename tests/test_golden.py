@@ -5,10 +5,11 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_month_first
-from sluice.operators.merge import merge_by_key, replace_window
-from sluice.plans import iot, marts, replication
+from sluice.operators.merge import merge_by_key
+from sluice.plans import iot, loads, marts, replication
 from sluice.sources.collections import REVIEWS, SESSIONS, TICKETS
 
 READINGS = [
@@ -39,7 +40,7 @@ def test_trim_and_extremes(readings):
     assert bounds.p05 == pytest.approx(12.5) and bounds.p95 == pytest.approx(75.0)
     kept = sorted(r.id for r in iot.trimmed_readings(readings).collect())
     assert kept == ["b", "c", "d", "f"]
-    rows = iot.extreme_days(iot.trimmed_readings(readings)).collect()
+    rows = iot.extreme_days(iot.trim_day_values(iot.day_values(iot.clean_readings(readings)))).collect()
     assert [r.id for r in rows[:3]] == ["b", "d", "f"]
     assert [r.id for r in rows[3:]] == ["f", "d", "b"]
 
@@ -60,9 +61,12 @@ def test_full_load_keeps_rooms_missing(readings):
 def test_incremental_window_deletes_vanished_dates(spark, readings):
     stored = spark.createDataFrame(
         [("x", dt.date(2024, 3, 1), 1.0, "R"), ("y", dt.date(2024, 3, 3), 1.0, "R"), ("z", None, 1.0, "R")],
-        "id string, noted_date date, temp double, room_id string")
-    out = sorted(r.id for r in iot.incremental_load(stored, readings, "2024-03-05", 3).collect())
-    assert out == ["d", "f", "x", "z"]
+        "id string, noted_date date, temp double, room_id string").withColumn("out_in", F.lit(None).cast("string"))
+    tables = loads.fresh_tables(spark, "golden")
+    tables.publish({loads.CALENDAR: [loads.calendar_folder(tables, stored)]})
+    batch = iot.incremental_batch(readings, "2024-03-05", 3).withColumn("out_in", F.lit(None).cast("string"))
+    loads.load_incremental(tables, loads.calendar_folder(tables, batch), "2024-03-05", 3)
+    assert sorted(r.id for r in tables.read(loads.CALENDAR).collect()) == ["d", "f", "x", "z"]
 
 
 def test_guessed_format_is_month_first(spark, readings):
@@ -92,13 +96,6 @@ def test_upserts(spark):
     assert twice == rows
 
 
-def test_replace_window_on_empty_batch(spark):
-    cur = spark.createDataFrame([("a", dt.date(2024, 1, 1)), ("b", dt.date(2024, 1, 9)), ("c", None)],
-                                "id string, d date")
-    out = sorted(r.id for r in replace_window(cur, cur.limit(0), "d", "2024-01-05").collect())
-    assert out == ["a", "c"]
-
-
 def _docs(spark, spec, rows):
     return spark.createDataFrame(rows, spec.schema())
 
@@ -189,4 +186,4 @@ def test_guessed_format_on_the_export(spark, data_root):
         # Both leading fields could be a month, so month-first is chosen.
         assert parser is parse_month_first
     got = sorted(iot.iot_extreme_days_guessed_format(spark, data_dir).collect())
-    assert got == sorted(iot.extreme_days(iot.trimmed_readings(readings, parser)).collect())
+    assert got == sorted(iot.extreme_days(iot.trim_day_values(iot.day_values(iot.clean_readings(readings, parser)))).collect())

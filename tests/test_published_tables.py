@@ -130,7 +130,7 @@ def test_daily_extremes_load_appends_both_tables(spark, tables, data_root):
     readings = read_table(spark, os.path.join(data_root, "sf0.001"), iot.READINGS)
     trimmed = iot.trimmed_readings(readings)
     loads.load_daily_extremes(tables, loads.calendar_folder(tables, trimmed))
-    assert sorted(tables.read(loads.THRESHOLDS).collect()) == sorted(iot.extreme_days(trimmed).collect())
+    assert sorted(tables.read(loads.THRESHOLDS).collect()) == sorted(iot.extreme_days(iot.day_values(trimmed)).collect())
     loads.load_daily_extremes(tables, loads.calendar_folder(tables, trimmed))
     assert tables.read(loads.CALENDAR).count() == 2 * trimmed.count()
     loads.load_full(tables, readings)

@@ -7,7 +7,7 @@ first, and running sums over the ranges tell every task where its records start.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +36,17 @@ CSV_OPTIONS = {"multiLine": "true", "lineSep": "\n", "escape": '"', "mode": "PER
 
 def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records (`part` null) from the lines of whole byte ranges in their order:
-    (text, range, quoted), `quoted` telling whether the range starts within quotes.
-    Lines before its first record have part 0, a record it doesn't end part 1."""
-    current, inside, held = None, False, []
+    (text, range, quoted, start), `quoted` telling whether the range starts within
+    quotes. Lines before its first record have part 0, a record it doesn't end part
+    1. The first record of a file (start 0) is its header, which is left out."""
+    current, inside, held, header = None, False, [], False
 
     def rest() -> list[tuple]:
         return [("\n".join(held), current, int(started))] if held else []
 
     started = False
     for batch in batches:
-        text, ranges, quoted = batch.columns
+        text, ranges, quoted, start = batch.columns
         quotes, ranges = pc.count_substring(text, '"').to_numpy(), ranges.to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1), len(ranges)]
         done: list[tuple] = []
@@ -55,14 +56,16 @@ def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if ranges[a] != current:
                 done += rest()
                 current, inside, held, started = int(ranges[a]), quoted[int(a)].as_py(), [], False
+                header = start[int(a)].as_py() == 0
             after = (inside + np.cumsum(quotes[a:b])) % 2
             for line, open_after in zip(text[a:b].to_pylist(), after.tolist()):
                 if not inside:
                     started = True
                 held.append(line)
                 if not open_after:
-                    done.append(("\n".join(held), current, None if started else 0))
-                    held = []
+                    if not header:
+                        done.append(("\n".join(held), current, None if started else 0))
+                    held, header = [], False
                 inside = bool(open_after)
         yield _pieces(done)
     yield _pieces(rest())
@@ -75,7 +78,7 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every record, headers included, in any order."""
+    """The text of every record but the headers, in any order."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
     # One row per byte range.
@@ -83,7 +86,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ranges = quotes.select("file", "start", F.row_number().over(Window.orderBy("file", "start")).cast("long").alias("range"),
                            (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("quoted"))
-    pieces = lines.join(F.broadcast(ranges), ["file", "start"]).select("text", "range", "quoted").mapInArrow(
+    pieces = lines.join(F.broadcast(ranges), ["file", "start"]).select("text", "range", "quoted", "start").mapInArrow(
         join_lines, "text string, range long, part int")
     # A record over several ranges: its start (part 1), then part 0 of those after.
     order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, 0)
@@ -92,22 +95,24 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return pieces.where("part is null").select("text").union(whole.select(F.array_join("pieces.text", "\n")))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with the same header. Without a schema, types are inferred from
-    all records (see `inferred`).
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with the same header, every column as text.
 
     Fields in quotes may hold line breaks, and quotes as two of them; a quote has no
     other use. A backslash is a plain character, and white space stays."""
     names = spark.read.options(header=True, **CSV_OPTIONS).csv(path).columns
-    quoted = ", ".join(f"`{c.replace('`', '``')}` string" for c in names)
-    records = csv_records(spark, path).where("text != ''").select(F.from_csv("text", F.lit(quoted), CSV_OPTIONS).alias("r"))
-    header = F.lit(True)
-    for c in names:
-        header &= F.col("r").getField(c).eqNullSafe(F.lit(c))
-    rows = records.where(~header).select("r.*")
-    if schema is None:
-        return inferred(rows)
-    return rows.select(*[F.col(f"`{c}`").try_cast(f.dataType).alias(f.name) for c, f in zip(names, schema)])
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in names)
+    records = csv_records(spark, path).where("text != ''")
+    return records.select(F.from_csv("text", F.lit(schema), CSV_OPTIONS).alias("r")).select("r.*")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """CSV files (see `read_csv_text`) with the columns of `schema`, by position, or
+    with types inferred from all records. What doesn't read as its type is NULL."""
+    rows = read_csv_text(spark, path)
+    if schema is not None:
+        return rows.select(*[F.col(f"`{c}`").try_cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, schema)])
+    return rows.select(*[typed(F.col(f"`{c}`"), kind).alias(c) for c, kind in column_types(rows).items()])
 
 
 def present(c: Column) -> Column:
@@ -132,14 +137,10 @@ def typed(value: Column, kind: str) -> Column:
     return value if kind == "string" else present(value).try_cast(kind)
 
 
-def inferred(rows: DataFrame) -> DataFrame:
-    return rows.select(*[typed(F.col(f"`{c}`"), kind).alias(c) for c, kind in column_types(rows).items()])
-
-
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The sensor export with plain column names. Empty fields, MISSING_TEXTS
     and temperatures that do not read as numbers become NULL; all other text
     stays as written."""
-    raw = read_csv_table(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in READINGS_CSV_COLUMNS]))
+    raw = read_csv_text(spark, path)
     values = {out: present(F.col(f"`{c}`")) for c, out in READINGS_CSV_COLUMNS.items()}
     return raw.select(*[(v.try_cast("double") if out == "temp" else v).alias(out) for out, v in values.items()])

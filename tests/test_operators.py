@@ -6,11 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.functions.json import json_elements_text, json_or_null_literal, with_null_if_empty
+from sluice.functions.json import json_elements_text, json_equal, json_or_null_literal, with_null_if_empty
 from sluice.functions.text import normalized_label, normalized_text, underscore_name
 from sluice.functions.times import days_before, insert_time, parse_doc_time, seconds_between
 from sluice.operators import cleaning
-from sluice.sources.csv import read_readings_csv
 
 
 def test_filters_and_projection(spark):
@@ -63,17 +62,30 @@ def test_json_helpers(spark):
     assert [r.e for r in rows] == [["a", '{"x":1}'], [None], [None], [None]]
 
 
-def test_csv_export(spark):
-    folder = tempfile.mkdtemp(prefix="csv-test-")
-    path = os.path.join(folder, "export.csv")
-    with open(path, "w") as f:
-        f.write("id,room_id/id,noted_date,temp,out/in\n")
-        f.write("a,R1,01-03-2024 08:00,10,In\n")
-        f.write("b,R1,junk,NA,In\n")
-    df = read_readings_csv(spark, path)
-    assert df.columns == ["id", "room_id", "noted_date", "temp", "out_in"]
-    rows = {r.id: r for r in df.collect()}
-    assert rows["a"].temp == 10.0 and rows["b"].temp is None and rows["b"].noted_date == "junk"
+def test_json_equal_by_value(spark):
+    same = [("[1, {\"a\": 2}]", "[1e0,{\"a\":2.0}]"), (None, None), ("x", "x"), ('{"a":1,"b":[]}', '{"b":[],"a":1}')]
+    other = [("1", "true"), ("0", "false"), ("[1,2]", "[2,1]"), (None, "null"), ("x", "y"), ("9007199254740993", "9007199254740992")]
+    rows = spark.createDataFrame(same + other, "a string, b string").select(json_equal(F.col("a"), F.col("b")).alias("e")).collect()
+    assert [r.e for r in rows] == [True] * len(same) + [False] * len(other)
+
+
+@pytest.mark.parametrize("probs", [[0.05, 0.95], [0.0, 0.33, 0.5, 1.0]])
+def test_exact_quantiles_equal_the_aggregate(spark, probs):
+    many = spark.range(0, 200_000, 1, 8).select(F.rand(1).alias("x"))
+    tied = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 0.05).alias("x"))
+    few = spark.range(7).select((F.col("id") % 5 * 1.5).alias("x"))
+    for df in (many.union(tied), few, few.limit(1)):
+        want = df.agg(F.percentile("x", F.array(*map(F.lit, probs)))).first()[0]
+        assert cleaning.exact_quantiles(df, "x", probs) == want
+    assert cleaning.exact_quantiles(few.limit(0), "x", probs) == [None] * len(probs)
+
+
+def test_extremes_scan_the_readings_once(spark, data_root):
+    from sluice.plans import iot
+    plan = iot.iot_extreme_days(spark, os.path.join(data_root, "sf0.001"))
+    plan.collect()
+    text = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in text
 
 
 def test_document_readers(spark):

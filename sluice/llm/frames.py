@@ -23,6 +23,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `df` has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: int,
                 limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `limit` bytes of `column` (one row

@@ -88,7 +88,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     precision); ties go to the smaller id.
 
     Null, zero or non-finite vectors and null ids take no part, nor do vectors
-    of another length than most have."""
+    of another length than most have. An id that repeats counts once, with the
+    first of its vectors in their order."""
     rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -102,7 +103,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     radius = learn_radius(sample, binary_codes(sample, mean, rotation), k)
     parts, asks = -(-n // INDEX_BLOCK), -(-asking // QUERY_BLOCK)
 
+    def once(block: pd.DataFrame) -> pd.DataFrame:
+        """All rows of an id are in one block."""
+        if block.id.duplicated().any():
+            block = block.assign(order=block.v.map(tuple)).sort_values(["id", "order"]).drop_duplicates("id")
+        return block
+
     def search(key, own: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        own, questions = once(own), once(questions)
         if not len(own) or not len(questions):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         x, ids = np.stack(own.v), own.id.to_numpy()

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.frames import unused_name
+
 KINDS = ["assign", "access", "hex", "github", "npm"]
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -104,8 +106,9 @@ def scan_documents(docs: DataFrame, text_col: str = "text", mark: str = "[secret
             [pa.array([[(KINDS[k], a, b) for a, k, b in x] for x in found], span),
              pa.array([redact(x, s, mark) for x, s in zip(texts, found)], pa.string())], ["spans", "redacted"])
 
-    return (docs.drop("spans", "redacted").withColumn("_found", scan(text_col))
-            .select("*", "_found.spans", "_found.redacted").drop("_found"))
+    docs = docs.drop("spans", "redacted")
+    name = unused_name(docs, "found")
+    return docs.withColumn(name, scan(text_col)).select("*", f"{name}.spans", f"{name}.redacted").drop(name)
 
 
 def joined(spans: Column) -> Column:

@@ -43,17 +43,13 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordinals(df: DataFrame, dimensions: Sequence[str]) -> list[Column]:
-    """A number per dimension that keeps its order. Of texts, six bytes behind
-    the start that all of them share count."""
-    texts = [c for c, kind in df.dtypes if c in dimensions and kind == "string"]
-    ends = df.agg(*(f(c).alias(f"{f.__name__}_{i}") for i, c in enumerate(texts) for f in (F.min, F.max))).first() if texts else ()
-    shared = {}
-    for i, c in enumerate(texts):
-        low, high = ((x or "").encode() for x in ends[2 * i:2 * i + 2])
-        shared[c] = next((k for k, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-    code = lambda c: F.conv(F.rpad(F.hex(F.substring(F.encode(c, "utf-8"), shared[c] + 1, 6)), 12, "0"), 16, 10)
-    return [(code(c) if c in shared else F.col(c)).cast("double") for c in dimensions]
+def _with_ordinals(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Texts replaced by their place among all different ones, so that no two
+    share one. Nulls stay."""
+    for name in texts:
+        values = with_positions(rows.select(name).where(F.col(name).isNotNull()).distinct(), [name])
+        rows = rows.join(values.select(name, "_position"), name, "left").drop(name).withColumnRenamed("_position", name)
+    return rows
 
 
 def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int = 16,
@@ -61,27 +57,29 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int = 16,
     """Add `shard` (0 to shards - 1) and `slot` (gapless from 0 in a shard).
     Row counts of any two shards differ by one at most.
 
-    Rows with a null dimension come first in it. Within a cell, `id_col`
-    decides. Columns named shard or slot are replaced. No rows give no rows."""
+    Rows with a null dimension come first in it. Within a cell, `id_col` decides,
+    null first. Repeated rows take a slot each. Columns named shard or slot are
+    replaced. No rows give no rows."""
     docs = docs.drop("shard", "slot")
     steps = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    values = docs.select(*(x.alias(f"_{i}") for i, x in enumerate(_ordinals(docs, dimensions))), "*")
-    names = [f"_{i}" for i in range(len(dimensions))]
+    # Columns of the input lie in a struct, where no name of a helper meets them.
+    names = [f"d{i}" for i in range(len(dimensions))]
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), *(F.col(c).alias(x) for c, x in zip(dimensions, names)))
+    rows = _with_ordinals(rows, [x for x, kind in rows.dtypes if x in names and kind == "string"])
+    values = rows.select("doc", "id", *(F.col(x).cast("double").alias(x) for x in names))
     cuts = [np.array(x or []) for x in values.agg(*(F.percentile_approx(x, steps, 10_000) for x in names)).first()]
 
     def place(*columns: pd.Series) -> pd.Series:
         cells = [np.where(x.isna(), 0, np.searchsorted(cut, x.to_numpy())) for x, cut in zip(columns, cuts)]
         return pd.Series(hilbert_index(np.stack(cells, 1), bits))
 
-    at = F.pandas_udf(place, "long")(*names)
-    ranked = with_positions(values.withColumn("_curve", at).drop(*names), ["_curve", id_col])
+    ranked = with_positions(values.select("doc", "id", F.pandas_udf(place, "long")(*names).alias("curve")), ["curve", "id"])
     shard = F.expr(f"_position * {shards} div _total")
     first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
-    return (ranked.withColumn("shard", shard.cast("int"))
-            .withColumn("slot", (F.col("_position") - first).cast("long")).drop("_curve", "_position", "_total"))
+    return (ranked.withColumn("shard", shard.cast("int")).withColumn("slot", (F.col("_position") - first).cast("long"))
+            .select("doc.*", "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, each in slot order."""
-    (sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write one folder per shard, in slot order. Several tasks write a large one."""
+    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

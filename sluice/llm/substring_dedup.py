@@ -105,6 +105,7 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
         for some in text_slices(batches, 1, 1 << 20):
             for doc, text, places in zip(*(c.to_pylist() for c in some.columns)):
                 raw = np.frombuffer(text.encode(), "u1")
+                places = [x for x in places if x + GRAM <= len(raw)]  # others are of another text
                 for i in range(0, len(places), ROWS):
                     at = np.array(places[i:i + ROWS])
                     cells = at[:, None] + np.arange(-back, length)
@@ -188,8 +189,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A byte goes if a string of `length` bytes that covers it also starts
     earlier: in a smaller id, or before in the same text. Null texts count as
-    empty. An id that repeats must repeat its text; such rows count as one
-    document and all get its result. Rows with a null id keep all bytes and
+    empty. Repeated rows count as one document and all get its result. So do rows
+    that repeat an id with other texts: what goes from one goes from all. Rows with a null id keep all bytes and
     count for none."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     spans = _earlier_spans(_suffixes(texts.where("id is not null"), length), length)

@@ -28,6 +28,7 @@ from sluice.llm.frames import text_slices
 from sluice.llm.tokens import text_encoder
 
 READ_TOKENS = 1 << 20
+NO_ID = -1 << 63
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -60,8 +61,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode every text, append `end_id`, and write the files to `folder`,
     which must not exist yet.
 
-    Null texts count as empty. Rows with a null id have no place in the order
-    and are refused; rows that repeat an id are ordered by their text."""
+    Null texts count as empty. Rows with a null id come first, stored under the
+    smallest 64-bit number; rows that repeat an id are ordered by their text."""
     spark = docs.sparkSession
     store, path = _open(folder)
     store.create_dir(path, recursive=True)
@@ -73,9 +74,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         def tokens():
             for some in text_slices(batches, 1):
-                if some.column(0).null_count:
-                    raise ValueError(f"{id_col} holds nulls")
-                ids.append(some.column(0).to_numpy())
+                ids.append(some.column(0).fill_null(NO_ID).to_numpy())
                 for raw in encoder(some.column(1).to_pylist()):
                     own = np.append(np.frombuffer(raw, "<u4"), end_id).astype(dtype)
                     sizes.append(len(own))
@@ -122,7 +121,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             groups = np.flatnonzero(np.diff(places[:-1] // READ_TOKENS, prepend=-1))
             for a, b in zip(groups, [*groups[1:], len(docs)]):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[a:b]), pa.array(offsets[a:b]), pa.array(np.diff(offsets[a:b + 1])),
+                    [pa.array(docs[a:b], mask=docs[a:b] == NO_ID), pa.array(offsets[a:b]), pa.array(np.diff(offsets[a:b + 1])),
                      pa.array([tokens[i:j].astype("<u4").tobytes() for i, j in zip(places[a:b], places[a + 1:b + 1])],
                               pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 

@@ -66,9 +66,11 @@ def test_token_files_hold_documents_in_order(spark):
     assert start == sum(map(len, ids.values()))
 
 
-def test_token_files_refuse_null_ids(spark):
-    with pytest.raises(Exception, match="holds nulls"):
-        write_token_files(spark.createDataFrame([(None, "a")], "doc_id long, text string"), fresh_dir(spark, "tokens"), FILE)
+def test_token_files_hold_rows_without_id_first(spark):
+    rows = [(5, "b"), (None, "a b c"), (-7, "a"), (None, None)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder := fresh_dir(spark, "tokens"), FILE)
+    found = read_token_files(spark, folder).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, -7, 5] and [r.n_tokens for r in found] == [1, 4, 2, 2]
 
 
 def test_no_documents_no_tokens(spark):

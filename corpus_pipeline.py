@@ -19,15 +19,27 @@ from sluice.llm.secret_scan import scan_documents
 from sluice.sources.tables import read_table
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    """The columns of documents, with another text and its length."""
+    """The columns of documents, with another text and its length; others go."""
     return docs.select("doc_id", F.col(text).alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """A written copy in which each row has a number of its own, so that a verdict
+    meets its row whatever ids are null or repeat."""
+    return staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "rows")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the rules keep."""
-    kept = judge_documents(docs, read_table(spark, sf_dir, "labels")).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """Documents that the rules keep. Each row is judged by itself; labels count for
+    all rows of their id, and rows without an id have none."""
+    rows = _with_rows(docs)
+    labels = read_table(spark, sf_dir, "labels").join(rows.select("doc_id", "row"), "doc_id")
+    kept = judge_documents(rows, labels.select(F.col("row").alias("doc_id"), "quality"), id_col="row").where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select(*COLUMNS)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +48,13 @@ def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = class_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates, repeated rows and rows without an id
+    included: the one with the smallest id, null last."""
+    rows = _with_rows(docs)
+    ids = near_duplicates(rows, id_col="row").select(F.col("doc_id").alias("row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = ids.join(rows.select("row", "doc_id"), "row").groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ import os
 import zlib
 
 import numpy as np
-import pytest
 
 from sluice.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
 from sluice.llm.packing import pack_documents, packed_sequences

@@ -25,13 +25,13 @@ def business_time(spec: CollectionSpec) -> F.Column:
 
 def version_stats(docs_by_spec: list[tuple[CollectionSpec, DataFrame]]) -> DataFrame:
     """Per collection: documents, distinct keys, most versions of one key,
-    keys with several versions, and documents with a NULL key."""
-    parts = [d.select(F.lit(s.name).alias("collection"), F.col(s.key).alias("key"))
-             for s, d in docs_by_spec]
-    keys = parts[0]
-    for p in parts[1:]:
-        keys = keys.unionByName(p)
-    per_key = keys.groupBy("collection", "key").agg(F.count(F.lit(1)).alias("n"))
+    keys with several versions, and documents with a NULL key. An empty
+    collection has a row of zeros."""
+    spark = docs_by_spec[0][1].sparkSession
+    keys = spark.createDataFrame([(s.name, None, 0) for s, _ in docs_by_spec], "collection string, key string, one int")
+    for s, d in docs_by_spec:
+        keys = keys.union(d.select(F.lit(s.name), F.col(s.key), F.lit(1)))
+    per_key = keys.groupBy("collection", "key").agg(F.sum("one").alias("n"))
     has_key = F.col("key").isNotNull()
     return per_key.groupBy("collection").agg(
         F.sum("n").alias("docs"),

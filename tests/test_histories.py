@@ -151,3 +151,10 @@ def test_missed_changes(spark, data_dir):
 def test_only_used_columns_are_read(spark, data_root):
     plan = activity.daily_active_users(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "user_id" in plan and not re.search("device|pages_visited|actions|end_time", plan)
+
+
+def test_an_empty_collection_has_a_row(spark, data_dir):
+    from sluice.plans.collections_report import version_stats
+    docs = [(s, read_collection(spark, data_dir, s).limit(0 if s is TICKETS else 5)) for s in ALL]
+    found = {r.collection: tuple(r)[1:] for r in version_stats(docs).collect()}
+    assert len(found) == 5 and found["tickets"] == (0, 0, 0, 0, 0) and found["events"][0] == 5

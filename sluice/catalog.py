@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "replicate_reviews": replication.replicate_reviews,
     "replication_rejects": replication.replication_rejects,
     "tickets_since_cursor": replication.tickets_since_cursor,
+    "user_erasure_run": loads.user_erasure_run,
     "sessions_upsert_batch": loads.sessions_upsert_batch,
     "events_upsert_batch": loads.events_upsert_batch,
     "recommendations_upsert_batch": loads.recommendations_upsert_batch,
@@ -75,6 +76,8 @@ JOBS: dict[str, Job] = {
     "session_bounce_rate_daily": activity.session_bounce_rate_daily,
     "event_error_codes_daily": activity.event_error_codes_daily,
     "event_log_visits": activity.event_log_visits,
+    "user_retention_weekly": activity.user_retention_weekly,
+    "revenue_by_device": activity.revenue_by_device,
     "recommended_purchases_daily": activity.recommended_purchases_daily,
     # tickets
     "ticket_backlog_daily": support.ticket_backlog_daily,
@@ -91,6 +94,7 @@ JOBS: dict[str, Job] = {
     "review_language_mix": reviews.review_language_mix,
     # across collections
     "document_version_stats": collections_report.document_version_stats,
+    "document_history": collections_report.document_history,
     "late_document_report": collections_report.late_document_report,
     "user_360": collections_report.user_360,
     # landed documents

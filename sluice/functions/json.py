@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from decimal import Decimal
+from decimal import MAX_PREC, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -83,6 +83,25 @@ def same_json(a: str | None, b: str | None) -> bool:
         return False
 
 
+def value_text(text: str | None) -> str | None:
+    """A text that all JSON texts of the same value share; text that isn't JSON
+    stays apart from all others."""
+    exact = Context(prec=MAX_PREC)
+    number = lambda x: exact.normalize(exact.plus(Decimal(x)))
+    if text is None:
+        return None
+    try:
+        return "value " + repr(json.loads(text, parse_int=number, parse_float=number,
+                                          object_pairs_hook=lambda x: tuple(sorted(dict(x).items()))))
+    except (ValueError, RecursionError):
+        return "text " + text
+
+
+def json_value_text(c: Column) -> Column:
+    """`value_text` of a column, to compare or group JSON by value."""
+    return F.pandas_udf(lambda texts: texts.map(value_text, na_action="ignore"), "string")(c)
+
+
 def json_equal(a: Column, b: Column) -> Column:
     """Whether two JSON texts are equal by value; NULL equals NULL. Only texts that
     differ are parsed."""

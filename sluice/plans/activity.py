@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from sluice.functions.json import json_field_number, json_field_string, json_string_elements
 from sluice.functions.text import normalized_label
 from sluice.functions.times import parse_doc_time
+from sluice.operators.nearest import with_nearest
 from sluice.operators.ranking import top_k
 from sluice.plans.replication import replicate_events, replicate_sessions
 from sluice.plans.reviews import product_ids
@@ -17,6 +18,40 @@ from sluice.sources.collections import RECOMMENDATIONS, SESSIONS, read_collectio
 _MICROS = 1_000_000.0
 
 
+def retention_weekly(sessions: DataFrame) -> DataFrame:
+    """Per week of users' first sessions and week since then: the users of that
+    first week, and how many of them started a session. Weeks begin on Monday."""
+    day = F.to_date("start_time")
+    weeks = (sessions.where("start_time is not null")
+             .select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct())
+    # Both windows see one row a week at most.
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = cohorts.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_no")).agg(
+        F.count("*").alias("active_users"))
+    users = F.max(F.when(F.col("week_no") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "week_no", users.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / users).alias("retention"))
+
+
+def device_revenue(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Purchases and revenue by currency and the device of the session that the
+    buyer had started last; NULL where there is no such session or device."""
+    details = F.col("details")
+    bought = events.where((normalized_label(F.col("event_type")) == "purchase") & F.col("timestamp").isNotNull()).select(
+        json_field_string(details, "$.user_id").alias("user_id"), F.col("timestamp").alias("at"),
+        F.lit(True).alias("bought"), F.col("event_id").alias("id"), F.lit(None).cast("string").alias("device_type"),
+        json_field_string(details, "$.currency").alias("currency"),
+        json_field_number(details, "$.amount").alias("amount")).where("amount is not null")
+    started = sessions.where("start_time is not null").select(
+        "user_id", F.col("start_time").alias("at"), F.lit(False).alias("bought"), F.col("session_id").alias("id"),
+        json_field_string(F.col("device"), "$.type").alias("device_type"))
+    # At the same time, sessions stand before purchases.
+    rows = with_nearest(bought.unionByName(started, allowMissingColumns=True), ["user_id"], ["at", "bought", "id"],
+                        F.when(~F.col("bought"), F.struct("device_type")), "session")
+    return rows.where("bought").groupBy(F.col("session.device_type").alias("device_type"), "currency").agg(
+        F.count("*").alias("purchases"), F.sum("amount").alias("revenue"))
+
+
 def daily_active(sessions: DataFrame) -> DataFrame:
     """Distinct users per day of session start."""
     s = sessions.where(F.col("start_time").isNotNull())
@@ -240,3 +275,12 @@ def event_log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommended_purchases_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases_by_recommendation(replicate_events(spark, data_dir, "timestamp", "event_type", "details"),
                                        read_collection(spark, data_dir, RECOMMENDATIONS))
+
+
+def user_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_weekly(replicate_sessions(spark, data_dir, "user_id", "start_time"))
+
+
+def revenue_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_revenue(replicate_events(spark, data_dir),
+                          replicate_sessions(spark, data_dir, "session_id", "user_id", "start_time", "device"))

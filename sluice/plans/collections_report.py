@@ -3,11 +3,14 @@ arrivals, and one profile row per user."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.json import json_array_size
-from sluice.functions.times import insert_epoch_seconds, parse_doc_time
+from sluice.functions.json import json_array_size, json_value_text
+from sluice.functions.times import insert_epoch_seconds, insert_time, parse_doc_time
+from sluice.operators.nearest import with_nearest
 from sluice.plans.replication import (
     replicate_recommendations, replicate_reviews, replicate_sessions, replicate_tickets)
 from sluice.sources.collections import ALL, TICKETS, CollectionSpec, read_collection
@@ -41,6 +44,26 @@ def version_stats(docs_by_spec: list[tuple[CollectionSpec, DataFrame]]) -> DataF
         F.coalesce(F.sum(F.when(~has_key, F.col("n"))), F.lit(0)).alias("null_keys"))
 
 
+def state_history(docs_by_spec: list[tuple[CollectionSpec, DataFrame]]) -> DataFrame:
+    """Every state that a document has had and when it was current: valid_from its
+    insert time, valid_to that of the key's next state (NULL for the current one).
+
+    Versions follow each other by `_id`; one that repeats the content before it is
+    no new state, a return to an older content is. JSON compares by value. Versions
+    without a business key are left out."""
+    parts = []
+    for spec, docs in docs_by_spec:
+        content = [json_value_text(F.col(c)).alias(c) if c in spec.json_columns else F.col(c) for c in spec.columns]
+        parts.append(docs.where(F.col(spec.key).isNotNull()).select(
+            F.lit(spec.name).alias("collection"), F.col("_id").alias("document_id"), F.col(spec.key).alias("business_key"),
+            F.sha2(F.to_json(F.struct(*content)), 256).alias("content")))
+    keys, order = ["collection", "business_key"], ["document_id"]
+    versions = with_nearest(reduce(DataFrame.unionByName, parts), keys, order, F.col("content"), "earlier")
+    states = versions.where("earlier is null or earlier != content").select(
+        "collection", "document_id", "business_key", insert_time(F.col("document_id")).alias("valid_from"))
+    return with_nearest(states, keys, order, F.col("valid_from"), "valid_to", after=True)
+
+
 def late_documents(docs_by_spec: list[tuple[CollectionSpec, DataFrame]]) -> DataFrame:
     """Per collection and business day, versions stored a day or more after
     their business time (insert time from the document id, UTC)."""
@@ -95,3 +118,7 @@ def late_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles(replicate_sessions(spark, data_dir, "user_id"), replicate_tickets(spark, data_dir, "user_id"),
                     replicate_reviews(spark, data_dir, "user_id"), replicate_recommendations(spark, data_dir, "user_id", "recommended_products"))
+
+
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_history([(s, read_collection(spark, data_dir, s)) for s in ALL])

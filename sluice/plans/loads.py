@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from sluice.functions.json import json_equal
+from sluice.functions.json import json_equal, json_field_string
 from sluice.functions.times import insert_time, parse_doc_time
 from sluice.operators.cleaning import drop_incomplete
 from sluice.operators.ranking import pick_by_order
@@ -40,6 +40,7 @@ from sluice.sources.collections import (
     ALL, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, CollectionSpec, read_collection, read_collection_json)
 from sluice.sources.csv import read_readings_csv
 from sluice.sources.documents import read_landed
+from sluice.sources.dumps import read_collection_dump
 from sluice.sources.tables import read_table
 
 CALENDAR = "iot_temperature_calendar"
@@ -49,6 +50,7 @@ REPLICA_TABLES = {
     "recommendations": "user_recommendations", "reviews": "moderation_queue",
 }
 SUPPORT_STATS, USER_ACTIVITY = "support_stats_vw", "user_activity_vw"
+ERASED_USERS, ERASED_KEYS = "erased_users", "erased_keys"
 SUPPORT_HISTORY = "support_stats_history"
 NUTRITION_TABLES = ("daily_values", "foods", "food_nutrients", "food_micros")
 KEPT_TABLES = ("pets", *NUTRITION_TABLES, THRESHOLDS, CALENDAR, *REPLICA_TABLES.values(),
@@ -149,11 +151,50 @@ def run_replication(tables: PublishedTables, collections: Mapping[str, DataFrame
         if spec.name in collections:
             batch = replication.replicate(collections[spec.name], spec, cursors.get(spec.name, replication.DEFAULT_CURSOR),
                                           [*spec.columns, *["_id"] * with_ids])
+            batch = _without_erased(tables, batch, collections[spec.name], spec)
             table = REPLICA_TABLES[spec.name]
             merged[table] = tables.upserted(table, batch, spec.key, spec.keep_on_match)
     tables.publish(merged, notes)
 
 
+def keys_of_users(docs: DataFrame, spec: CollectionSpec, users: DataFrame) -> DataFrame:
+    """Business keys of which any version names one of the users (`user_id`)."""
+    named = json_field_string(F.col("details"), "$.user_id") if spec is EVENTS else F.col("user_id")
+    keys = docs.select(F.lit(spec.name).alias("collection"), F.col(spec.key).alias("business_key"), named.alias("user_id"))
+    return (keys.where("business_key is not null").join(users, "user_id", "left_semi")
+            .select("collection", "business_key").distinct())
+
+
+def _without_erased(tables: PublishedTables, batch: DataFrame, docs: DataFrame, spec: CollectionSpec) -> DataFrame:
+    """A batch without the keys of erased users, those in new documents included."""
+    if not tables.has(ERASED_KEYS):
+        return batch
+    keys = tables.read(ERASED_KEYS).where(F.col("collection") == spec.name).unionByName(
+        keys_of_users(docs, spec, tables.read(ERASED_USERS)))
+    return batch.join(keys.select(F.col("business_key").alias(spec.key)), spec.key, "left_anti").select(*batch.columns)
+
+
+def erase_users(tables: PublishedTables, collections: Mapping[str, DataFrame], users: Sequence[str]) -> None:
+    """Remove users from all replicas at once, and keep them out of later
+    replications. A row goes if any version of its document names such a user.
+    Marts change with their next refresh.
+
+    Folders that are no longer current still hold the rows until they are removed."""
+    new = tables.spark.createDataFrame([(u,) for u in users], "user_id string")
+    erased = {ERASED_USERS: [tables.write(ERASED_USERS, tables.read(ERASED_USERS, new.schema).union(new).distinct())]}
+    everyone = tables.rows(erased[ERASED_USERS], ["user_id"])
+    found = [keys_of_users(collections[s.name], s, everyone) for s in ALL]
+    keys = reduce(DataFrame.unionByName, found, tables.read(ERASED_KEYS, "collection string, business_key string"))
+    erased[ERASED_KEYS] = [tables.write(ERASED_KEYS, keys.distinct())]
+    gone = tables.rows(erased[ERASED_KEYS], ["collection", "business_key"])
+    for spec in ALL:
+        name = REPLICA_TABLES[spec.name]
+        rows, own = tables.read(name), gone.where(F.col("collection") == spec.name)
+        kept = rows.join(own.select(F.col("business_key").alias(spec.key)), spec.key, "left_anti").select(*rows.columns)
+        erased[name] = [tables.write(name, kept)]
+    tables.publish(erased)
+
+
 def session_batches(docs: DataFrame, runs: Sequence[str]) -> DataFrame:
     """The batches of daily session runs with their `run`: the run of day d sees the
     versions inserted before d, uses the day before as its cursor and keeps the
@@ -396,10 +437,21 @@ def calendar_from_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replicas_from_json(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The replication of JSON exports (path by collection) into new tables;
-    returns each replica row's key, document id and main JSON column."""
-    tables = fresh_tables(spark, "json-replication")
-    run_replication(tables, {s.name: read_collection_json(spark, paths[s.name], s) for s in ALL}, with_ids=True)
+    """The replication of JSON exports (path by collection) into new tables."""
+    return _replica_contents(spark, {s.name: read_collection_json(spark, paths[s.name], s) for s in ALL})
+
+
+def replicas_from_dumps(spark: SparkSession, paths: Mapping[str, str], cursors: Mapping[str, str] | None = None) -> DataFrame:
+    """The replication of binary dumps (path by collection) into new tables, of
+    documents after each collection's cursor."""
+    return _replica_contents(spark, {s.name: read_collection_dump(spark, paths[s.name], s) for s in ALL}, cursors)
+
+
+def _replica_contents(spark: SparkSession, collections: Mapping[str, DataFrame],
+                      cursors: Mapping[str, str] | None = None) -> DataFrame:
+    """Each replica row's key, document id and main JSON column."""
+    tables = fresh_tables(spark, "export-replication")
+    run_replication(tables, collections, cursors, with_ids=True)
     rows = [tables.read(REPLICA_TABLES[s.name]).select(
         F.lit(s.name).alias("collection"), F.col(s.key).alias("business_key"), F.col("_id").alias("document_id"),
         F.col(s.json_columns[0]).alias("content")) for s in ALL]
@@ -495,3 +547,18 @@ def tickets_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_batch(spark, data_dir, REVIEWS)
+
+
+def user_erasure_run(spark: SparkSession, data_dir: str, users: Sequence[str] = ("u-kiosk-0001",)) -> DataFrame:
+    """Rows of each replica and mart before users are erased, and after a further
+    replication of all documents."""
+    tables, names = fresh_tables(spark, "erasure"), [*REPLICA_TABLES.values(), SUPPORT_STATS, USER_ACTIVITY]
+    docs = {s.name: read_collection(spark, data_dir, s) for s in ALL}
+    run_replication(tables, docs)
+    refresh_marts(tables)
+    before = _table_counts(tables, names)
+    erase_users(tables, docs, users)
+    run_replication(tables, docs)
+    refresh_marts(tables)
+    return before.withColumnRenamed("rows", "rows_before").join(
+        _table_counts(tables, names).withColumnRenamed("rows", "rows_after"), "table_name")

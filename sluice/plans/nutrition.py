@@ -10,7 +10,8 @@
 A sheet is loaded only when it is well-formed, rooted at <nutrition>, and
 every food has a name, serving text, integer calories attributes, the seven
 measures as numbers and numeric vitamin and mineral values. Other sheets go
-to the quarantine and count nowhere.
+to the quarantine and count nowhere. Calories beyond the range of INT are integers
+too, so their sheet is loaded, with NULL in their place.
 """
 
 from __future__ import annotations

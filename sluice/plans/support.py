@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from sluice.functions.json import parsed_variant, variant_array
 from sluice.functions.text import normalized_label
 from sluice.functions.times import insert_time, parse_doc_time
-from sluice.operators.keys import assign_block_ids
+from sluice.operators.nearest import with_nearest
 from sluice.plans.replication import replicate_tickets
 from sluice.sources.collections import TICKETS, read_collection
 
@@ -55,18 +55,12 @@ def status_transitions(docs: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive versions (by _id) of
     each ticket; statuses trimmed and lower-cased, NULL differs from text.
 
-    Versions are numbered globally in (ticket_id, _id) order by range
-    partitioning, which splits even a ticket with a third of all versions
-    over many tasks; each version then meets its predecessor through an
-    equi-join on (ticket_id, number), a key that is unique on both sides."""
+    A ticket with a third of all versions is spread over many tasks."""
     v = docs.where(F.col("ticket_id").isNotNull()).select(
-        "ticket_id", "_id", normalized_label(F.col("status")).alias("status"), F.lit(1).alias("one"))
-    numbered = assign_block_ids(v, ["ticket_id", "_id"], "one", out_col="seq").drop("one")
-    earlier = numbered.select("ticket_id", (F.col("seq") + 1).alias("seq"),
-                              F.col("status").alias("from_status"))
-    later = numbered.select("ticket_id", "seq", F.col("status").alias("to_status"))
-    pairs = later.join(earlier, ["ticket_id", "seq"])
-    changed = pairs.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+        "ticket_id", "_id", normalized_label(F.col("status")).alias("to_status"))
+    pairs = with_nearest(v, ["ticket_id"], ["_id"], F.struct(F.col("to_status").alias("from_status")), "earlier")
+    changed = pairs.where("earlier is not null").select("earlier.from_status", "to_status").where(
+        ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 

@@ -10,7 +10,11 @@ shortened to that, and so on until none needs to be.
 Documents that meet, directly or through others, form a cluster; within clusters
 the exact similarity decides. Documents with equal shingle sets count as one until
 the end. Large clusters are compared block by block, and only counts and the
-smallest linked id leave a block, never its pairs."""
+smallest linked id leave a block, never its pairs.
+
+A forest finds similar documents with a probability, so links between clusters are
+then looked for exactly: in any order of all shingles, two similar sets have one in
+common among the first of each. Frequent shingles come last in that order."""
 
 from __future__ import annotations
 
@@ -29,6 +33,10 @@ from sluice.llm.frames import staged, text_slices
 
 TREES, DEPTH, RECALL = 32, 12, 0.999
 BLOCK = 512
+# Shingles are frequent if this many of the documents looked at hold them, one in
+# SAMPLE. Only the work depends on it, not the links.
+SAMPLE, FREQUENT, MOST = 32, 8, 100_000
+PARITY_BITS = 1024
 MARKS = string.punctuation
 
 
@@ -54,10 +62,48 @@ def word_shingles(text: str | None, size: int = 5) -> np.ndarray:
     return np.unique(runs)
 
 
-def _sketch(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """doc_id, a 128-bit hash of its shingle set and its labels: for each tree its
-    number and a byte of each minimum hash."""
+def _frequent(docs: DataFrame, id_col: str, text_col: str, size: int) -> np.ndarray:
+    """The most frequent shingles, the rarest first."""
+    def shingles(batches):
+        for some in text_slices(batches, 0, 1 << 20):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([word_shingles(x, size) for x in some.column(0).to_pylist()]).view("i8"))], ["shingle"])
+
+    looked_at = docs.where(F.pmod(F.xxhash64(id_col), F.lit(SAMPLE)) == 0).select(text_col)
+    counts = looked_at.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST).collect()
+    return np.array([r.shingle for r in reversed(found)], "i8").view("u8")
+
+
+def _first_shingles(shingles: np.ndarray, similarity: float, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The first shingles of a sorted set, so many that no similar set can miss them
+    all. `frequent` ones, sorted, come last by their `rank`."""
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+        late = frequent[at] == shingles
+        if late.any():
+            shingles = np.concatenate([shingles[~late], shingles[late][np.argsort(rank[at[late]])]])
+    return shingles[:len(shingles) - int(np.ceil(similarity * len(shingles) - 1e-6)) + 1]
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    """Bits of which two sets differ in at most as many as in shingles."""
+    places = ((shingles >> np.uint64(20)) % np.uint64(PARITY_BITS)).astype("i8")
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+
+
+def _digest(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
+def _sketch(docs: DataFrame, id_col: str, text_col: str, size: int, similarity: float) -> DataFrame:
+    """doc_id, a 128-bit hash of its shingle set, its labels (for each tree its number
+    and a byte of each minimum hash), its number of shingles, the first of them and
+    their parity."""
     factors = np.random.default_rng(7).integers(1, 1 << 63, (TREES, DEPTH), "u8") * np.uint64(2) + np.uint64(1)
+    frequent = _frequent(docs, id_col, text_col, size)
+    rank = np.argsort(frequent)
+    frequent = frequent[rank]
 
     def sketch(batches):
         for some in text_slices(batches, 1, 1 << 20):
@@ -69,11 +115,17 @@ def _sketch(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame
                 for k, factor in enumerate(factors[tree], 1):
                     least = np.minimum.reduceat(every * factor, starts)
                     labels[:, tree, k] = (least * np.uint64(0x94D049BB133111EB)) >> np.uint64(56)
+            first = [_first_shingles(x, similarity, frequent, rank) for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [some.column(0), pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()),
-                 pa.array([x.tobytes() for x in labels], pa.binary())], ["doc_id", "same", "labels"])
+                [some.column(0), pa.array([_digest(x) for x in sets], pa.binary()),
+                 pa.array([x.tobytes() for x in labels], pa.binary()), pa.array([len(x) for x in sets], pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
+                                          pa.array(np.concatenate(first).view("i8"))),
+                 pa.array([_parity(x) for x in sets], pa.binary())],
+                ["doc_id", "same", "labels", "size", "first", "parity"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sketch, "doc_id long, same binary, labels binary")
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
+        sketch, "doc_id long, same binary, labels binary, size int, first array<long>, parity binary")
 
 
 def _neighbours(batches):
@@ -125,7 +177,7 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     number = np.cumsum(common) - 1
     keep = common[column]
     owner, column = owner[keep], number[column[keep]]
-    shared, wide = np.zeros((len(sets), len(sets)), "f4"), max(1, (1 << 22) // len(sets))
+    shared, wide = np.zeros((len(sets), len(sets)), "f4"), min(max(1, (1 << 22) // len(sets)), max(1, int(common.sum())))
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for start in range(0, int(common.sum()), wide):
@@ -148,30 +200,34 @@ def _compare(similarity: float):
         if rows.a.iloc[0] != rows.b.iloc[0]:
             linked &= own[:, None] != own
         found = linked.any(1)
-        root = np.where(linked, ids, ids[:, None]).min(1)
+        # The smallest id that links lead to within the block, through others too.
+        root, before = ids, None
+        while before is None or (root != before).any():
+            before, root = root, np.where(linked, root, root[:, None]).min(1)
         least = np.where(linked, both / np.maximum(sizes[:, None] + sizes - both, 1), 1).min(1)
         return pd.DataFrame({"id": ids, "links": linked @ rows.copies.to_numpy(), "root": root, "least": least})[found]
 
     return compare
 
 
-def _verified(matches: DataFrame, sets: DataFrame, texts: DataFrame, similarity: float, shingle: int) -> DataFrame:
-    """Exact links within the clusters of `matches`: per document and block its
-    number of links, the smallest linked id and the least similarity."""
-    clusters = connected_components(matches, "id", "first")
+def _verified(clusters: DataFrame, sets: DataFrame, texts: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """Exact links within clusters: per set and block its number of links, the
+    smallest id that they lead to and the least similarity."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = (clusters.join(clusters.groupBy("component").agg(F.count("*").alias("size")), "component")
-               .join(sets.select("id", "copies"), "id")
-               .select("id", "component", "copies", blocks.alias("blocks"),
+               .join(sets.select("id", "doc_id", "same", "copies"), "id")
+               .select("id", "doc_id", "same", "component", "copies", blocks.alias("blocks"),
                        F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own")))
 
     def shingles(batches):
-        for some in text_slices(batches, 5):
-            found = [word_shingles(x, shingle).tobytes() for x in some.column(5).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*some.columns[:5], pa.array(found, pa.binary())],
-                                             ["id", "component", "copies", "blocks", "own", "shingles"])
-
-    known = members.join(texts, "id").select("id", "component", "copies", "blocks", "own", "text").mapInArrow(
+        for some in text_slices(batches, 6):
+            found = [word_shingles(x, shingle) for x in some.column(6).to_pylist()]
+            # Other texts can have the same id.
+            own = pa.array([_digest(x) == y for x, y in zip(found, some.column(5).to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*some.columns[:5], pa.array([x.tobytes() for x in found], pa.binary())],
+                                             ["id", "component", "copies", "blocks", "own", "shingles"]).filter(own)
+
+    known = members.join(texts, "doc_id").select("id", "component", "copies", "blocks", "own", "same", "text").mapInArrow(
         shingles, "id long, component long, copies long, blocks int, own int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (known.withColumn("other", other)
@@ -180,6 +236,53 @@ def _verified(matches: DataFrame, sets: DataFrame, texts: DataFrame, similarity:
         _compare(similarity), "id long, links long, root long, least double"), "links")
 
 
+def _between(clusters: DataFrame, sets: DataFrame, texts: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """Exact links (id, other) between sets of different clusters, each in both
+    directions."""
+    known = sets.join(clusters, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"), "size", "first")
+    rows = known.select("id", "cluster", "size", F.posexplode("first").alias("place", "shingle"))
+    same = Window.partitionBy("shingle")
+    shared = staged(rows.select("*", F.min("cluster").over(same).alias("low"), F.max("cluster").over(same).alias("high"))
+                    .where("low != high").drop("low", "high"), "shared-shingles")
+    a, b = shared.alias("a"), shared.alias("b")
+    # At the first shingle that two sets share, enough must be left of both.
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = left * (1 + similarity) >= similarity * (F.col("a.size") + F.col("b.size")) - 1e-6
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                    & (F.col("a.cluster") != F.col("b.cluster")) & enough)
+             .select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct())
+
+    def alike(batches):
+        for batch in batches:
+            if batch.num_rows:
+                one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u8").reshape(batch.num_rows, -1) for i in (2, 3))
+                most = batch.column(4).to_numpy() * (1 - similarity) / (1 + similarity) + 1e-6
+                yield batch.select([0, 1]).filter(pa.array(np.bitwise_count(one ^ two).sum(1) <= most))
+
+    def linked(batches):
+        for some in text_slices(text_slices(batches, 4), 5):
+            keep = []
+            for same_a, same_b, text_a, text_b in zip(*(some.column(i).to_pylist() for i in range(2, 6))):
+                one, two = word_shingles(text_a, shingle), word_shingles(text_b, shingle)
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                keep.append(both * (1 + similarity) >= similarity * (len(one) + len(two)) - 1e-6
+                            and _digest(one) == same_a and _digest(two) == same_b)
+            yield some.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    def side(key: str, columns: list[str]) -> DataFrame:
+        return sets.select(F.col("id").alias(key), *[F.col(c).alias(f"{c}_{key}") for c in columns])
+
+    close = staged(pairs.join(side("id", ["parity", "size"]), "id").join(side("other", ["parity", "size"]), "other")
+                   .select("id", "other", "parity_id", "parity_other", (F.col("size_id") + F.col("size_other")).alias("sizes"))
+                   .mapInArrow(alike, "id long, other long"), "close-pairs")
+    full = close.join(side("id", ["same", "doc_id"]), "id").join(side("other", ["same", "doc_id"]), "other")
+    for key in ("id", "other"):
+        full = full.join(texts.select(F.col("doc_id").alias(f"doc_id_{key}"), F.col("text").alias(f"text_{key}")), f"doc_id_{key}")
+    found = staged(full.select("id", "other", "same_id", "same_other", "text_id", "text_other")
+                   .mapInArrow(linked, "id long, other long").distinct(), "links-between")
+    return found.union(found.select("other", "id"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = 0.8, shingle: int = 5) -> DataFrame:
     """doc_id, class_id (the smallest id that links lead to, its own if none)
@@ -187,26 +290,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Null texts count as empty ones, which are copies of each other. Rows with a
     null id are left out. Repeated rows count as copies; an id that repeats with
-    other texts has one row for each, and one of them stands for it in links."""
+    other texts has one row for each, with the links of that text."""
     docs = docs.where(F.col(id_col).isNotNull())
-    sketches = staged(_sketch(docs, id_col, text_col, shingle), "sketches")
-    sets = staged(sketches.groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("labels").alias("labels")), "sets")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sketches = staged(_sketch(docs, id_col, text_col, shingle, similarity), "sketches")
+    one = [F.first(c).alias(c) for c in ("labels", "size", "first", "parity")]
+    sets = staged(sketches.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *one)
+                  .withColumn("id", F.monotonically_increasing_id()), "sets")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     forest = staged(_forest(sets), "forest")
     depth, needed = DEPTH + 1, DEPTH
     while needed < depth:
         depth = needed
-        links = _verified(_matches(forest, depth), sets, texts, similarity, shingle)
+        clusters = connected_components(_matches(forest, depth), "id", "first")
+        links = _verified(clusters, sets, texts, similarity, shingle)
         least = links.agg(F.min("least")).first()[0]
         # Without any link yet, pairs may be as unlike as asked for.
         needed = min(depth, prefix_length(max(similarity, least or 0.0)))
 
-    classes = connected_components(links, "id", "root")
-    found = (sets.select("same", "id", "copies")
-             .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-             .join(classes, "id", "left")
-             .select("same", F.coalesce("component", "id").alias("class_id"),
-                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    others = _between(clusters, sets, texts, similarity, shingle).join(
+        sets.select(F.col("id").alias("other"), "copies"), "other")
+    links = links.select("id", "links", "root").union(others.select("id", "copies", "other"))
+    members = sets.select("same", "id", "doc_id", "copies").join(connected_components(links, "id", "root"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    found = (members.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(classes, "component")
+             .select("same", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return sketches.select("doc_id", "same").join(found, "same").select("doc_id", "class_id", "n_links")

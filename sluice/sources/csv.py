@@ -39,12 +39,11 @@ def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     (text, range, quoted, start), `quoted` telling whether the range starts within
     quotes. Lines before its first record have part 0, a record it doesn't end part
     1. The first record of a file (start 0) is its header, which is left out."""
-    current, inside, held, header = None, False, [], False
+    current, inside, held, header, started = None, False, [], False, False
 
     def rest() -> list[tuple]:
         return [("\n".join(held), current, int(started))] if held else []
 
-    started = False
     for batch in batches:
         text, ranges, quoted, start = batch.columns
         quotes, ranges = pc.count_substring(text, '"').to_numpy(), ranges.to_numpy()
@@ -57,16 +56,25 @@ def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 done += rest()
                 current, inside, held, started = int(ranges[a]), quoted[int(a)].as_py(), [], False
                 header = start[int(a)].as_py() == 0
-            after = (inside + np.cumsum(quotes[a:b])) % 2
-            for line, open_after in zip(text[a:b].to_pylist(), after.tolist()):
-                if not inside:
-                    started = True
+            after = (inside + np.cumsum(quotes[a:b])) % 2 == 1
+            before = np.concatenate([[inside], after[:-1]])
+            # Most lines are records of their own and stay in Arrow.
+            single = ~(before | after)
+            if header and single[0] and not held:
+                a, single, before, after, header = a + 1, single[1:], before[1:], after[1:], False
+            lines = text[a:b]
+            whole = lines.filter(pa.array(single))
+            yield pa.RecordBatch.from_arrays(
+                [whole, pa.array(np.full(len(whole), current)), pa.nulls(len(whole), pa.int32())], ["text", "range", "part"])
+            others = lines.filter(pa.array(~single)).to_pylist()
+            for line, open_before, open_after in zip(others, before[~single].tolist(), after[~single].tolist()):
+                started = started or not open_before
                 held.append(line)
                 if not open_after:
                     if not header:
                         done.append(("\n".join(held), current, None if started else 0))
                     held, header = [], False
-                inside = bool(open_after)
+            inside = bool(after[-1]) if len(after) else False
         yield _pieces(done)
     yield _pieces(rest())
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from sluice.session import fresh_dir
+
 # Header names of the sensor export and the plain names used downstream.
 READINGS_CSV_COLUMNS = {
     "id": "id",
@@ -107,11 +109,18 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with the same header, every column as text.
 
     Fields in quotes may hold line breaks, and quotes as two of them; a quote has no
-    other use. A backslash is a plain character, and white space stays."""
+    other use. A backslash is a plain character, and white space stays.
+
+    The files are parsed once, into the work folder, so that later steps can read
+    the rows several times."""
     names = spark.read.options(header=True, **CSV_OPTIONS).csv(path).columns
     schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in names)
     records = csv_records(spark, path).where("text != ''")
-    return records.select(F.from_csv("text", F.lit(schema), CSV_OPTIONS).alias("r")).select("r.*")
+    rows = records.select(F.from_csv("text", F.lit(schema), CSV_OPTIONS).alias("r")).select("r.*")
+    # Plain names, as Parquet does not take all that a header may hold.
+    plain, parsed = rows.toDF(*[f"c{i}" for i in range(len(names))]), fresh_dir(spark, "csv-rows")
+    plain.write.parquet(parsed)
+    return spark.read.schema(plain.schema).parquet(parsed).toDF(*rows.columns)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

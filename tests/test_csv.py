@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.sources.csv import read_csv_table, read_readings_csv
+from sluice.sources.csv import read_csv_table, read_csv_text, read_readings_csv
 
 TEXTS = ["a,b", '"q"', '"', "a\\", '\\"', "x\ny", "x\r\ny", "x\ry", " pad ", "#c", "it's", "\n", '",\n"', "\n\n\n", "é" * 30, "plain"]
 
@@ -58,3 +58,11 @@ def test_sensor_export(spark):
     assert found.columns == ["id", "room_id", "noted_date", "temp", "out_in"]
     assert sorted(map(tuple, found.collect())) == [
         ("a", "R1", "01-03-2024 08:00", 10.0, "In"), ("b", None, "junk", None, None), ("c", None, "x", None, " In")]
+
+
+def test_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"a, b","a; c"\nx,1\n"two\nlines",2\n')
+    rows = read_csv_text(spark, str(tmp_path))
+    assert rows.columns == ["a, b", "a; c"]
+    assert rows.inputFiles() and all(x.endswith(".parquet") for x in rows.inputFiles())
+    assert sorted(map(tuple, rows.collect())) == [("two\nlines", "2"), ("x", "1")]

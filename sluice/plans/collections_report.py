@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.json import json_array_size, json_value_text
+from sluice.functions.json import json_array_size, json_value_digest
 from sluice.functions.times import insert_epoch_seconds, insert_time, parse_doc_time
 from sluice.operators.nearest import with_nearest
 from sluice.plans.replication import (
@@ -53,7 +53,7 @@ def state_history(docs_by_spec: list[tuple[CollectionSpec, DataFrame]]) -> DataF
     without a business key are left out."""
     parts = []
     for spec, docs in docs_by_spec:
-        content = [json_value_text(F.col(c)).alias(c) if c in spec.json_columns else F.col(c) for c in spec.columns]
+        content = [json_value_digest(F.col(c)).alias(c) if c in spec.json_columns else F.col(c) for c in spec.columns]
         parts.append(docs.where(F.col(spec.key).isNotNull()).select(
             F.lit(spec.name).alias("collection"), F.col("_id").alias("document_id"), F.col(spec.key).alias("business_key"),
             F.sha2(F.to_json(F.struct(*content)), 256).alias("content")))

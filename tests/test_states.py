@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from sluice.functions.json import json_value_digest
 from sluice.operators.nearest import with_nearest
 from sluice.plans import loads
 from sluice.plans.collections_report import state_history
@@ -39,6 +40,15 @@ def test_history_keeps_each_change(spark):
     assert state_history([(EVENTS, docs)]).where("valid_to is null").count() == 2
 
 
+def test_digest_of_large_documents_is_short(spark):
+    items = ", ".join(f'{{"n": {i}}}' for i in range(2000))
+    docs = [f'{{"a": 1, "b": [{items}]}}', f'{{"b": [{items}], "a": 1.0}}', f'{{"a": 2, "b": [{items}]}}', "not json", None]
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(docs)], "at int, doc string")
+    one, same, other, text, none = [r[0] for r in table.orderBy("at").select(json_value_digest(F.col("doc"))).collect()]
+    assert one == same and len({one, other, text}) == 3 and none is None
+    assert {len(x) for x in (one, other, text)} == {64}
+
+
 def test_erased_users_stay_away(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = {s.name: read_collection(spark, folder, s) for s in ALL}

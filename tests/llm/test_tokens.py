@@ -91,3 +91,14 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
         text = rows[(r.doc_id - 1) // 3] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == plain.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
+
+
+def test_words_are_encoded_once_whatever_marks_follow():
+    encoder = TextEncoder(FILE)
+    rows = ["A plain word, then", "a word### then word&&&. word*** 'word' it's' word!?\nword... x1## --", "word  word%%%\n\n word$$$ ", None, "one"]
+    whole = [x[:-1] for x in plain_ids(rows, 0).values()]
+    sent, encode = [], encoder._encode
+    encoder._encode = lambda pieces: sent.extend(pieces) or encode(pieces)
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder(rows)] == whole
+    assert sent.count("word") == 1 and not {"word###", "word&&&.", "word***", "word!?"} & set(sent)

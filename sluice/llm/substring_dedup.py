@@ -91,8 +91,9 @@ def _repeated_positions(docs: DataFrame, length: int) -> DataFrame:
         if last is not None and known:
             yield last.select(["id", "at"])
 
-    return (grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(twice, "id long, at int")
-            .groupBy("id").agg(F.collect_set("at").alias("places")))
+    # Written, so that the grams' shuffle files are gone before texts are shuffled.
+    return staged(grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(twice, "id long, at int")
+                  .groupBy("id").agg(F.collect_set("at").alias("places")), "places")
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:

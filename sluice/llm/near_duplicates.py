@@ -23,13 +23,14 @@ import string
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sluice.llm.components import connected_components
-from sluice.llm.frames import staged, text_slices
+from sluice.llm.frames import staged, staged_for, text_slices
 
 TREES, DEPTH, RECALL = 32, 12, 0.999
 BLOCK = 512
@@ -87,9 +88,24 @@ def _first_shingles(shingles: np.ndarray, similarity: float, frequent: np.ndarra
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """Bits of which two sets differ in at most as many as in shingles."""
-    places = ((shingles >> np.uint64(20)) % np.uint64(PARITY_BITS)).astype("i8")
-    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+    """Bits of which two sets differ in at most as many as in shingles. A larger set
+    has more, a power of two, as in too few any two large sets look alike."""
+    bits = max(PARITY_BITS, 1 << (len(shingles) - 1).bit_length())
+    places = ((shingles >> np.uint64(20)) % np.uint64(bits)).astype("i8")
+    return np.packbits(np.bincount(places, minlength=bits) & 1).tobytes()
+
+
+def _differing_bits(one: pa.Array, two: pa.Array) -> np.ndarray:
+    """Number of bits in which each two parities differ, the wider one folded to the
+    width of the other."""
+    widths = np.stack([pc.binary_length(x).to_numpy() for x in (one, two)], 1)
+    found = np.zeros(len(one), "i8")
+    for pair in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == pair).all(1))
+        a, b = (np.bitwise_xor.reduce(np.frombuffer(b"".join(x.take(pa.array(rows)).to_pylist()), "u1")
+                                      .reshape(len(rows), -1, pair.min()), axis=1) for x in (one, two))
+        found[rows] = np.bitwise_count(a ^ b).sum(1)
+    return found
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -253,11 +269,9 @@ def _between(clusters: DataFrame, sets: DataFrame, texts: DataFrame, similarity:
              .select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct())
 
     def alike(batches):
-        for batch in batches:
-            if batch.num_rows:
-                one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "u8").reshape(batch.num_rows, -1) for i in (2, 3))
-                most = batch.column(4).to_numpy() * (1 - similarity) / (1 + similarity) + 1e-6
-                yield batch.select([0, 1]).filter(pa.array(np.bitwise_count(one ^ two).sum(1) <= most))
+        for some in text_slices(text_slices(batches, 0), 1):
+            most = some.column(2).to_numpy() * (1 - similarity) / (1 + similarity) + 1e-6
+            yield some.select(range(3, 9)).filter(pa.array(_differing_bits(some.column(0), some.column(1)) <= most))
 
     def linked(batches):
         for some in text_slices(text_slices(batches, 4), 5):
@@ -272,12 +286,17 @@ def _between(clusters: DataFrame, sets: DataFrame, texts: DataFrame, similarity:
     def side(key: str, columns: list[str]) -> DataFrame:
         return sets.select(F.col("id").alias(key), *[F.col(c).alias(f"{c}_{key}") for c in columns])
 
-    close = staged(pairs.join(side("id", ["parity", "size"]), "id").join(side("other", ["parity", "size"]), "other")
-                   .select("id", "other", "parity_id", "parity_other", (F.col("size_id") + F.col("size_other")).alias("sizes"))
-                   .mapInArrow(alike, "id long, other long"), "close-pairs")
-    full = close.join(side("id", ["same", "doc_id"]), "id").join(side("other", ["same", "doc_id"]), "other")
+    known = ["parity", "size", "same", "doc_id"]
+    close = staged(pairs.join(side("id", known), "id").join(side("other", known), "other")
+                   .select("parity_id", "parity_other", (F.col("size_id") + F.col("size_other")).alias("sizes"),
+                           "id", "other", "same_id", "same_other", "doc_id_id", "doc_id_other")
+                   .mapInArrow(alike, "id long, other long, same_id binary, same_other binary, doc_id_id long, doc_id_other long"),
+                   "close-pairs")
+    # Only texts of close pairs are moved.
+    ids = close.select(F.col("doc_id_id").alias("doc_id")).union(close.select("doc_id_other"))
+    near, full = texts.join(ids, "doc_id", "left_semi"), close
     for key in ("id", "other"):
-        full = full.join(texts.select(F.col("doc_id").alias(f"doc_id_{key}"), F.col("text").alias(f"text_{key}")), f"doc_id_{key}")
+        full = full.join(near.select(F.col("doc_id").alias(f"doc_id_{key}"), F.col("text").alias(f"text_{key}")), f"doc_id_{key}")
     found = staged(full.select("id", "other", "same_id", "same_other", "text_id", "text_other")
                    .mapInArrow(linked, "id long, other long").distinct(), "links-between")
     return found.union(found.select("other", "id"))
@@ -292,13 +311,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null id are left out. Repeated rows count as copies; an id that repeats with
     other texts has one row for each, with the links of that text."""
     docs = docs.where(F.col(id_col).isNotNull())
-    sketches = staged(_sketch(docs, id_col, text_col, shingle, similarity), "sketches")
     one = [F.first(c).alias(c) for c in ("labels", "size", "first", "parity")]
-    sets = staged(sketches.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *one)
-                  .withColumn("id", F.monotonically_increasing_id()), "sets")
+    with staged_for(_sketch(docs, id_col, text_col, shingle, similarity), "sketches") as sketches:
+        rows = staged(sketches.select("doc_id", "same"), "sets-of-rows")
+        different = sketches.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *one)
+        with staged_for(different.withColumn("id", F.monotonically_increasing_id()), "labelled-sets") as labelled:
+            forest = staged(_forest(labelled), "forest")
+            sets = staged(labelled.drop("labels"), "sets")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    forest = staged(_forest(sets), "forest")
     depth, needed = DEPTH + 1, DEPTH
     while needed < depth:
         depth = needed
@@ -316,4 +337,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     found = (members.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(classes, "component")
              .select("same", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    return sketches.select("doc_id", "same").join(found, "same").select("doc_id", "class_id", "n_links")
+    return rows.join(found, "same").select("doc_id", "class_id", "n_links")

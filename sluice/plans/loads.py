@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from sluice.functions.json import json_equal, json_field_string
 from sluice.functions.times import insert_time, parse_doc_time
-from sluice.operators.cleaning import drop_incomplete
+from sluice.operators.cleaning import drop_incomplete, trim_percentiles
 from sluice.operators.ranking import pick_by_order
 from sluice.operators.sinks import Folder, PublishedTables
 from sluice.plans import iot, marts, nutrition, pets, replication
@@ -103,12 +103,19 @@ def calendar_folder(tables: PublishedTables, rows: DataFrame) -> Folder:
     return tables.write(CALENDAR, rows.select(*iot.EXPORT_COLUMNS), by_date="noted_date")
 
 
-def load_daily_extremes(tables: PublishedTables, trimmed: Folder, notes: Mapping | None = None) -> None:
-    """Append the ten extreme rows and all trimmed rows (see `calendar_folder`)
-    together. The thresholds take their columns by position, as the export has them."""
+def thresholds_folder(tables: PublishedTables, trimmed: Folder) -> Folder:
+    """The ten extreme rows of the trimmed ones. They take their columns by position,
+    as the export has them."""
     extremes = iot.extreme_days(iot.day_values(tables.rows([trimmed], iot.EXPORT_COLUMNS)))
     stored = tables.current()["tables"].get(THRESHOLDS, {"columns": iot.EXPORT_COLUMNS})["columns"]
-    new = tables.write(THRESHOLDS, extremes.toDF(*stored))
+    return tables.write(THRESHOLDS, extremes.toDF(*stored))
+
+
+def load_daily_extremes(tables: PublishedTables, trimmed: Folder, notes: Mapping | None = None,
+                        thresholds: Folder | None = None) -> None:
+    """Append the ten extreme rows (`thresholds`, if they are already written) and all
+    trimmed rows (see `calendar_folder`) together."""
+    new = thresholds or thresholds_folder(tables, trimmed)
     tables.publish({THRESHOLDS: tables.appended(THRESHOLDS, new), CALENDAR: tables.appended(CALENDAR, trimmed)}, notes,
                    {CALENDAR: iot.EXPORT_COLUMNS})
 
@@ -157,6 +164,47 @@ def run_replication(tables: PublishedTables, collections: Mapping[str, DataFrame
     tables.publish(merged, notes)
 
 
+def _current(states: Folder, run: str) -> list[Folder]:
+    """Of rows with the dates `run` and `until`, those that are current on a day."""
+    return [{**states, "where": f"run <= DATE'{run}' and coalesce(until > DATE'{run}', true)"}]
+
+
+def replica_states(tables: PublishedTables, docs: DataFrame, spec: CollectionSpec, first: str, last: str,
+                   cursor: str = replication.DEFAULT_CURSOR) -> DataFrame:
+    """A replica as each daily replication from `first` to `last` leaves it: its rows
+    with `run`, the day from which a row is current, and `until`, the day on which
+    the next one takes its place.
+
+    The run of a day sees the documents inserted before it. A row changes only on
+    days with new versions, so each of its states is found once and then counts for
+    all days until the next."""
+    inserted = F.to_date(insert_time(F.col("_id")))
+    run = F.greatest(F.date_add(inserted, 1), F.lit(first).cast("date"))
+    dated = docs.where(inserted.isNotNull()).withColumn("run", run).where(F.col("run") <= F.lit(last).cast("date"))
+    versions = replication.newest_versions(dated, spec, cursor, by=["run"])
+    order = Window.partitionBy(spec.key).orderBy("run")
+    others = [c for c in versions.columns if c not in (spec.key, "run", spec.newest_by, "_id")]
+    newest = F.max(F.struct(spec.newest_by, "_id", *others)).over(order)
+    rows = replication.format_replica(versions.select(spec.key, "run", newest.alias("now")).select(spec.key, "run", "now.*"),
+                                      spec, [*spec.columns, "run"])
+    rows = _without_erased(tables, rows, docs, spec)
+    if tables.has(REPLICA_TABLES[spec.name]):
+        rows = rows.unionByName(tables.read(REPLICA_TABLES[spec.name]).withColumn("run", F.lit("0001-01-01").cast("date")))
+    kept = [F.first(c).over(order).alias(c) if c in spec.keep_on_match else F.col(c) for c in spec.columns]
+    return rows.select(*kept, "run", F.lead("run").over(order).alias("until"))
+
+
+def replicated_folders(tables: PublishedTables, collections: Mapping[str, DataFrame], first: str, last: str,
+                       cursors: Mapping[str, str] | None = None) -> dict[str, Folder]:
+    """All replicas and the activity summary as the daily runs of a span leave them
+    (see `replica_states`), by table."""
+    cursors = cursors or {}
+    found = {REPLICA_TABLES[s.name]: tables.write(REPLICA_TABLES[s.name], replica_states(
+        tables, collections[s.name], s, first, last, cursors.get(s.name, replication.DEFAULT_CURSOR))) for s in ALL}
+    sessions = tables.rows([found[REPLICA_TABLES["sessions"]]], [*SESSIONS.columns, "run", "until"])
+    return found | {USER_ACTIVITY: tables.write(USER_ACTIVITY, marts.user_activity_states(sessions))}
+
+
 def keys_of_users(docs: DataFrame, spec: CollectionSpec, users: DataFrame) -> DataFrame:
     """Business keys of which any version names one of the users (`user_id`)."""
     named = json_field_string(F.col("details"), "$.user_id") if spec is EVENTS else F.col("user_id")
@@ -236,8 +284,7 @@ def replay_sessions(tables: PublishedTables, docs: DataFrame, first: str, last:
     until = F.lead("run").over(Window.partitionBy(SESSIONS.key).orderBy("run"))
     states = tables.write(table, rows.withColumn("until", until))
     for run in runs:
-        now = f"run <= DATE'{run}' and coalesce(until > DATE'{run}', true)"
-        tables.publish({table: [{**states, "where": now}]}, {note: run}, {table: SESSIONS.columns})
+        tables.publish({table: _current(states, run)}, {note: run}, {table: SESSIONS.columns})
 
 
 def second_batch(spark: SparkSession, data_dir: str, spec: CollectionSpec) -> DataFrame:
@@ -308,12 +355,14 @@ def replay_support_stats(tables: PublishedTables, docs: DataFrame, first: str, l
                        {note: day}, {SUPPORT_STATS: history.drop("run_date").columns})
 
 
-def refresh_marts(tables: PublishedTables, fan_out: bool = True, notes: Mapping | None = None) -> None:
+def refresh_marts(tables: PublishedTables, fan_out: bool = True, notes: Mapping | None = None,
+                  activity: Sequence[Folder] | None = None) -> None:
     """Rebuild both summary tables from the replicas; readers see the old pair or
-    the new one."""
+    the new one. `activity` is the summary by user, if it is already written."""
     sessions, tickets = (tables.read(REPLICA_TABLES[x]) for x in ("sessions", "tickets"))
-    tables.refresh({SUPPORT_STATS: marts.support_stats(tickets),
-                    USER_ACTIVITY: marts.user_activity(sessions, fan_out=fan_out)}, notes)
+    activity = activity or [tables.write(USER_ACTIVITY, marts.user_activity(sessions, fan_out=fan_out))]
+    tables.publish({SUPPORT_STATS: [tables.write(SUPPORT_STATS, marts.support_stats(tickets))], USER_ACTIVITY: activity},
+                   notes, {USER_ACTIVITY: marts.USER_ACTIVITY_COLUMNS})
 
 
 # --- landed files -----------------------------------------------------------
@@ -334,7 +383,8 @@ def _loaded(docs: DataFrame, source: str) -> DataFrame:
 
 def load_pets(tables: PublishedTables, docs: DataFrame, notes: Mapping | None = None) -> None:
     """Append the pets of valid files and, with the reason, the others to a
-    quarantine."""
+    quarantine. The files are found first, so that no others are parsed."""
+    docs = _materialised(docs)
     tables.publish(_appended(tables, {"pets": pets.pet_rows(docs), "pet_rejects": pets.pet_rejects(docs),
                                       LOADED_FILES: _loaded(docs, pets.PET_DOCS)}), notes)
 
@@ -363,7 +413,7 @@ JOBS = (*DAILY_JOBS, "full", "counts")
 
 def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequence[str] = DAILY_JOBS,
              days: int = 3, cursors: Mapping[str, str] | None = None,
-             trimmed: Mapping[str, Folder] | None = None) -> None:
+             trimmed: Mapping[str, Folder] | None = None, replicated: Mapping[str, Folder] | None = None) -> None:
     """Run jobs for one date, in the given order, on the tables that earlier
     runs left. A job that is already done for the date is skipped, so a stopped
     run is simply started again.
@@ -373,7 +423,8 @@ def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequen
     incremental load, `cursors` holds the replication's cursor by collection.
     Besides the daily jobs, `full` reloads the calendar and `counts` notes the rows
     of every table. Runs over one export can share its `trimmed` rows (see
-    `trimmed_folders`)."""
+    `trimmed_folders`), those of a span of days also what they replicate (see
+    `replicated_folders`)."""
     spark = tables.spark
     midnight = int(dt.datetime.fromisoformat(f"{run_date}T00:00:00+00:00").timestamp())
 
@@ -386,7 +437,7 @@ def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequen
 
     def extremes(notes: Mapping) -> None:
         rows = trimmed["extremes"] if trimmed else calendar_folder(tables, iot.trimmed_readings(readings()))
-        load_daily_extremes(tables, rows, notes)
+        load_daily_extremes(tables, rows, notes, trimmed["thresholds"] if trimmed else None)
 
     def incremental(notes: Mapping) -> None:
         rows = trimmed["incremental"] if trimmed else calendar_folder(
@@ -394,9 +445,16 @@ def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequen
         load_incremental(tables, rows, run_date, days, notes)
 
     def replicate(notes: Mapping) -> None:
+        if replicated:
+            names = {REPLICA_TABLES[s.name]: s.columns for s in ALL}
+            tables.publish({name: _current(replicated[name], run_date) for name in names}, notes, names)
+            return
         seen = {s.name: replication.inserted_before(read_collection(spark, data_dir, s), midnight) for s in ALL}
         run_replication(tables, seen, cursors, notes)
 
+    def summaries(notes: Mapping) -> None:
+        refresh_marts(tables, notes=notes, activity=_current(replicated[USER_ACTIVITY], run_date) if replicated else None)
+
     def counts(notes: Mapping) -> None:
         rows = _table_counts(tables, KEPT_TABLES).withColumn("run_date", F.lit(run_date).cast("date"))
         tables.publish(_appended(tables, {ROW_COUNTS: rows.select("run_date", "table_name", "rows")}), notes)
@@ -407,7 +465,7 @@ def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequen
         "extremes": extremes,
         "incremental": incremental,
         "replication": replicate,
-        "marts": lambda notes: refresh_marts(tables, notes=notes),
+        "marts": summaries,
         "full": lambda notes: load_full(tables, readings(), notes),
         "counts": counts,
     }
@@ -418,11 +476,16 @@ def run_jobs(tables: PublishedTables, data_dir: str, run_date: str, jobs: Sequen
 
 
 def trimmed_folders(tables: PublishedTables, readings: DataFrame) -> dict[str, Folder]:
-    """The cleaned and trimmed rows of one export, for the extremes load and, without
-    their side, for the incremental load of several days."""
-    extremes = calendar_folder(tables, iot.trimmed_readings(readings))
+    """The cleaned and trimmed rows of one export, for the extremes load (with its
+    `thresholds`) and, without their side, for the incremental load of several days.
+
+    The clean rows are written first, as the bounds, the ranges of dates and the rows
+    themselves each need a pass over them."""
+    clean = tables.rows([tables.write(CALENDAR, iot.clean_readings(readings))], iot.EXPORT_COLUMNS)
+    extremes = calendar_folder(tables, trim_percentiles(clean, "temp"))
     rows = tables.rows([extremes], iot.EXPORT_COLUMNS)
-    return {"extremes": extremes, "incremental": calendar_folder(tables, _without_side(rows))}
+    return {"extremes": extremes, "thresholds": thresholds_folder(tables, extremes),
+            "incremental": calendar_folder(tables, _without_side(rows))}
 
 
 # --- raw exports --------------------------------------------------------------
@@ -494,9 +557,9 @@ def iot_calendar_all_loads(spark: SparkSession, data_dir: str, run_date: str = "
     readings = read_table(spark, data_dir, iot.READINGS)
     trimmed = trimmed_folders(tables, readings)
     load_full(tables, readings)
-    load_daily_extremes(tables, trimmed["extremes"])
+    load_daily_extremes(tables, trimmed["extremes"], thresholds=trimmed["thresholds"])
     load_incremental(tables, trimmed["incremental"], run_date, days)
-    load_daily_extremes(tables, trimmed["extremes"])
+    load_daily_extremes(tables, trimmed["extremes"], thresholds=trimmed["thresholds"])
     return tables.read(CALENDAR)
 
 
@@ -507,8 +570,10 @@ def scheduled_jobs_replay(spark: SparkSession, data_dir: str, first: str = "2026
     table holds after every date."""
     tables = fresh_tables(spark, "scheduled-jobs")
     trimmed = trimmed_folders(tables, read_table(spark, data_dir, iot.READINGS))
+    docs = {s.name: read_collection(spark, data_dir, s) for s in ALL}
+    replicated = replicated_folders(tables, docs, first, last, cursors)
     for run_date in _days(first, last):
-        run_jobs(tables, data_dir, run_date, [*DAILY_JOBS, "counts"], days, cursors, trimmed)
+        run_jobs(tables, data_dir, run_date, [*DAILY_JOBS, "counts"], days, cursors, trimmed, replicated)
     return tables.read(ROW_COUNTS)
 
 

@@ -10,7 +10,7 @@ import pytest
 from sluice.operators.merge import merge_by_key
 from sluice.operators.sinks import PublishedTables
 from sluice.plans import iot, loads, nutrition, pets, replication
-from sluice.sources.collections import ALL, SESSIONS, read_collection
+from sluice.sources.collections import ALL, SESSIONS, TICKETS, read_collection
 from sluice.sources.tables import read_table
 
 KV = "k string, u string, s string"
@@ -178,3 +178,54 @@ def test_days_on_lasting_tables(spark, tables, data_root):
     ids = [r.id for r in tables.read("foods").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
     assert rows["2026-06-01", loads.THRESHOLDS] == 2 * rows["2026-03-10", loads.THRESHOLDS]
+
+
+def _versions(spark, spec, rows):
+    """Documents of a collection, each with the day and order of its insert."""
+    stamp = lambda day: f"{int(dt.datetime.fromisoformat(f'{day}T12:00:00+00:00').timestamp()):08x}"
+    full = [{c: None for c in spec.source_columns} | row | {"_id": stamp(day) + f"{i:016x}"} for i, (day, row) in enumerate(rows)]
+    return spark.createDataFrame([tuple(x[c] for c in spec.source_columns) for x in full], spec.schema())
+
+
+def test_replicas_of_a_span_equal_daily_runs(spark, tables, data_root):
+    # Made up for the test: late, older, rejected and repeated versions.
+    session = lambda key, user, start, page: {"session_id": key, "user_id": user, "start_time": start, "end_time": f"{start}T01:00:00",
+                                              "pages_visited": f'["{page}", "/"]', "actions": '["click"]'}
+    ticket = lambda status, created, updated, user="u1": {"ticket_id": "t", "user_id": user, "status": status, "created_at": created,
+                                                          "updated_at": updated}
+    docs = {s.name: read_collection(spark, os.path.join(data_root, "odd"), s) for s in ALL}
+    docs["sessions"] = docs["sessions"].union(_versions(spark, SESSIONS, [
+        ("2026-03-01", session("a", "u1", "2026-03-01", "/a")), ("2026-03-11", session("a", None, "2026-03-10", "/b")),
+        ("2026-03-12", session("a", "u1", "2026-03-02", "/c")), ("2026-03-20", session("a", "u9", "2026-03-20", "/z")),
+        ("2026-03-10", session("b", "u7", "2026-03-10", "/e")), ("2026-03-12", session("b", "u3", "2026-03-11", "/e")),
+        ("2026-03-01", session("c", "u1", "2026-03-01", "/f")), ("2026-03-11", session("c", None, "2026-03-10", "/g")),
+        ("2026-03-12", session("c", "u2", "2026-03-12", "/h")), ("2026-03-11", session("d", None, "2026-03-11", "/i"))]))
+    docs["tickets"] = docs["tickets"].union(_versions(spark, TICKETS, [
+        ("2026-03-10", ticket("open", "2026-03-10", "2026-03-10", None)), ("2026-03-11", ticket("new", "2026-03-09", "2026-03-09")),
+        ("2026-03-12", ticket("closed", "2026-03-08", "2026-03-12"))]))
+    daily = loads.fresh_tables(spark, "daily")
+    whole = loads.replicated_folders(tables, docs, "2026-03-11", "2026-03-13")
+    text = lambda rows: sorted(map(str, rows.collect()))
+    for day in (11, 12, 13):
+        midnight = int(dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc).timestamp())
+        loads.run_replication(daily, {n: replication.inserted_before(d, midnight) for n, d in docs.items()})
+        loads.refresh_marts(daily)
+        for name in (*loads.REPLICA_TABLES.values(), loads.USER_ACTIVITY):
+            expected = daily.read(name)
+            assert text(tables.rows(loads._current(whole[name], f"2026-03-{day}"), expected.columns)) == text(expected) != []
+
+
+def test_scheduled_jobs_write_replicas_once(spark, data_root, monkeypatch):
+    """However many days are replayed, and with the row counts of daily runs."""
+    monkeypatch.setattr(loads, "DAILY_JOBS", ("extremes", "replication", "marts"))
+    data_dir, written = os.path.join(data_root, "odd"), []
+    write, merge = PublishedTables.write, PublishedTables.upserted
+    monkeypatch.setattr(PublishedTables, "write", lambda self, name, *a, **k: written.append(name) or write(self, name, *a, **k))
+    monkeypatch.setattr(PublishedTables, "upserted", lambda self, name, *a: written.append(name) or merge(self, name, *a))
+    replayed = loads.scheduled_jobs_replay(spark, data_dir, "2026-03-10", "2026-03-11").collect()
+    assert [written.count(n) for n in [*loads.REPLICA_TABLES.values(), loads.USER_ACTIVITY, loads.THRESHOLDS]] == [1] * 7
+    tables = loads.fresh_tables(spark, "daily")
+    for day in ("2026-03-10", "2026-03-11"):
+        loads.run_jobs(tables, data_dir, day, [*loads.DAILY_JOBS, "counts"])
+    assert sorted(replayed) == sorted(tables.read(loads.ROW_COUNTS).collect())
+    assert len(replayed) == 2 * len(loads.KEPT_TABLES)
